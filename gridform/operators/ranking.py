@@ -19,6 +19,18 @@ def points_order(by: str, tie: str = "player_id", nulls_first: bool = False) ->
     return [primary, F.col(tie).asc_nulls_last()]
 
 
+TIE_DIGITS = 9
+"""Decimals kept when ranking on sums or means of points.  Points carry at most
+two decimals, so rounding there only removes float noise, which would otherwise
+split mathematically equal totals and make the tie-break engine-dependent."""
+
+
+def total_order(by: str, tie: str = "player_id") -> list[Column]:
+    """Descending order on a computed total or mean (rounded to ``TIE_DIGITS``),
+    nulls last, ties by ``tie`` ascending."""
+    return [F.round(F.col(by), TIE_DIGITS).desc_nulls_last(), F.col(tie).asc_nulls_last()]
+
+
 def check_n(n: int) -> int:
     if n < 0:
         raise ValueError(f"n must be >= 0, got {n}")

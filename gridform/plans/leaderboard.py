@@ -19,7 +19,7 @@ from gridform.functions.positions import ALL_METRICS, base_columns, metrics_for,
 from gridform.functions.scoring import points, resolve_scoring
 from gridform.operators.aggregates import available_values
 from gridform.operators.filters import filter_position
-from gridform.operators.ranking import check_n, points_order, rank_within, top_n, top_n_within
+from gridform.operators.ranking import check_n, points_order, rank_within, top_n, top_n_within, total_order
 from gridform.plans.context import StatData
 from gridform.sources.text_sink import fixed_width_lines, write_grouped_text, write_text
 
@@ -152,7 +152,7 @@ def season_points_leaders(lines: DataFrame, n: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("games"),
         F.max_by("player_name", "week").alias("player_name"),
     )
-    ranked = top_n_within(totals, SLICE, points_order("total_fp"), n)
+    ranked = top_n_within(totals, SLICE, total_order("total_fp"), n)
     return ranked.select(*SLICE, "rank", "player_id", "player_name", "games", "total_fp")
 
 
