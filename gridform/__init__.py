@@ -17,4 +17,16 @@ LINE_KEY = ("league_id", "player_id", "season", "week")
 POSITIONS = ("QB", "RB", "WR", "TE")
 """Positions the leaderboards and models cover, compared exactly as stored."""
 
+def _ship_by_value() -> None:
+    """Serialise this package's functions by value into Spark tasks, so the
+    Arrow-batched helpers run on executors that do not have it installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
+
 __all__ = ["SLICE", "LINE_KEY", "POSITIONS"]
