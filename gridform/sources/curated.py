@@ -62,7 +62,10 @@ class CuratedTable:
         latest = self.latest()
         number = latest[0] + 1 if latest else 1
         folder = f"{self.path}/snapshot={number:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(folder)
+        writer = df.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(folder)
         return folder
 
     def upsert(self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> str:
