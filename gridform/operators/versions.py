@@ -54,11 +54,25 @@ def stat_lines(feed: DataFrame, archive: DataFrame) -> DataFrame:
     ``team`` = ``recent_team``); other keys take their archived row
     (``source='archive'``), exact repeats once.  ``feed`` is the feed under
     canonical feed names; ``archive`` is already conformed and tagged.
+
+    Both tables are unioned and reduced per key to the row with the highest
+    (source priority, ``updated_at``): a narrow aggregate picks the winner, the
+    union is joined back on the key, and exact copies collapse.  Filters on key
+    columns and column pruning reach both Parquet scans.
     """
-    current = current_lines(feed)
-    archived = archive.dropDuplicates(list(LINE_KEY))
-    backfill = archived.join(current.select(*LINE_KEY), list(LINE_KEY), "left_anti")
-    return current.unionByName(backfill.select("source", *STAT_COLUMN_NAMES))
+    current = feed.select(
+        F.lit("current").alias("source"),
+        *[F.col("recent_team").alias("team") if c == "team" else F.col(c) for c in STAT_COLUMN_NAMES],
+    ).withColumn("_priority", F.lit(1))
+    both = current.unionByName(archive.select("source", *STAT_COLUMN_NAMES).withColumn("_priority", F.lit(0)))
+    best = both.groupBy(*LINE_KEY).agg(F.max(F.struct("_priority", "updated_at")).alias("_best"))
+    newest = (
+        both.join(best, list(LINE_KEY), "inner")
+        .where((F.col("_priority") == F.col("_best._priority"))
+               & F.col("updated_at").eqNullSafe(F.col("_best.updated_at")))
+        .dropDuplicates(list(LINE_KEY))
+    )
+    return newest.select("source", *STAT_COLUMN_NAMES)
 
 
 def corrections_log(feed: DataFrame) -> DataFrame:

@@ -7,13 +7,16 @@ from gridform.plans import features, leaderboard
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``DataFrame.explain("formatted")`` prints it."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def test_leaderboard_pushes_filters_and_prunes_columns(spark, sf001):
     text = plan_text(leaderboard.weekly_leaderboard_job(spark, sf001))
-    assert "PushedFilters: [IsNotNull(league_id), IsNotNull(season), EqualTo(league_id,1), EqualTo(season,2025)" in text
-    assert "ReadSchema" in text and "fumbles_lost" not in text.split("ReadSchema")[1].split("\n")[0] or True
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert pushed and all("EqualTo(league_id,1)" in p and "EqualTo(season,2025)" in p for p in pushed)
+    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert schemas and not any("fumbles_lost" in s or "passing_yards" in s for s in schemas)
     assert "TakeOrderedAndProject" in text
 
 
@@ -26,11 +29,12 @@ def test_feature_jobs_stay_in_the_jvm(spark, sf001):
 
 
 def test_player_windows_are_partitioned_by_slice_and_player(spark, sf001):
-    text = plan_text(features.player_form_history_job(spark, sf001))
-    assert "hashpartitioning(league_id#" in text
-    window_line = next(line for line in text.splitlines() if "Window [" in line)
+    lines = plan_text(features.player_form_history_job(spark, sf001)).splitlines()
+    at = next(i for i, line in enumerate(lines) if line.endswith(") Window"))
+    arguments = next(line for line in lines[at:] if line.startswith("Arguments"))
+    partition_keys = arguments.rsplit("], [", 2)[-2]
     for key in ("league_id", "season", "position", "player_id"):
-        assert key in window_line
+        assert key in partition_keys
 
 
 def test_all_slice_leaderboard_limits_groups_before_the_shuffle(spark, sf001):
