@@ -21,7 +21,8 @@ from gridform.operators.aggregates import available_values
 from gridform.operators.filters import filter_position
 from gridform.operators.ranking import check_n, points_order, rank_within, top_n, top_n_within, total_order
 from gridform.plans.context import StatData
-from gridform.sources.text_sink import fixed_width_lines, write_grouped_text, write_text
+from gridform.functions.text import cell_text
+from gridform.sources.text_sink import fixed_width_lines, render_cells, write_grouped_text, write_text
 
 log = logging.getLogger(__name__)
 
@@ -129,20 +130,30 @@ def weekly_leaderboards(lines: DataFrame, n: int = 10) -> DataFrame:
 
 def leaderboard_export_lines(lines: DataFrame, n: int = 10) -> DataFrame:
     """Every slice-week leaderboard rendered as its own fixed-width table with
-    the metrics of its position: ``(slice, week, line_no, line)`` rows."""
+    the metrics of its position: ``(slice, week, line_no, line)`` rows, in one
+    pass over all positions."""
     ranked = top_n_within(lines, [*SLICE, "week"], points_order("fp"), n)
-    base = ranked.select(*SLICE, "week", "rank", *base_columns(F.col("fp")),
-                         *[F.col(src).alias(name) for name, src in ALL_METRICS])
+    shown = ranked.select(*SLICE, "week", "rank", *base_columns(F.col("fp")),
+                          *[F.col(src).alias(name) for name, src in ALL_METRICS])
+    types = {f.name: f.dataType for f in shown.schema.fields}
+    base = ["player", "team", "opponent", "week", "fantasy_points"]
+
+    def layout(position: str) -> list[str]:
+        return [*base, *[m for m, _ in metrics_for(position)]]
+
+    def by_position(make) -> Column:
+        choice = None
+        for pos in POSITIONS:
+            value = make(layout(pos))
+            choice = F.when(F.col("position") == pos, value) if choice is None else choice.when(
+                F.col("position") == pos, value)
+        return choice
+
+    cells = by_position(lambda cols: F.array(*[cell_text(c, types[c]) for c in cols]))
+    headers = by_position(lambda cols: F.array(*[F.lit(c) for c in cols]))
+    slots = max(len(layout(p)) for p in POSITIONS)
     keys = [*SLICE, "week"]
-    parts = []
-    for pos in POSITIONS:
-        cols = ["player", "team", "opponent", "week", "fantasy_points", *[m for m, _ in metrics_for(pos)]]
-        at_position = base.where(F.col("position") == pos)
-        parts.append(fixed_width_lines(at_position, order_by=["rank"], columns=cols, group_by=keys))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*keys, "line_no", "line")
+    return render_cells(shown, cells, headers, slots, order_by=["rank"], group_by=keys)
 
 
 def season_points_leaders(lines: DataFrame, n: int = 10) -> DataFrame:

@@ -52,3 +52,21 @@ def test_written_file_round_trips(spark):
         content = f.read()
     assert content.endswith("\n")
     assert content.splitlines() == [r.line for r in text.orderBy("line_no").collect()]
+
+
+def test_per_slice_exports_equal_single_leaderboards(spark, sf001):
+    """Brute force: each slice-week table of the all-slice export equals the
+    single leaderboard of that league, season, position and week."""
+    from gridform.plans.context import StatData
+    from gridform.plans.leaderboard import leaderboard_export_lines, leaderboard_text, weekly_leaderboard
+
+    data = StatData(spark, sf001)
+    exports = leaderboard_export_lines(data.slice_lines()).cache()
+    picks = [(1, 2025, "WR", 13), (1, 2025, "QB", 12), (1000001, 2021, "RB", 7), (1000001, 2024, "TE", 20)]
+    for league, season, position, week in picks:
+        want = [r.line for r in leaderboard_text(
+            weekly_leaderboard(data.lines(), league, season, position, week)).orderBy("line_no").collect()]
+        got = [r.line for r in exports.where(
+            f"league_id = {league} and season = {season} and position = '{position}' and week = {week}"
+        ).orderBy("line_no").collect()]
+        assert got == want and len(got) > 2
