@@ -171,7 +171,9 @@ class SliceForests:
         for key in self.large:
             small = small.where(~key_filter(keys, key))
         small = small.repartition(self.partitions, *keys)
-        scored = small.groupBy(*keys).cogroup(self.nodes.groupBy(*keys)).applyInPandas(
+        # Only the trees of groups that have rows to score go to Python.
+        trees = self.nodes.join(small.select(*keys).distinct(), keys, "left_semi")
+        scored = small.groupBy(*keys).cogroup(trees.groupBy(*keys)).applyInPandas(
             _scorer(self.params, self.features, output), schema)
         for key, model in self.large.items():
             part = model.transform(complete.where(key_filter(keys, key)))

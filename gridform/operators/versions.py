@@ -65,11 +65,14 @@ def stat_lines(feed: DataFrame, archive: DataFrame) -> DataFrame:
         *[F.col("recent_team").alias("team") if c == "team" else F.col(c) for c in STAT_COLUMN_NAMES],
     ).withColumn("_priority", F.lit(1))
     both = current.unionByName(archive.select("source", *STAT_COLUMN_NAMES).withColumn("_priority", F.lit(0)))
-    best = both.groupBy(*LINE_KEY).agg(F.max(F.struct("_priority", "updated_at")).alias("_best"))
+    best = both.groupBy(*LINE_KEY).agg(
+        F.max("_priority").alias("_best_priority"),
+        F.max(F.when(F.col("_priority") == 1, F.col("updated_at"))).alias("_best_at"),
+    )
     newest = (
         both.join(best, list(LINE_KEY), "inner")
-        .where((F.col("_priority") == F.col("_best._priority"))
-               & F.col("updated_at").eqNullSafe(F.col("_best.updated_at")))
+        .where((F.col("_priority") == F.col("_best_priority"))
+               & ((F.col("_priority") == 0) | (F.col("updated_at") == F.col("_best_at"))))
         .dropDuplicates(list(LINE_KEY))
     )
     return newest.select("source", *STAT_COLUMN_NAMES)

@@ -7,9 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gridform.operators.filters import slice_lines
-from gridform.operators.versions import current_lines, stat_lines
+from gridform.operators.versions import stat_lines
+from gridform.session import work_dir
 from gridform.sources.tables import Tables
 
+FEATURE_LINE_COLUMNS = (
+    "league_id", "season", "position", "player_id", "week", "player_name", "recent_team",
+    "opponent_team", "fp",
+)
+"""Columns of a stat line that the feature and model jobs use."""
+
 
 @dataclass(frozen=True)
 class StatData:
@@ -31,9 +38,14 @@ class StatData:
         """Lines of the modelled positions with ``fp`` for ``scoring``."""
         return slice_lines(self.lines(), scoring)
 
-    def feed_slice_lines(self, scoring: str = "ppr") -> DataFrame:
-        """As :meth:`slice_lines` with the live feed as the only stat table."""
-        return slice_lines(current_lines(self.tables.feed), scoring)
+    def feature_lines(self, scoring: str = "ppr") -> DataFrame:
+        """The slice lines with only the columns the feature pipeline reads,
+        checkpointed: jobs that branch (player form, defense form, cutoffs,
+        next games) then read the curated lines once instead of re-deriving
+        them per branch, and the lineage is cut."""
+        lines = self.slice_lines(scoring).select(*FEATURE_LINE_COLUMNS)
+        work_dir(self.spark)
+        return lines.checkpoint()
 
     def schedule(self) -> DataFrame:
         return self.tables.schedule

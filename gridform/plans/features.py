@@ -78,14 +78,14 @@ def defense_form_as_coded_job(spark: SparkSession, base_dir: str, scoring: str =
 def latest_defense_form_job(spark: SparkSession, base_dir: str, scoring: str = "ppr",
                             through_week: int | None = None) -> DataFrame:
     """Each defense's form as of the cutoff, including its last game."""
-    lines = StatData(spark, base_dir).slice_lines(scoring)
+    lines = StatData(spark, base_dir).feature_lines(scoring)
     return windows.latest_defense_form(agg.points_allowed(lines), lines, through_week)
 
 
 def latest_defense_form_as_coded_job(spark: SparkSession, base_dir: str, scoring: str = "ppr",
                                      through_week: int | None = None) -> DataFrame:
     """Defense form for next week as the legacy code builds it (one game stale)."""
-    lines = StatData(spark, base_dir).slice_lines(scoring)
+    lines = StatData(spark, base_dir).feature_lines(scoring)
     return windows.latest_defense_form(agg.points_allowed(lines), lines, through_week, as_coded=True)
 
 
@@ -118,45 +118,45 @@ def upcoming_games_job(spark: SparkSession, base_dir: str, through_week: int | N
 
 def join_defense_form_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
     """Every player-game with the opposing defense's form, nothing dropped."""
-    return datasets.history_with_defense(StatData(spark, base_dir).slice_lines(scoring))
+    return datasets.history_with_defense(StatData(spark, base_dir).feature_lines(scoring))
 
 
 def join_next_opponent_job(spark: SparkSession, base_dir: str, scoring: str = "ppr",
                            through_week: int | None = None) -> DataFrame:
     """Each player's current form paired with next week's opponent."""
     data = StatData(spark, base_dir)
-    return datasets.next_opponents(data.slice_lines(scoring), data.schedule(), through_week)
+    return datasets.next_opponents(data.feature_lines(scoring), data.schedule(), through_week)
 
 
 def training_set_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
     """Point-in-time training rows of every slice."""
-    return datasets.training_set(StatData(spark, base_dir).slice_lines(scoring))
+    return datasets.training_set(StatData(spark, base_dir).feature_lines(scoring))
 
 
 def training_set_as_coded_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
     """Training rows with the legacy cross-defense windows."""
-    return datasets.training_set(StatData(spark, base_dir).slice_lines(scoring), as_coded=True)
+    return datasets.training_set(StatData(spark, base_dir).feature_lines(scoring), as_coded=True)
 
 
 def upcoming_features_job(spark: SparkSession, base_dir: str, scoring: str = "ppr",
                           through_week: int | None = None) -> DataFrame:
     """Feature rows for every slice's next week."""
     data = StatData(spark, base_dir)
-    return datasets.upcoming_features(data.slice_lines(scoring), data.schedule(), through_week)
+    return datasets.upcoming_features(data.feature_lines(scoring), data.schedule(), through_week)
 
 
 def upcoming_features_as_coded_job(spark: SparkSession, base_dir: str, scoring: str = "ppr",
                                    through_week: int | None = None) -> DataFrame:
     """Next week's feature rows with one-game-stale legacy defense features."""
     data = StatData(spark, base_dir)
-    return datasets.upcoming_features(data.slice_lines(scoring), data.schedule(), through_week, as_coded=True)
+    return datasets.upcoming_features(data.feature_lines(scoring), data.schedule(), through_week, as_coded=True)
 
 
 def upcoming_matchups_job(spark: SparkSession, base_dir: str, scoring: str = "ppr",
                           through_week: int | None = None) -> DataFrame:
     """Next week's games with the current form of each opposing defense."""
     data = StatData(spark, base_dir)
-    return datasets.upcoming_matchups(data.slice_lines(scoring), data.schedule(), through_week)
+    return datasets.upcoming_matchups(data.feature_lines(scoring), data.schedule(), through_week)
 
 
 def defense_matchup_rankings_job(spark: SparkSession, base_dir: str, scoring: str = "ppr",
@@ -193,7 +193,7 @@ def player_team_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekly_form_replay_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
     """Form snapshots of every player as of every week of the season."""
-    return windows.weekly_form_replay(StatData(spark, base_dir).slice_lines(scoring))
+    return windows.weekly_form_replay(StatData(spark, base_dir).feature_lines(scoring))
 
 
 def approx_points_percentiles_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
@@ -204,3 +204,74 @@ def approx_points_percentiles_job(spark: SparkSession, base_dir: str, scoring: s
 def approx_distinct_players_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct players per league and season."""
     return agg.approx_distinct_players(StatData(spark, base_dir).lines())
+
+
+def player_consistency(lines: DataFrame) -> DataFrame:
+    """Per slice and player: games, mean points, their sample standard deviation
+    (null with one scored game), floor and ceiling weeks, and the coefficient of
+    variation; null points count as games but not as scores."""
+    return lines.groupBy(*SLICE, "player_id").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count("fp").alias("scored_games"),
+        F.avg("fp").alias("avg_fp"),
+        F.stddev_samp("fp").alias("stddev_fp"),
+        F.min("fp").alias("floor_fp"),
+        F.max("fp").alias("ceiling_fp"),
+    ).withColumn(
+        "cv_fp", F.when(F.col("avg_fp") != 0, F.col("stddev_fp") / F.col("avg_fp"))
+    )
+
+
+def player_consistency_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
+    """How steady each player's weekly points are, for start/sit decisions."""
+    return player_consistency(StatData(spark, base_dir).slice_lines(scoring))
+
+
+def bye_weeks(games: DataFrame) -> DataFrame:
+    """Regular-season weeks in which a team has no game, per league season.
+
+    The week range of a league season is its first to last regular-season week;
+    a team's rest weeks are the weeks of that range without a game of it (each
+    team expands its own range, so no teams-by-weeks product is formed)."""
+    regular = games.dropDuplicates().where(F.col("game_type") == "REG")
+    sides = regular.select("league_id", "season", "week",
+                           F.explode(F.array("home_team", "away_team")).alias("team")).where(F.col("team").isNotNull())
+    ranges = regular.groupBy("league_id", "season").agg(F.min("week").alias("_first"), F.max("week").alias("_last"))
+    teams = sides.select("league_id", "season", "team").distinct().join(ranges, ["league_id", "season"])
+    weeks = teams.select("league_id", "season", "team",
+                         F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("week"))
+    return weeks.join(sides.select("league_id", "season", "team", "week"),
+                      ["league_id", "season", "team", "week"], "left_anti")
+
+
+def bye_week_calendar_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rest weeks of every team in every league season's regular season."""
+    return bye_weeks(StatData(spark, base_dir).schedule())
+
+
+def defense_trend(allowed: DataFrame) -> DataFrame:
+    """Per slice and defense: mean points allowed in the first and second half of
+    the slice's weeks (split at the midpoint of its first and last week) and the
+    change between them; a half without games is null."""
+    bounds = allowed.groupBy(*SLICE).agg(
+        F.floor((F.min("week") + F.max("week")) / 2).cast("int").alias("mid_week"))
+    x = F.col("def_fp_allowed")
+    first = F.col("week") <= F.col("mid_week")
+    return (
+        allowed.join(bounds, list(SLICE), "inner")
+        .groupBy(*SLICE, "def_team")
+        .agg(
+            F.max("mid_week").alias("mid_week"),
+            F.count(F.when(first, 1)).alias("first_games"),
+            F.count(F.when(~first, 1)).alias("second_games"),
+            F.avg(F.when(first, x)).alias("first_half_avg"),
+            F.avg(F.when(~first, x)).alias("second_half_avg"),
+        )
+        .withColumn("change", F.col("second_half_avg") - F.col("first_half_avg"))
+    )
+
+
+def defense_trend_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
+    """Whether each defense has been allowing more or fewer points to a position
+    as the season went on."""
+    return defense_trend(agg.points_allowed(StatData(spark, base_dir).slice_lines(scoring)))

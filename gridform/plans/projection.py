@@ -9,7 +9,6 @@ and the filter reaches the Parquet scan.
 from __future__ import annotations
 
 import logging
-import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +18,15 @@ from gridform import POSITIONS, SLICE
 from gridform.functions.scoring import points
 from gridform.functions.text import two_decimals_text
 from gridform.model.forest import ForestParams
-from gridform.model.slices import FEATURES, LABEL, PREDICTION, SliceForests, mean_abs_error
+from gridform.model.slices import FEATURES, LABEL, PREDICTION, SliceForests, complete_rows, mean_abs_error
 from gridform.operators.aggregates import available_values, latest_week
 from gridform.operators.joins import schedule_opponents, upcoming_games
 from gridform.operators.ranking import check_n, points_order, rank_within, top_n, top_n_within
 from gridform.plans import datasets
 from gridform.plans.context import StatData
-from gridform.plans.curation import league_scoring_resolution, stat_points_columns
+from gridform.plans.curation import league_scoring_resolution, stat_points_columns, warn_fallbacks
 from gridform.plans.leaderboard import DEFAULT_LEAGUE
+from gridform.session import work_dir
 from gridform.sources.text_sink import fixed_width_lines, write_text
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,8 @@ EMPTY_PROJECTION = "No projection data available."
 
 @dataclass
 class Projection:
-    """A fitted set of slice models with its training rows and projections."""
+    """Slice models with the training rows and the projections.  Models exist
+    for the slices that have next-week rows to score."""
 
     models: SliceForests
     training: DataFrame
@@ -56,10 +57,13 @@ def project(lines: DataFrame, games: DataFrame, params: ForestParams = ForestPar
     """Train every slice's forest on its training rows and score its next-week
     feature rows (rows with a missing feature are left out).  ``training`` may
     pass the already built training rows of ``lines``."""
+    work_dir(lines.sparkSession)
     if training is None:
         training = datasets.training_set(lines, as_coded=as_coded).checkpoint()
-    models = SliceForests.fit(training, params)
-    upcoming = datasets.upcoming_features(lines, games, through_week, as_coded=as_coded)
+    upcoming = complete_rows(datasets.upcoming_features(lines, games, through_week, as_coded=as_coded)).checkpoint()
+    # Only slices with next-week rows to score need a model.
+    needed = training.join(upcoming.select(*SLICE).distinct(), list(SLICE), "left_semi")
+    models = SliceForests.fit(needed, params)
     scored = models.predict(upcoming).withColumn("predicted_week", F.col("week").cast("int"))
     return Projection(models, training, scored.select(*PROJECTION_COLUMNS))
 
@@ -102,6 +106,7 @@ def project_slice(lines: DataFrame, games: DataFrame, league_id: int, season: in
         present = [r["position"] for r in available_values(season_lines, "position", []).collect()]
         raise ValueError(f"No rows for position {position.upper()!r} in league {league_id} season {season}. "
                          f"Positions present: {present}")
+    work_dir(lines.sparkSession)
     training = datasets.training_set(in_slice, as_coded=as_coded).checkpoint()
     if training.limit(1).count() == 0:
         raise ValueError(f"No training rows for league {league_id} season {season} position {position.upper()}.")
@@ -117,7 +122,7 @@ def project_slice(lines: DataFrame, games: DataFrame, league_id: int, season: in
 
 def _slice_data(spark: SparkSession, base_dir: str, scoring: str) -> tuple[DataFrame, DataFrame]:
     data = StatData(spark, base_dir)
-    return data.slice_lines(scoring), data.schedule()
+    return data.feature_lines(scoring), data.schedule()
 
 
 def default_slice(lines: DataFrame, league_id: int | None, season: int | None,
@@ -225,11 +230,7 @@ def league_default_projections_job(spark: SparkSession, base_dir: str, n: int =
     """Next-week projections of every league under its own configured scoring."""
     data = StatData(spark, base_dir)
     resolution = league_scoring_resolution(data.tables.leagues, stat_points_columns(spark, base_dir))
-    for row in resolution.where("fallback").groupBy("label").agg(
-            F.sort_array(F.collect_list("league_id")).alias("leagues")).collect():
-        message = f"Scoring label {row['label']!r} falls back to another column for leagues {row['leagues']}"
-        warnings.warn(message, stacklevel=2)
-        log.warning(message)
+    warn_fallbacks(resolution)
     lines = league_lines(data.lines(), resolution)
     ranked = project_all(lines, data.schedule(), n)
     columns = lines.select("league_id", "points_column").distinct()
@@ -243,7 +244,7 @@ def fit_forest_job(spark: SparkSession, base_dir: str, scoring: str = "ppr", num
                    max_depth: int = 8, seed: int = 42) -> DataFrame:
     """Fit every slice's forest and describe it (rows, settings, features, label)."""
     params = ForestParams(num_trees=num_trees, max_depth=max_depth, seed=seed)
-    training = datasets.training_set(StatData(spark, base_dir).slice_lines(scoring)).checkpoint()
+    training = datasets.training_set(StatData(spark, base_dir).feature_lines(scoring)).checkpoint()
     models = SliceForests.fit(training, params)
     fitted = models.nodes.select(*SLICE).distinct()
     for key in models.large:
@@ -277,7 +278,7 @@ def predict_points_job(spark: SparkSession, base_dir: str, scoring: str = "ppr")
 
 def feature_importances_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
     """Impurity-based importance of each feature in each slice's forest."""
-    training = datasets.training_set(StatData(spark, base_dir).slice_lines(scoring)).checkpoint()
+    training = datasets.training_set(StatData(spark, base_dir).feature_lines(scoring)).checkpoint()
     return SliceForests.fit(training).importances()
 
 
@@ -296,6 +297,7 @@ def backtest(lines: DataFrame, params: ForestParams = ForestParams()) -> DataFra
     """Walk forward through each season: for every slice and week t with training
     rows at or before t and at t + 1, fit on rows of weeks <= t and forecast the
     rows of week t + 1 (whose features use only earlier games)."""
+    work_dir(lines.sparkSession)
     training = datasets.training_set(lines).checkpoint()
     weeks = training.select(*SLICE, F.col("week").alias("forecast_week")).distinct()
     first = training.groupBy(*SLICE).agg(F.min("week").alias("_first"))
@@ -320,7 +322,7 @@ def backtest(lines: DataFrame, params: ForestParams = ForestParams()) -> DataFra
 
 def projection_backtest_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
     """Out-of-sample error of walk-forward forecasts for every slice and week."""
-    return backtest(StatData(spark, base_dir).slice_lines(scoring))
+    return backtest(StatData(spark, base_dir).feature_lines(scoring))
 
 
 __all__ = ["project", "project_slice", "project_all", "projection_report", "backtest", "FEATURES"]

@@ -44,6 +44,8 @@ def work_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"Set {CHECKPOINT_DIR} to a shared folder (for example on HDFS or S3).")

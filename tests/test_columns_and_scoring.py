@@ -84,3 +84,23 @@ def test_filter_position_case_rule(spark):
         dict(player_id="c", week=1, position=" WR", recent_team="A", opponent_team="B"),
     ])
     assert [r.player_id for r in filter_position(lines, "wr").collect()] == ["a"]
+
+
+def test_league_scoring_resolution_and_per_league_points(spark):
+    from gridform.plans.curation import league_scoring_resolution
+    from gridform.plans.projection import league_lines
+
+    # Made-up directory rows with free-text labels.
+    leagues = spark.createDataFrame(
+        [(1, "PPR"), (2, "std"), (3, " ppr"), (4, None), (5, "Half_PPR")], "league_id bigint, scoring_label string")
+    got = {r.league_id: (r.label, r.points_column, r.fallback) for r in
+           league_scoring_resolution(leagues, ["fantasy_points", "fantasy_points_ppr"]).collect()}
+    assert got == {1: ("ppr", "fantasy_points_ppr", False), 2: ("std", "fantasy_points", False),
+                   3: (" ppr", "fantasy_points", True), 4: ("ppr", "fantasy_points_ppr", False),
+                   5: ("half_ppr", "fantasy_points", True)}
+    lines = stat_lines_frame(spark, [
+        dict(league_id=lg, player_id="a", week=1, recent_team="A", opponent_team="B",
+             fantasy_points=1.0, fantasy_points_ppr=2.0) for lg in (1, 2, 9)])
+    resolution = league_scoring_resolution(leagues, ["fantasy_points", "fantasy_points_ppr"])
+    fp = {r.league_id: (r.fp, r.points_column) for r in league_lines(lines, resolution).collect()}
+    assert fp == {1: (2.0, "fantasy_points_ppr"), 2: (1.0, "fantasy_points"), 9: (2.0, "fantasy_points_ppr")}
