@@ -17,25 +17,22 @@ from gridform.sources.schema import STAT_COLUMN_NAMES
 
 
 def current_versions(feed: DataFrame, with_versions: bool = True) -> DataFrame:
-    """One row per line key: the version with the greatest ``updated_at``.
-
-    ``versions`` counts the distinct ``updated_at`` values of the key.  The
-    newest timestamp per key comes from a narrow aggregate (key and timestamp
-    only, combined map-side); the feed is joined back on the key and reduced to
-    one row, so Catalyst prunes every column the caller does not use from the
-    Parquet scan.  Rows that share key and ``updated_at`` are identical
-    deliveries, so the reduction carries no choice.
+    """One row per line key: the version with the greatest ``updated_at``, with
+    every column of ``feed`` (select the columns you need first).
+
+    ``versions`` counts the distinct ``updated_at`` values of the key.  Rows that
+    share key and ``updated_at`` are identical deliveries, so ``distinct`` (a
+    hash aggregate, combined map-side) first collapses re-deliveries, however
+    many copies a key has; then one aggregate per key keeps the newest version
+    and counts the rest.
     """
-    aggs = [F.max("updated_at").alias("_latest")]
+    payload = [c for c in feed.columns if c not in LINE_KEY]
+    aggs = [F.max_by(F.struct(*payload), F.col("updated_at")).alias("_row")]
     if with_versions:
-        aggs.append(F.size(F.collect_set("updated_at")).cast("long").alias("versions"))
-    latest = feed.groupBy(*LINE_KEY).agg(*aggs)
-    newest = (
-        feed.join(latest, list(LINE_KEY), "inner")
-        .where(F.col("updated_at") == F.col("_latest"))
-        .dropDuplicates(list(LINE_KEY))
-    )
-    return newest.select(*feed.columns, *(["versions"] if with_versions else []))
+        aggs.append(F.count(F.lit(1)).alias("versions"))
+    reduced = feed.distinct().groupBy(*LINE_KEY).agg(*aggs)
+    cols = [F.col(c) if c in LINE_KEY else F.col(f"_row.{c}").alias(c) for c in feed.columns]
+    return reduced.select(*cols, *(["versions"] if with_versions else []))
 
 
 def current_lines(feed: DataFrame) -> DataFrame:

@@ -54,3 +54,28 @@ def test_restart_late_rows_and_restatements(spark):
     wr = got[(got.position == "WR") & (got.week == 1)]
     assert wr.def_fp_allowed.tolist() == [16.0]
     assert isinstance(got, pd.DataFrame)
+
+
+def test_streaming_jobs_equal_batch_jobs_on_the_feed(spark, sf0001):
+    """Each streaming job's final table equals its batch job over the feed alone."""
+    from gridform.operators.versions import current_lines
+    from gridform.operators.windows import defense_form, player_form_snapshot
+    from gridform.plans.curation import stat_line_current_versions_job
+    from gridform.plans.leaderboard import weekly_leaderboards
+    from gridform.sources.tables import read_feed
+    from gridform.streaming import jobs
+
+    lines = slice_lines(current_lines(read_feed(spark, sf0001)))
+    current = stat_line_current_versions_job(spark, sf0001)
+    expected = {
+        jobs.streaming_current_lines_job: current,
+        jobs.streaming_stat_line_merge_job: current.drop("versions"),
+        jobs.streaming_weekly_leaderboard_job: weekly_leaderboards(lines),
+        jobs.streaming_points_allowed_job: points_allowed(lines),
+        jobs.streaming_defense_form_job: defense_form(points_allowed(lines)),
+        jobs.streaming_player_form_job: player_form_snapshot(lines),
+    }
+    for job, want in expected.items():
+        got = job(spark, sf0001)
+        assert got.columns == want.columns, job.__name__
+        assert_same_rows(got.toPandas(), want.toPandas())
