@@ -52,27 +52,24 @@ def stat_lines(feed: DataFrame, archive: DataFrame) -> DataFrame:
     (``source='archive'``), exact repeats once.  ``feed`` is the feed under
     canonical feed names; ``archive`` is already conformed and tagged.
 
-    Both tables are unioned and reduced per key to the row with the highest
-    (source priority, ``updated_at``): a narrow aggregate picks the winner, the
-    union is joined back on the key, and exact copies collapse.  Filters on key
-    columns and column pruning reach both Parquet scans.
+    Both tables are unioned; exact copies collapse first (an aggregate on key,
+    source and ``updated_at``, combined map-side, so a key with any number of
+    copies costs one row per input partition); a window over the key, now a
+    handful of versions, keeps the feed's newest version, else the archived row.
+    Filters on key columns and column pruning reach both Parquet scans.
     """
     current = feed.select(
         F.lit("current").alias("source"),
         *[F.col("recent_team").alias("team") if c == "team" else F.col(c) for c in STAT_COLUMN_NAMES],
     ).withColumn("_priority", F.lit(1))
     both = current.unionByName(archive.select("source", *STAT_COLUMN_NAMES).withColumn("_priority", F.lit(0)))
-    best = both.groupBy(*LINE_KEY).agg(
-        F.max("_priority").alias("_best_priority"),
-        F.max(F.when(F.col("_priority") == 1, F.col("updated_at"))).alias("_best_at"),
-    )
-    newest = (
-        both.join(best, list(LINE_KEY), "inner")
-        .where((F.col("_priority") == F.col("_best_priority"))
-               & ((F.col("_priority") == 0) | (F.col("updated_at") == F.col("_best_at"))))
-        .dropDuplicates(list(LINE_KEY))
+    versions = both.dropDuplicates([*LINE_KEY, "_priority", "updated_at"])
+    newest_first = Window.partitionBy(*LINE_KEY).orderBy(F.desc("_priority"), F.desc_nulls_last("updated_at"))
+    return (
+        versions.withColumn("_rank", F.row_number().over(newest_first))
+        .where(F.col("_rank") == 1)
+        .select("source", *STAT_COLUMN_NAMES)
     )
-    return newest.select("source", *STAT_COLUMN_NAMES)
 
 
 def corrections_log(feed: DataFrame) -> DataFrame:
