@@ -30,8 +30,7 @@ def test_feature_jobs_stay_in_the_jvm(spark, sf001):
 
 def test_player_windows_are_partitioned_by_slice_and_player(spark, sf001):
     lines = plan_text(features.player_form_history_job(spark, sf001)).splitlines()
-    at = next(i for i, line in enumerate(lines) if line.endswith(") Window"))
-    arguments = next(line for line in lines[at:] if line.startswith("Arguments"))
+    arguments = next(line for line in lines if line.startswith("Arguments") and "AS fp_roll3" in line)
     partition_keys = arguments.rsplit("], [", 2)[-2]
     for key in ("league_id", "season", "position", "player_id"):
         assert key in partition_keys
