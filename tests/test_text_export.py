@@ -70,3 +70,40 @@ def test_per_slice_exports_equal_single_leaderboards(spark, sf001):
             f"league_id = {league} and season = {season} and position = '{position}' and week = {week}"
         ).orderBy("line_no").collect()]
         assert got == want and len(got) > 2
+
+
+def test_grouped_export_writes_one_file_per_group(spark):
+    from gridform.sources.text_sink import write_grouped_text
+
+    # Made-up rows of two groups.
+    df = spark.createDataFrame([("g1", "a", 1.0), ("g1", "b", 2.0), ("g2", "c", 3.5)],
+                               "grp string, name string, pts double")
+    lines = fixed_width_lines(df, order_by=["name"], columns=["name", "pts"], group_by=["grp"])
+    out = os.path.join(tempfile.mkdtemp(prefix="grouped-"), "exports")
+    write_grouped_text(lines, out, ["grp"])
+    for grp, expected in (("g1", ["name | pts", "-----+----", "a    | 1.0", "b    | 2.0"]),
+                          ("g2", ["name | pts", "-----+----", "c    | 3.5"])):
+        files = glob.glob(os.path.join(out, f"grp={grp}", "part-*"))
+        assert len(files) == 1
+        with open(files[0], encoding="utf-8") as f:
+            assert f.read().splitlines() == expected
+
+
+def test_projection_text_export_writes_the_report(spark, sf001):
+    from gridform.model.forest import ForestParams
+    from gridform.plans.context import StatData
+    from gridform.plans.projection import EMPTY_PROJECTION, project_slice, projection_report
+
+    data = StatData(spark, sf001)
+    top = project_slice(data.feature_lines(), data.schedule(), 1000001, 2025, "TE", n=4,
+                        params=ForestParams(num_trees=10))
+    text = fixed_width_lines(projection_report(top), order_by=["rank"], empty_message=EMPTY_PROJECTION)
+    out = os.path.join(tempfile.mkdtemp(prefix="projection-"), "report.txt")
+    write_text(text, out)
+    (part,) = glob.glob(os.path.join(out, "part-*"))
+    with open(part, encoding="utf-8") as f:
+        lines = f.read().splitlines()
+    assert lines[0].split(" | ")[0].strip() == "rank" and len(lines) == 6
+    assert [line.split(" | ")[0].strip() for line in lines[2:]] == ["1", "2", "3", "4"]
+    empty = fixed_width_lines(projection_report(top.limit(0)), order_by=["rank"], empty_message=EMPTY_PROJECTION)
+    assert [r.line for r in empty.collect()] == [EMPTY_PROJECTION]
