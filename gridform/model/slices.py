@@ -94,10 +94,10 @@ def _forest_from_trees(trees: pd.DataFrame, params: ForestParams) -> Forest:
 
 
 def _scorer(params: ForestParams, features: Sequence[str], output: str):
-    def score(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty or nodes.empty:
+    def score(rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or trees.empty:
             return rows.iloc[0:0].assign(**{output: pd.Series(dtype="float64")})
-        forest = _forest_from_trees(nodes, params)
+        forest = _forest_from_trees(trees, params)
         return rows.assign(**{output: forest.predict(_matrix(rows, features), params.max_depth)})
     return score
 
@@ -120,10 +120,10 @@ def complete_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
 
 @dataclass
 class SliceForests:
-    """Fitted forests of many groups: a node table for groups trained per task
-    and MLlib models for the oversized ones."""
+    """Fitted forests of many groups: a tree table (one row per tree, nodes as
+    arrays) for groups trained per task, and MLlib models for oversized ones."""
 
-    nodes: DataFrame
+    trees: DataFrame
     keys: tuple[str, ...] = SLICE
     large: dict[tuple, PipelineModel] = field(default_factory=dict)
     params: ForestParams = ForestParams()
@@ -151,7 +151,7 @@ class SliceForests:
             small = rows.join(F.broadcast(listed), keys, "left_anti")
         partitions = group_partitions(spark, groups)
         schema = T.StructType([rows.schema[k] for k in keys] + TREE_FIELDS)
-        nodes = (
+        trees = (
             small.repartition(partitions, *keys).groupBy(*keys)
             .applyInPandas(_fitter(params, features, label, keys), schema)
             .checkpoint()
@@ -159,7 +159,7 @@ class SliceForests:
         large = {key: _fit_mllib(rows.where(key_filter(keys, key)), params, features, label) for key in oversized}
         if large:
             log.info("Fitted %d oversized groups with MLlib", len(large))
-        return cls(nodes, tuple(keys), large, params, tuple(features), label, partitions)
+        return cls(trees, tuple(keys), large, params, tuple(features), label, partitions)
 
     def predict(self, rows: DataFrame, output: str = PREDICTION) -> DataFrame:
         """Rows of fitted groups whose features are all known, plus ``output``;
@@ -172,8 +172,8 @@ class SliceForests:
             small = small.where(~key_filter(keys, key))
         small = small.repartition(self.partitions, *keys)
         # Only the trees of groups that have rows to score go to Python.
-        trees = self.nodes.join(small.select(*keys).distinct(), keys, "left_semi")
-        scored = small.groupBy(*keys).cogroup(trees.groupBy(*keys)).applyInPandas(
+        needed = self.trees.join(small.select(*keys).distinct(), keys, "left_semi")
+        scored = small.groupBy(*keys).cogroup(needed.groupBy(*keys)).applyInPandas(
             _scorer(self.params, self.features, output), schema)
         for key, model in self.large.items():
             part = model.transform(complete.where(key_filter(keys, key)))
@@ -184,18 +184,18 @@ class SliceForests:
         """Per group and feature: impurity-based importance (each tree's gains
         normalised, averaged over trees, normalised again to sum 1)."""
         keys = list(self.keys)
-        spark = self.nodes.sparkSession
-        names = spark.createDataFrame(list(enumerate(self.features)), "feature int, feature_name string")
-        splits = self.nodes.select(*keys, "tree", F.inline(F.arrays_zip("feature", "gain")))
+        spark = self.trees.sparkSession
+        splits = self.trees.select(*keys, "tree", F.inline(F.arrays_zip("feature", "gain")))
         per_tree = (
             splits.where(F.col("feature") >= 0)
             .groupBy(*keys, "tree", "feature").agg(F.sum("gain").alias("gain"))
             .withColumn("_tree_total", F.sum("gain").over(Window.partitionBy(*keys, "tree")))
             .withColumn("share", F.when(F.col("_tree_total") > 0, F.col("gain") / F.col("_tree_total")))
         )
-        trees = self.nodes.groupBy(*keys).agg(F.countDistinct("tree").alias("_trees"))
+        trees = self.trees.groupBy(*keys).agg(F.countDistinct("tree").alias("_trees"))
         shares = per_tree.groupBy(*keys, "feature").agg(F.sum("share").alias("_share_sum"))
-        grid = trees.crossJoin(F.broadcast(names))
+        names = F.array(*[F.lit(f) for f in self.features])
+        grid = trees.select(*keys, "_trees", F.posexplode(names).alias("feature", "feature_name"))
         imp = grid.join(shares, [*keys, "feature"], "left").withColumn(
             "_mean", F.coalesce(F.col("_share_sum"), F.lit(0.0)) / F.col("_trees"))
         imp = imp.withColumn("_total", F.sum("_mean").over(Window.partitionBy(*keys))).select(

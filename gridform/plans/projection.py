@@ -246,7 +246,7 @@ def fit_forest_job(spark: SparkSession, base_dir: str, scoring: str = "ppr", num
     params = ForestParams(num_trees=num_trees, max_depth=max_depth, seed=seed)
     training = datasets.training_set(StatData(spark, base_dir).feature_lines(scoring)).checkpoint()
     models = SliceForests.fit(training, params)
-    fitted = models.nodes.select(*SLICE).distinct()
+    fitted = models.trees.select(*SLICE).distinct()
     for key in models.large:
         fitted = fitted.unionByName(spark.createDataFrame([key], fitted.schema))
     sizes = training.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("training_rows"))
