@@ -18,9 +18,15 @@ def _read(name: str) -> str:
     return resources.files("gridform.plans").joinpath("sql", name).read_text(encoding="utf-8")
 
 
+def shared_prefix() -> str:
+    """The shared ``WITH`` clause (curated stat lines and feature tables), for
+    writing further checks in the same terms."""
+    return "\n".join(_read(p) for p in PREFIXES)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> complete SQL text, for every query with a reference."""
-    prefix = "\n".join(_read(p) for p in PREFIXES)
+    prefix = shared_prefix()
     out = {}
     for entry in sorted(resources.files("gridform.plans").joinpath("sql").iterdir(), key=lambda p: p.name):
         name = entry.name
