@@ -200,9 +200,12 @@ def project_all(lines: DataFrame, games: DataFrame, n: int = 10,
                 params: ForestParams = ForestParams()) -> DataFrame:
     """Top-n next-week projections of every slice, one model per slice."""
     result = project(lines, games, params)
-    skipped = skipped_slices(lines, result).groupBy("reason").count().collect()
-    for row in skipped:
-        log.info("Skipped %d slices: %s", row["count"], row["reason"])
+    skipped = skipped_slices(lines, result)
+    counts = {r["reason"]: r["count"] for r in skipped.groupBy("reason").count().collect()}
+    first = top_n_within(skipped, ["reason"], [F.col(c).asc() for c in SLICE], 20).collect()
+    for reason, count in sorted(counts.items()):
+        shown = ", ".join(f"{r['league_id']}/{r['season']}/{r['position']}" for r in first if r["reason"] == reason)
+        log.info("Skipped %d slices (%s), first ones: %s", count, reason, shown)
     return top_projections(result.scored, n)
 
 

@@ -107,3 +107,29 @@ def test_projection_text_export_writes_the_report(spark, sf001):
     assert [line.split(" | ")[0].strip() for line in lines[2:]] == ["1", "2", "3", "4"]
     empty = fixed_width_lines(projection_report(top.limit(0)), order_by=["rank"], empty_message=EMPTY_PROJECTION)
     assert [r.line for r in empty.collect()] == [EMPTY_PROJECTION]
+
+
+def python_render(rows, columns):
+    """Plain-Python statement of the layout, for comparison."""
+    if not rows:
+        return ["No data available."]
+    cells = [["None" if v is None else repr(v) if isinstance(v, float) else str(v) for v in row] for row in rows]
+    widths = [max(len(c), *(len(r[i]) for r in cells)) for i, c in enumerate(columns)]
+    lines = [" | ".join(c.ljust(w) for c, w in zip(columns, widths)), "-+-".join("-" * w for w in widths)]
+    return lines + [" | ".join(c.ljust(w) for c, w in zip(r, widths)) for r in cells]
+
+
+def test_layout_equals_a_plain_python_rendering(spark):
+    import random
+
+    rng = random.Random(11)
+    # Made-up names, including accents, decomposed forms, apostrophes and empty text.
+    names = ["A.Brown", "Zoë", "Zoë", "O'Neil", "", "Jean-Luc Van der Berg Sr.", None]
+    floats = [35.2, 24.200000000000003, 12.0, -0.5, 1e-05, 123456789.0, 1e16, 0.1 + 0.2, None]
+    for trial in range(4):
+        n = rng.randint(0, 6)
+        rows = [(i, rng.choice(names), rng.choice(floats), rng.choice([None, rng.randint(-5, 500)]))
+                for i in range(n)]
+        df = spark.createDataFrame(rows, "k int, name string, pts double, n int")
+        got = render(df, order_by=["k"])
+        assert got == python_render(rows, ["k", "name", "pts", "n"]), trial
