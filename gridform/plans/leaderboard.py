@@ -22,6 +22,7 @@ from gridform.operators.filters import filter_position
 from gridform.operators.ranking import check_n, points_order, rank_within, top_n, top_n_within, total_order
 from gridform.plans.context import StatData
 from gridform.functions.text import cell_text
+from gridform.session import scratch_path
 from gridform.sources.text_sink import fixed_width_lines, render_cells, write_grouped_text, write_text
 
 log = logging.getLogger(__name__)
@@ -217,38 +218,45 @@ def position_stat_line_job(spark: SparkSession, base_dir: str, scoring: str = "p
 
 def fixed_width_export_job(spark: SparkSession, base_dir: str, output: str | None = None,
                            league_id: int = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON) -> DataFrame:
-    """The default weekly leaderboard as aligned text lines, written to ``output``
-    when given."""
+    """The default weekly leaderboard as aligned text lines, written as one text
+    file to ``output`` (a new folder under the work folder by default)."""
     board = weekly_leaderboard(StatData(spark, base_dir).lines(), league_id, season)
-    text = leaderboard_text(board)
-    if output:
-        write_text(text, output)
-    return text
+    return _written(spark, leaderboard_text(board), output, "top_players_week.txt")
 
 
 def leaderboard_text_export_job(spark: SparkSession, base_dir: str, output: str | None = None,
                                 league_id: int = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON,
                                 position: str = "WR", week: int | None = None, n: int = 10,
                                 scoring: str = "ppr") -> DataFrame:
-    """Choose the week, rank the players and save the table as a text file.
+    """Choose the week, rank the players and save the table as a text file at
+    ``output`` (a new folder under the work folder by default).
 
     Errors (empty position or week) are raised before anything is written.
     """
     board = weekly_leaderboard(StatData(spark, base_dir).lines(), league_id, season, position,
                                week, n, scoring)
-    text = leaderboard_text(board)
-    if output:
-        write_text(text, output)
-    return text
+    return _written(spark, leaderboard_text(board), output, "top_players_week.txt")
 
 
 def leaderboard_exports_all_slices_job(spark: SparkSession, base_dir: str, output: str | None = None,
                                        n: int = 10, scoring: str = "ppr") -> DataFrame:
     """Every slice-week leaderboard as text; one file per slice and week under
-    ``output`` when given."""
+    ``output`` (a new folder under the work folder by default)."""
     text = leaderboard_export_lines(StatData(spark, base_dir).slice_lines(scoring), n)
-    if output:
-        write_grouped_text(text, output, [*SLICE, "week"])
+    target = output or scratch_path(spark, "leaderboards")
+    text = text.checkpoint()
+    write_grouped_text(text, target, [*SLICE, "week"])
+    log.info("Wrote leaderboard exports to %s", target)
+    return text
+
+
+def _written(spark: SparkSession, text: DataFrame, output: str | None, name: str) -> DataFrame:
+    """Write ``(line_no, line)`` rows as one text file and return them; the
+    lines are checkpointed first so the file and the result are one computation."""
+    target = output or scratch_path(spark, name)
+    text = text.checkpoint()
+    write_text(text, target)
+    log.info("Wrote %s", target)
     return text
 
 

@@ -26,7 +26,7 @@ from gridform.plans import datasets
 from gridform.plans.context import StatData
 from gridform.plans.curation import league_scoring_resolution, stat_points_columns, warn_fallbacks
 from gridform.plans.leaderboard import DEFAULT_LEAGUE
-from gridform.session import work_dir
+from gridform.session import scratch_path, work_dir
 from gridform.sources.text_sink import fixed_width_lines, write_text
 
 log = logging.getLogger(__name__)
@@ -171,12 +171,15 @@ def projection_report_job(spark: SparkSession, base_dir: str, league_id: int | N
 def projection_text_export_job(spark: SparkSession, base_dir: str, output: str | None = None,
                                league_id: int | None = None, season: int | None = None,
                                position: str = "WR", scoring: str = "ppr", n: int = 10) -> DataFrame:
-    """Train, project and save the ranked table as aligned text (written to
-    ``output`` when given; nothing is written when the projection fails)."""
+    """Train, project and save the ranked table as aligned text at ``output`` (a
+    new folder under the work folder by default); nothing is written when the
+    projection fails."""
     report = projection_report_job(spark, base_dir, league_id, season, position, scoring, n)
     text = fixed_width_lines(report, order_by=["rank"], empty_message=EMPTY_PROJECTION)
-    if output:
-        write_text(text, output)
+    target = output or scratch_path(spark, "projections.txt")
+    text = text.checkpoint()
+    write_text(text, target)
+    log.info("Wrote %s", target)
     return text
 
 
