@@ -105,3 +105,21 @@ def test_backfill_keeps_feed_rows_and_is_repeatable(spark, sf0001):
     assert lines.groupBy(*key).count().where("count > 1").count() == 0
     current = stat_line_current_versions_job(spark, sf0001)
     assert lines.where("source = 'current'").count() == current.count()
+
+
+def test_quarantine_job_writes_both_tables_and_reruns_cleanly(spark, sf0001):
+    from gridform.plans.curation import stat_line_quarantine_job
+
+    curated_path = scratch_path(spark, "quarantine-curated")
+    quarantine_path = scratch_path(spark, "quarantine-rows")
+    failing = stat_line_quarantine_job(spark, sf0001, curated=curated_path, quarantine=quarantine_path)
+    stored = spark.read.parquet(quarantine_path)
+    quarantined = stored.count()
+    assert quarantined == failing.count() > 0
+    assert stored.where("reason is null").count() == 0
+    curated = CuratedTable(spark, curated_path).read().select(*FEED_COLUMNS).toPandas()
+    key = ["league_id", "player_id", "season", "week"]
+    assert not curated.duplicated(key).any()
+    stat_line_quarantine_job(spark, sf0001, curated=curated_path, quarantine=quarantine_path)
+    assert spark.read.parquet(quarantine_path).count() == quarantined
+    assert_same_rows(CuratedTable(spark, curated_path).read().select(*FEED_COLUMNS).toPandas(), curated)
