@@ -29,11 +29,10 @@ THRESHOLD = 0.8
 
 
 def token_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` and distinct ``tokens`` of every line of five words or more."""
+    """``doc_id``, ``line_no`` and ``tokens`` of every line of five words or more."""
     lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     split = lines.filter(F.col("line").rlike(FIVE_WORDS)).select("doc_id", "line_no", words(F.col("line")).alias("words"))
-    return with_window_hashes(split, "words", "tokens").select(
-        "doc_id", "line_no", F.array_distinct("tokens").alias("tokens"))
+    return with_window_hashes(split, "words", "tokens").select("doc_id", "line_no", "tokens")
 
 
 def rarity_order(lines: DataFrame) -> Column:
@@ -47,13 +46,13 @@ def rarity_order(lines: DataFrame) -> Column:
 
 
 def in_order(lines: DataFrame, places: Column) -> DataFrame:
-    """``lines`` with ``tokens`` sorted from rare to frequent.
+    """``lines`` with distinct ``tokens`` sorted from rare to frequent.
 
     A token's low 16 bits are its cell; replacing them by the cell's place, in
     front, loses nothing and makes the numeric order the order of rarity.
     """
     place = lambda token: F.get(places, token.bitwiseAND(CELLS - 1).cast("int")) - CELLS // 2
-    recoded = F.transform("tokens", lambda t: F.shiftleft(place(t), 48).bitwiseOR(F.shiftrightunsigned(t, 16)))
+    recoded = F.transform(F.array_distinct("tokens"), lambda t: F.shiftleft(place(t), 48).bitwiseOR(F.shiftrightunsigned(t, 16)))
     return lines.withColumn("tokens", recoded).withColumn("tokens", F.sort_array("tokens"))
 
 
@@ -68,8 +67,7 @@ def _possible(x: str, y: str, threshold: float) -> Column:
     return (F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9) & (beyond >= _least_overlap(n, m, threshold))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The lines ``x`` of ``pairs`` that are similar to their ``y``."""
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     side = lambda name: sets.select(F.col("at").alias(name), F.col("tokens").alias(f"{name}_tokens"))
     common = F.size(F.array_intersect("x_tokens", "y_tokens"))
     return (
@@ -89,34 +87,37 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     lines = stored(in_order(token_lines(texts), places).select(
         F.struct("doc_id", "line_no").alias("at"), F.xxhash64("tokens").alias("same"), n.alias("n"),
         prefix.alias("prefix")), "dedup-lines")
-    firsts = stored(lines.groupBy("same").agg(
-        F.min("at").alias("at"), F.first("n").alias("n"), F.first("prefix").alias("prefix")), "dedup-distinct-lines")
+    copied = attachable(stored(lines.groupBy("same").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+                               .filter("first < last").drop("last"), "dedup-copied-lines"))
 
-    index = firsts.select("at", "n", F.posexplode("prefix").alias("i", "token"))
+    distinct = lines.join(copied, "same", "left").filter("first IS NULL OR at = first")
+    index = distinct.select("at", "n", F.posexplode("prefix").alias("i", "token"))
+    shared = stored(index.groupBy("token").count().filter("count > 1").select("token"), "dedup-shared-tokens")
     line = F.struct("at", "n", "i")
-    shared = stored(index.groupBy("token").agg(F.min(line).alias("y"), F.count("*").alias("lines"))
-                    .filter("lines > 1").drop("lines"), "dedup-shared-tokens")
-    meeting = stored(index.join(attachable(shared), "token").select("token", line.alias("x"), "y"), "dedup-meetings")
+    found = stored(index.join(attachable(shared), "token").select("token", line.alias("x")).distinct(), "dedup-found")
+    meeting = found.join(found.groupBy("token").agg(F.min("x").alias("y")), "token")
 
     later = F.col("x.at") > F.col("y.at")
     pair = (F.col("x.at").alias("x"), F.col("y.at").alias("y"))
-    with_first = meeting.filter(later & _possible("x", "y", threshold)).select(*pair).distinct()
-    members = meeting.select(F.explode(F.array("x.at", "y.at")).alias("at")).distinct()
-    needed = attachable(stored(members.select("at.doc_id").distinct(), "dedup-documents"))
-    wanted = in_order(token_lines(texts.join(needed, "doc_id", "left_semi")), places).select(
-        F.struct("doc_id", "line_no").alias("at"), "tokens")
-    sets = stored(wanted.join(members, "at", "left_semi").dropDuplicates(["at"]), "dedup-token-sets")
-    settled = stored(_verified(with_first, sets, threshold), "dedup-settled")
-
-    still_open = meeting.join(settled.select(F.col("x").alias("done")), F.col("x.at") == F.col("done"), "left_anti")
-    others = meeting.filter("x.at != y.at").select("token", F.col("x").alias("y"))
-    with_others = (still_open.select("token", "x").join(others, "token")
-                   .filter(later & _possible("x", "y", threshold)).select(*pair).distinct())
-    similar = settled.union(_verified(with_others, sets, threshold))
-
-    verdicts = firsts.select("same", F.col("at").alias("first")).join(
-        similar.select(F.col("x").alias("first"), F.lit(True).alias("similar")), "first", "left")
-    repeats = lines.select("at", "same").join(verdicts, "same").filter("similar OR at != first")
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        """The lines ``x`` of ``pairs`` that are similar to their ``y``."""
+        pairs = stored(pairs.distinct(), f"dedup-{name}-pairs")
+        members = stored(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct(), f"dedup-{name}-members")
+        needed = attachable(stored(members.select("at.doc_id").distinct(), f"dedup-{name}-documents"))
+        sets = token_lines(texts.join(needed, "doc_id", "left_semi")).select(F.struct("doc_id", "line_no").alias("at"), F.array_distinct("tokens").alias("tokens"))
+        sets = stored(sets.join(attachable(members), "at", "left_semi").dropDuplicates(["at"]), f"dedup-{name}-sets")
+        return stored(_similar(pairs, sets, threshold), f"dedup-{name}")
+
+    settled = verified(meeting.filter(later & _possible("x", "y", threshold)).select(*pair), "first")
+    still_open = found.join(settled.select(F.col("x").alias("done")), F.col("x.at") == F.col("done"), "left_anti")
+    others = still_open.join(found.select("token", F.col("x").alias("y")), "token")
+    similar = settled.union(verified(others.filter(later & _possible("x", "y", threshold)).select(*pair), "others"))
+
+    similar = attachable(stored(lines.join(similar.withColumnRenamed("x", "at"), "at").select(
+        "same", F.lit(True).alias("similar")).distinct(), "dedup-similar"))
+    repeats = lines.select("at", "same").join(copied, "same", "left").join(similar, "same", "left")
+    repeats = repeats.filter("similar OR at != first")
     return repeats.groupBy("at.doc_id").agg(F.sort_array(F.collect_set("at.line_no")).alias("removed"))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gridform.session import scratch_path
 
-BROADCAST_ROWS = 50_000
-"""Rows up to which a narrow table is sent to every executor."""
+BROADCAST_ROWS = 1_000_000
+"""Rows up to which a table of a few numbers a row is sent to every executor."""
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
