@@ -28,9 +28,12 @@ CELLS = 65_536
 THRESHOLD = 0.8
 
 
-def token_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` and ``tokens`` of every line of five words or more."""
+def token_lines(docs: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """``doc_id``, ``line_no`` and ``tokens`` of every line of five words or more,
+    or of those in ``only``."""
     lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    if only is not None:
+        lines = lines.join(only, ["doc_id", "line_no"], "left_semi")
     split = lines.filter(F.col("line").rlike(FIVE_WORDS)).select("doc_id", "line_no", words(F.col("line")).alias("words"))
     return with_window_hashes(split, "words", "tokens").select("doc_id", "line_no", "tokens")
 
@@ -103,10 +106,11 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The lines ``x`` of ``pairs`` that are similar to their ``y``."""
         pairs = stored(pairs.distinct(), f"dedup-{name}-pairs")
-        members = stored(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct(), f"dedup-{name}-members")
-        needed = attachable(stored(members.select("at.doc_id").distinct(), f"dedup-{name}-documents"))
-        sets = token_lines(texts.join(needed, "doc_id", "left_semi")).select(F.struct("doc_id", "line_no").alias("at"), F.array_distinct("tokens").alias("tokens"))
-        sets = stored(sets.join(attachable(members), "at", "left_semi").dropDuplicates(["at"]), f"dedup-{name}-sets")
+        members = stored(pairs.select(F.explode(F.array("x", "y")).alias("at")).select("at.*").distinct(), f"dedup-{name}-members")
+        needed = attachable(stored(members.select("doc_id").distinct(), f"dedup-{name}-documents"))
+        sets = token_lines(texts.join(needed, "doc_id", "left_semi"), attachable(members))
+        sets = stored(sets.select(F.struct("doc_id", "line_no").alias("at"), F.array_distinct("tokens").alias("tokens"))
+                      .dropDuplicates(["at"]), f"dedup-{name}-sets")
         return stored(_similar(pairs, sets, threshold), f"dedup-{name}")
 
     settled = verified(meeting.filter(later & _possible("x", "y", threshold)).select(*pair), "first")
