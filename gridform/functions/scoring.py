@@ -13,51 +13,49 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridform.sources.conform import resolve_column
-
 log = logging.getLogger(__name__)
 
-# Points-column candidates per scoring label, in order of preference.
-PPR_LABELS = ("ppr",)
-HALF_LABELS = ("half", "half_ppr", "0.5ppr")
-STANDARD_LABELS = ("standard", "std", "non_ppr")
-PPR_CANDIDATES = ("fantasy_points_ppr", "fantasy_points")
-HALF_CANDIDATES = ("fantasy_points_half_ppr", "fantasy_points_hppr", "fantasy_points")
-STANDARD_CANDIDATES = ("fantasy_points", "fantasy_points_std", "fantasy_points_ppr")
-OTHER_CANDIDATES = ("fantasy_points", "fantasy_points_ppr")
+# The points columns that can serve each scoring label, the label's own first.
+POINTS_COLUMNS = {
+    "ppr": ("fantasy_points_ppr", "fantasy_points"),
+    "half": ("fantasy_points_half_ppr", "fantasy_points_hppr", "fantasy_points"),
+    "half_ppr": ("fantasy_points_half_ppr", "fantasy_points_hppr", "fantasy_points"),
+    "0.5ppr": ("fantasy_points_half_ppr", "fantasy_points_hppr", "fantasy_points"),
+    "standard": ("fantasy_points", "fantasy_points_std", "fantasy_points_ppr"),
+    "std": ("fantasy_points", "fantasy_points_std", "fantasy_points_ppr"),
+    "non_ppr": ("fantasy_points", "fantasy_points_std", "fantasy_points_ppr"),
+}
+UNKNOWN_LABEL = ("fantasy_points", "fantasy_points_ppr")
 
-KNOWN_LABELS = PPR_LABELS + HALF_LABELS + STANDARD_LABELS
 
+class LabelColumns:
+    """What every scoring label resolves to in a table with the given columns."""
 
-def scoring_candidates(scoring: str) -> tuple[str, ...]:
-    """Candidate points columns for a label; the label is lower-cased, not trimmed."""
-    label = scoring.lower()
-    if label in PPR_LABELS:
-        return PPR_CANDIDATES
-    if label in HALF_LABELS:
-        return HALF_CANDIDATES
-    if label in STANDARD_LABELS:
-        return STANDARD_CANDIDATES
-    return OTHER_CANDIDATES
+    def __init__(self, available: Iterable[str]):
+        self.present = set(available)
+        first = lambda columns: next((c for c in columns if c in self.present), None)
+        self.known = {label: first(columns) for label, columns in POINTS_COLUMNS.items()}
+        self.other = first(UNKNOWN_LABEL)
 
+    def column(self, label: str) -> str:
+        """The label's column; a table that has none for it is an error."""
+        column = self.known.get(label, self.other)
+        if column is None:
+            raise ValueError(f"No points column for scoring {label!r} among {sorted(self.present)}")
+        return column
 
-def resolve_scoring(available: Iterable[str], scoring: str = "ppr") -> str:
-    """The points column a label uses among ``available`` columns.
+    def is_fallback(self, label: str) -> bool:
+        """Whether the label is unknown or its own column is absent."""
+        return label not in self.known or self.known[label] != POINTS_COLUMNS[label][0]
 
-    Warns when the label's own column is absent (half-point scoring without a
-    half-point column) or when the label is unknown.
-    """
-    available = list(available)
-    candidates = scoring_candidates(scoring)
-    chosen = resolve_column(available, candidates, required=True)
-    label = scoring.lower()
-    if label not in KNOWN_LABELS:
-        message = f"Unknown scoring label {scoring!r}; using {chosen}"
-    elif chosen != candidates[0]:
-        message = f"Scoring {scoring!r} has no {candidates[0]} column; using {chosen}"
-    else:
-        message = None
-    if message:
+
+def resolve_scoring(available: Iterable[str], scoring: str = "ppr") -> str:
+    """The points column of a label, which is lower-cased but not trimmed; a
+    fallback is also a warning."""
+    columns, label = LabelColumns(available), scoring.lower()
+    chosen = columns.column(label)
+    if columns.is_fallback(label):
+        message = f"Scoring {scoring!r} has no points column of its own here; {chosen} stands in"
         warnings.warn(message, stacklevel=2)
         log.warning(message)
     return chosen
@@ -83,22 +81,10 @@ def label_resolution(label: Column, available: Iterable[str]) -> tuple[Column, C
     label (null counts as 'ppr'), the column it resolves to among ``available``,
     and whether it fell back from its own column or is unknown.
     """
-    available = list(available)
+    columns = LabelColumns(available)
     lowered = F.coalesce(F.lower(label), F.lit("ppr"))
-
-    def first_present(candidates: tuple[str, ...]) -> str:
-        return resolve_column(available, candidates, required=True)
-
-    column = (
-        F.when(lowered.isin(*PPR_LABELS), F.lit(first_present(PPR_CANDIDATES)))
-        .when(lowered.isin(*HALF_LABELS), F.lit(first_present(HALF_CANDIDATES)))
-        .when(lowered.isin(*STANDARD_LABELS), F.lit(first_present(STANDARD_CANDIDATES)))
-        .otherwise(F.lit(first_present(OTHER_CANDIDATES)))
-    )
-    own = (
-        F.when(lowered.isin(*PPR_LABELS), F.lit(PPR_CANDIDATES[0]))
-        .when(lowered.isin(*HALF_LABELS), F.lit(HALF_CANDIDATES[0]))
-        .when(lowered.isin(*STANDARD_LABELS), F.lit(STANDARD_CANDIDATES[0]))
-    )
-    fallback = own.isNull() | (own != column)
+    column, fallback = F.lit(columns.other), F.lit(True)
+    for known, source in columns.known.items():
+        column = F.when(lowered == known, F.lit(source)).otherwise(column)
+        fallback = F.when(lowered == known, F.lit(columns.is_fallback(known))).otherwise(fallback)
     return lowered, column, fallback

@@ -79,7 +79,7 @@ def weekly_leaderboard(
         )
     if week is None:
         week = int(latest)
-        log.info("Showing latest available week (%s).", week)
+        log.info("No week asked for: ranking week %s, the last with data.", week)
     elif at_position.where(F.col("week") == int(week)).limit(1).count() == 0:
         present = [r["week"] for r in available_values(at_position, "week", []).collect()]
         raise ValueError(

@@ -10,34 +10,26 @@ from pyspark.sql import functions as F
 from gridform.sources.schema import ColumnSpec
 
 
-def resolve_column(available: Iterable[str], candidates: Sequence[str], required: bool = True) -> str | None:
-    """First candidate present among ``available`` (case-sensitive).
+def column_sources(present: Iterable[str], specs: Sequence[ColumnSpec]) -> dict[str, str | None]:
+    """The source column of every canonical column, ``None`` for an absent optional one.
 
-    A missing required column raises ``ValueError`` naming both the names tried
-    and the columns present; a missing optional one gives ``None``.
+    Names match exactly and earlier aliases win.  One ``ValueError`` lists all
+    required columns that the table lacks.
     """
-    present = set(available)
-    for name in candidates:
-        if name in present:
-            return name
-    if required:
-        raise ValueError(
-            f"Required column not found. Tried {tuple(candidates)}. "
-            f"Available columns: {sorted(present)}"
-        )
-    return None
+    order = {name: None for name in present}
+    sources = {spec.name: next((alias for alias in spec.candidates if alias in order), None) for spec in specs}
+    lacking = [f"{spec.name} (read from {' or '.join(spec.candidates)})"
+               for spec in specs if spec.required and sources[spec.name] is None]
+    if lacking:
+        raise ValueError(f"The table lacks {'; '.join(lacking)}. Its columns are: {', '.join(order) or 'none'}.")
+    return sources
 
 
 def conformed_columns(df: DataFrame, specs: Sequence[ColumnSpec]) -> list[Column]:
-    """One ``Column`` per spec: the chosen source column cast to the declared
-    type, or a typed null when an optional column is absent."""
-    available = df.columns
-    out = []
-    for spec in specs:
-        found = resolve_column(available, spec.candidates, spec.required)
-        source = F.col(f"`{found}`") if found is not None else F.lit(None)
-        out.append(source.cast(spec.dtype).alias(spec.name))
-    return out
+    """One ``Column`` per spec: its source cast to the declared type, or a typed null."""
+    sources = column_sources(df.columns, specs)
+    value = lambda source: F.lit(None) if source is None else F.col(f"`{source}`")
+    return [value(sources[spec.name]).cast(spec.dtype).alias(spec.name) for spec in specs]
 
 
 def conform_columns(df: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:

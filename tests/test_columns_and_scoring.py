@@ -9,7 +9,7 @@ from fixtures import stat_lines_frame
 
 from gridform.functions.scoring import resolve_scoring, select_scoring
 from gridform.operators.filters import filter_position
-from gridform.sources.conform import conform_columns, resolve_column
+from gridform.sources.conform import column_sources, conform_columns
 from gridform.sources.schema import SCHEDULE_COLUMNS, STAT_COLUMNS
 
 
@@ -28,8 +28,8 @@ def test_fallback_names_match_first_choice(spark):
 def test_choice_is_per_column_not_per_row(spark):
     df = spark.createDataFrame([("x1", None, "Ann Full")],
                                "player_id string, player_name string, player_display_name string")
-    assert resolve_column(df.columns, ("player_name", "player_display_name")) == "player_name"
     specs = tuple(s for s in STAT_COLUMNS if s.name in ("player_id", "player_name"))
+    assert column_sources(df.columns, specs) == {"player_id": "player_id", "player_name": "player_name"}
     assert conform_columns(df, specs).first()["player_name"] is None
 
 
@@ -44,7 +44,8 @@ def test_missing_required_column_names_tried_and_present(spark):
     df = spark.createDataFrame([(1, 2)], "season int, week int")
     with pytest.raises(ValueError) as err:
         conform_columns(df, SCHEDULE_COLUMNS)
-    assert "home_team" in str(err.value) and "season" in str(err.value)
+    # All missing columns are in the one message, with what the table has.
+    assert all(name in str(err.value) for name in ("home_team", "away_team", "season, week"))
 
 
 def test_schedule_fallback_names(spark):
@@ -71,6 +72,15 @@ def test_half_uses_its_own_column_when_present():
     assert resolve_scoring(cols, "half") == "fantasy_points_half_ppr"
 
 
+def test_tables_without_usual_points_columns():
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        assert resolve_scoring(["fantasy_points"], "ppr") == "fantasy_points"
+        assert resolve_scoring(["fantasy_points_ppr"], "std") == "fantasy_points_ppr"
+    with pytest.raises(ValueError):
+        resolve_scoring(["season"], "ppr")
+
+
 def test_nan_points_become_null(spark):
     lines = stat_lines_frame(spark, [dict(player_id="a", week=1, recent_team="A", opponent_team="B",
                                           fantasy_points_ppr=float("nan"))])

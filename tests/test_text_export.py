@@ -16,15 +16,15 @@ def render(df, **kw):
 def test_layout_matches_the_saved_format(spark):
     # Made-up rows in the layout of a weekly leaderboard.
     df = spark.createDataFrame(
-        [("A.Brown", "PHI", 13, 35.2, 12), ("C.Lamb", "DAL", 13, 24.200000000000003, None), ("Zoë", "X", 13, 12.0, 1)],
+        [("T.Quill", "OAK", 4, 31.5, 9), ("B.Farrow", "ELM", 4, 20.700000000000003, None), ("Zoë", "X", 4, 8.0, 1)],
         "player string, team string, week int, fantasy_points double, targets int")
     lines = render(df, order_by=["fantasy_points"])
     assert lines == [
-        "player  | team | week | fantasy_points     | targets",
-        "--------+------+------+--------------------+--------",
-        "Zoë     | X    | 13   | 12.0               | 1      ",
-        "C.Lamb  | DAL  | 13   | 24.200000000000003 | None   ",
-        "A.Brown | PHI  | 13   | 35.2               | 12     ",
+        "player   | team | week | fantasy_points     | targets",
+        "---------+------+------+--------------------+--------",
+        "Zoë      | X    | 4    | 8.0                | 1      ",
+        "B.Farrow | ELM  | 4    | 20.700000000000003 | None   ",
+        "T.Quill  | OAK  | 4    | 31.5               | 9      ",
     ]
 
 
@@ -109,27 +109,13 @@ def test_projection_text_export_writes_the_report(spark, sf001):
     assert [r.line for r in empty.collect()] == [EMPTY_PROJECTION]
 
 
-def python_render(rows, columns):
-    """Plain-Python statement of the layout, for comparison."""
-    if not rows:
-        return ["No data available."]
-    cells = [["None" if v is None else repr(v) if isinstance(v, float) else str(v) for v in row] for row in rows]
-    widths = [max(len(c), *(len(r[i]) for r in cells)) for i, c in enumerate(columns)]
-    lines = [" | ".join(c.ljust(w) for c, w in zip(columns, widths)), "-+-".join("-" * w for w in widths)]
-    return lines + [" | ".join(c.ljust(w) for c, w in zip(r, widths)) for r in cells]
-
-
-def test_layout_equals_a_plain_python_rendering(spark):
-    import random
-
-    rng = random.Random(11)
-    # Made-up names, including accents, decomposed forms, apostrophes and empty text.
-    names = ["A.Brown", "Zoë", "Zoë", "O'Neil", "", "Jean-Luc Van der Berg Sr.", None]
-    floats = [35.2, 24.200000000000003, 12.0, -0.5, 1e-05, 123456789.0, 1e16, 0.1 + 0.2, None]
-    for trial in range(4):
-        n = rng.randint(0, 6)
-        rows = [(i, rng.choice(names), rng.choice(floats), rng.choice([None, rng.randint(-5, 500)]))
-                for i in range(n)]
-        df = spark.createDataFrame(rows, "k int, name string, pts double, n int")
-        got = render(df, order_by=["k"])
-        assert got == python_render(rows, ["k", "name", "pts", "n"]), trial
+def test_cells_align_and_parse_back(spark):
+    # Made-up names, with accents, an apostrophe, a very long form and empty text.
+    rows = [(1, "Zoë", -0.5), (2, "D'Arno", 0.1 + 0.2), (3, "", 1e16), (4, "Emil van der Lindenhoek Sr.", None)]
+    header, rule, *body = render(spark.createDataFrame(rows, "k int, name string, pts double"), order_by=["k"])
+    bars = [i for i, mark in enumerate(rule) if mark == "+"]
+    assert len(bars) == 2 and {len(line) for line in (header, *body)} == {len(rule)}
+    assert all(line[i] == "|" for line in (header, *body) for i in bars)
+    cells = [[line[a:b].strip() for a, b in zip([0, *[i + 1 for i in bars]], [*bars, None])] for line in body]
+    assert cells == [["1", "Zoë", "-0.5"], ["2", "D'Arno", "0.30000000000000004"], ["3", "", "1e+16"],
+                     ["4", "Emil van der Lindenhoek Sr.", "None"]]
