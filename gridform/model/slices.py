@@ -1,35 +1,25 @@
 """One points-projection forest per group (a slice by default), trained and
 applied with Spark.
 
-Groups up to ``max_group_rows`` training rows train in parallel, one
-``applyInPandas`` group each, with the numpy forest of
-:mod:`gridform.model.forest`.  The groups are hash-partitioned into an explicit
-number of partitions (adaptive execution would otherwise pack the small but
-compute-heavy input into one task).  The fitted trees come back as a tree
-table (one row per tree, its nodes as arrays), checkpointed so that scoring
-never refits; the checkpoint keeps the partitioning, so scoring cogroups
-without shuffling the trees again.  Groups above
-the bound (the busiest leagues grow with the data) are fitted with MLlib's
-distributed ``RandomForestRegressor`` instead, one job per group, so no task
-ever holds an unbounded group; there are at most total rows /
-``max_group_rows`` of them.
-
-Scoring cogroups each group's rows with its node table (or runs the MLlib
-model); feature importances are aggregated from the node table.
+Every group trains in its own ``applyInPandas`` task with the numpy forest of
+:mod:`gridform.model.forest`, whatever its size.  A group with more than
+``max_training_rows`` rows is fitted on a sample of about that many, chosen by a
+hash of player and week, so no task's memory grows with the data.  Scoring has
+no such bound to need: a large group's rows are dealt to several tasks, each
+with the group's trees.
+
+The fitted trees are a table (one row per tree, its nodes as arrays), so scoring
+never refits; :meth:`SliceForests.save` keeps them for later runs.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,8 +27,6 @@ from gridform import SLICE
 from gridform.model.forest import Forest, ForestParams, fit_forest
 from gridform.session import work_dir
 
-log = logging.getLogger(__name__)
-
 FEATURES = (
     "fp_prev1", "fp_roll3", "fp_roll5", "fp_season_avg", "week",
     "def_fp_prev1", "def_fp_roll3", "def_fp_roll5",
@@ -47,6 +35,13 @@ FEATURES = (
 LABEL = "target_fp"
 PREDICTION = "predicted_fantasy_points"
 
+MAX_TRAINING_ROWS = 100_000
+"""Rows a forest is fitted on at most (about); larger groups are sampled."""
+ROWS_PER_FIT_TASK = 1_000
+"""Training rows per task: 400 trees on so many take a few seconds."""
+ROWS_PER_SCORE_TASK = 50_000
+"""Rows of one group that a single task scores at most (about)."""
+
 TREE_FIELDS = [
     T.StructField("tree", T.IntegerType()),
     T.StructField("node", T.ArrayType(T.IntegerType())),
@@ -95,6 +90,7 @@ def _forest_from_trees(trees: pd.DataFrame, params: ForestParams) -> Forest:
 
 def _scorer(params: ForestParams, features: Sequence[str], output: str):
     def score(rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop(columns="_share")
         if rows.empty or trees.empty:
             return rows.iloc[0:0].assign(**{output: pd.Series(dtype="float64")})
         forest = _forest_from_trees(trees, params)
@@ -102,14 +98,6 @@ def _scorer(params: ForestParams, features: Sequence[str], output: str):
     return score
 
 
-def key_filter(keys: Sequence[str], value: tuple) -> Column:
-    """Rows whose ``keys`` equal ``value``."""
-    cond = F.lit(True)
-    for k, v in zip(keys, value):
-        cond = cond & (F.col(k) == F.lit(v))
-    return cond
-
-
 def complete_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Rows whose features are all known (neither null nor not-a-number)."""
     cond = F.lit(True)
@@ -120,46 +108,70 @@ def complete_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
 
 @dataclass
 class SliceForests:
-    """Fitted forests of many groups: a tree table (one row per tree, nodes as
-    arrays) for groups trained per task, and MLlib models for oversized ones."""
+    """Fitted forests of many groups: ``trees`` has one row per tree with its
+    nodes as arrays, ``groups`` one row per group with its training rows and
+    cutoff week (the last week it was trained on)."""
 
     trees: DataFrame
+    groups: DataFrame
     keys: tuple[str, ...] = SLICE
-    large: dict[tuple, PipelineModel] = field(default_factory=dict)
     params: ForestParams = ForestParams()
     features: tuple[str, ...] = FEATURES
     label: str = LABEL
-    partitions: int = 1
 
     @classmethod
     def fit(cls, train: DataFrame, params: ForestParams = ForestParams(), by: Sequence[str] = SLICE,
             features: Sequence[str] = FEATURES, label: str = LABEL,
-            max_group_rows: int = 250_000) -> SliceForests:
+            max_training_rows: int = MAX_TRAINING_ROWS) -> SliceForests:
         """Fit one forest per group of ``by`` on the rows of ``train``."""
-        spark = train.sparkSession
-        work_dir(spark)
+        work_dir(train.sparkSession)
         keys = list(by)
-        cols = list(dict.fromkeys([*keys, "player_id", "week", *features, label]))
-        rows = train.select(*cols)
-        sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).withColumn(
-            "_oversized", F.col("_rows") > max_group_rows)
-        groups = sizes.where(~F.col("_oversized")).count()
-        oversized = [tuple(r[k] for k in keys) for r in sizes.where("_oversized").collect()]
-        small = rows
-        if oversized:
-            listed = spark.createDataFrame(oversized, sizes.select(*keys).schema)
-            small = rows.join(F.broadcast(listed), keys, "left_anti")
-        partitions = group_partitions(spark, groups)
+        rows = train.select(*dict.fromkeys([*keys, "player_id", "week", *features, label]))
+        groups = rows.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("training_rows"), F.max("week").cast("int").alias("cutoff_week")).checkpoint()
+        size = groups.agg(F.count(F.lit(1)).alias("groups"),
+                          F.sum(F.least("training_rows", F.lit(max_training_rows))).alias("rows")).first()
+        partitions = max(1, min(size["groups"], (size["rows"] or 0) // ROWS_PER_FIT_TASK))
+        draw = F.pmod(F.xxhash64("player_id", "week"), F.lit(1_000_000))
+        sampled = rows.join(groups.select(*keys, "training_rows"), keys).where(
+            draw * F.col("training_rows") < F.lit(1_000_000 * max_training_rows)).drop("training_rows")
         schema = T.StructType([rows.schema[k] for k in keys] + TREE_FIELDS)
+        # The explicit count keeps adaptive execution from packing small but slow groups together.
         trees = (
-            small.repartition(partitions, *keys).groupBy(*keys)
+            sampled.repartition(partitions, *keys).groupBy(*keys)
             .applyInPandas(_fitter(params, features, label, keys), schema)
             .checkpoint()
         )
-        large = {key: _fit_mllib(rows.where(key_filter(keys, key)), params, features, label) for key in oversized}
-        if large:
-            log.info("Fitted %d oversized groups with MLlib", len(large))
-        return cls(trees, tuple(keys), large, params, tuple(features), label, partitions)
+        return cls(trees, groups, tuple(keys), params, tuple(features), label)
+
+    def describe(self) -> DataFrame:
+        """One row per group: training rows, cutoff week, settings, features and label."""
+        return self.groups.select(
+            *self.keys, "training_rows", "cutoff_week",
+            F.lit(self.params.num_trees).cast("int").alias("num_trees"),
+            F.lit(self.params.max_depth).cast("int").alias("max_depth"),
+            F.lit(self.params.seed).cast("long").alias("seed"),
+            F.array(*[F.lit(f) for f in self.features]).alias("features"),
+            F.lit(self.label).alias("label"),
+        )
+
+    def save(self, path: str) -> None:
+        """Keep the models as two tables under ``path``: ``trees`` and, written
+        last, ``models`` (:meth:`describe`)."""
+        self.trees.write.parquet(f"{path}/trees")
+        self.describe().write.parquet(f"{path}/models")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SliceForests:
+        """The models that :meth:`save` wrote to ``path``."""
+        models, trees = spark.read.parquet(f"{path}/models"), spark.read.parquet(f"{path}/trees")
+        keys = tuple(models.columns[:models.columns.index("training_rows")])
+        groups = models.select(*keys, "training_rows", "cutoff_week")
+        one = models.first()
+        if one is None:
+            return cls(trees, groups, keys)
+        params = ForestParams(num_trees=one["num_trees"], max_depth=one["max_depth"], seed=one["seed"])
+        return cls(trees, groups, keys, params, tuple(one["features"]), one["label"])
 
     def predict(self, rows: DataFrame, output: str = PREDICTION) -> DataFrame:
         """Rows of fitted groups whose features are all known, plus ``output``;
@@ -167,24 +179,20 @@ class SliceForests:
         keys = list(self.keys)
         complete = complete_rows(rows, self.features)
         schema = T.StructType(complete.schema.fields + [T.StructField(output, T.DoubleType())])
-        small = complete
-        for key in self.large:
-            small = small.where(~key_filter(keys, key))
-        small = small.repartition(self.partitions, *keys)
-        # Only the trees of groups that have rows to score go to Python.
-        needed = self.trees.join(small.select(*keys).distinct(), keys, "left_semi")
-        scored = small.groupBy(*keys).cogroup(needed.groupBy(*keys)).applyInPandas(
+        shares = complete.groupBy(*keys).agg(
+            F.ceil(F.count(F.lit(1)) / ROWS_PER_SCORE_TASK).cast("int").alias("_shares"))
+        share = F.pmod(F.xxhash64("player_id", "week"), F.col("_shares")).cast("int")
+        dealt = complete.join(shares, keys).withColumn("_share", share).drop("_shares")
+        trees = self.trees.select(*keys, "tree", "node", "feature", "threshold", "value").join(shares, keys)
+        trees = trees.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))).drop("_shares")
+        return dealt.groupBy(*keys, "_share").cogroup(trees.groupBy(*keys, "_share")).applyInPandas(
             _scorer(self.params, self.features, output), schema)
-        for key, model in self.large.items():
-            part = model.transform(complete.where(key_filter(keys, key)))
-            scored = scored.unionByName(part.withColumnRenamed("prediction", output).select(*schema.fieldNames()))
-        return scored
 
     def importances(self) -> DataFrame:
         """Per group and feature: impurity-based importance (each tree's gains
-        normalised, averaged over trees, normalised again to sum 1)."""
+        normalised, averaged over trees, normalised again to sum 1).  A forest
+        without any split gives every feature the same share."""
         keys = list(self.keys)
-        spark = self.trees.sparkSession
         splits = self.trees.select(*keys, "tree", F.inline(F.arrays_zip("feature", "gain")))
         per_tree = (
             splits.where(F.col("feature") >= 0)
@@ -192,42 +200,16 @@ class SliceForests:
             .withColumn("_tree_total", F.sum("gain").over(Window.partitionBy(*keys, "tree")))
             .withColumn("share", F.when(F.col("_tree_total") > 0, F.col("gain") / F.col("_tree_total")))
         )
-        trees = self.trees.groupBy(*keys).agg(F.countDistinct("tree").alias("_trees"))
-        shares = per_tree.groupBy(*keys, "feature").agg(F.sum("share").alias("_share_sum"))
+        shares = per_tree.groupBy(*keys, "feature").agg(F.sum("share").alias("_sum"))
         names = F.array(*[F.lit(f) for f in self.features])
-        grid = trees.select(*keys, "_trees", F.posexplode(names).alias("feature", "feature_name"))
-        imp = grid.join(shares, [*keys, "feature"], "left").withColumn(
-            "_mean", F.coalesce(F.col("_share_sum"), F.lit(0.0)) / F.col("_trees"))
-        imp = imp.withColumn("_total", F.sum("_mean").over(Window.partitionBy(*keys))).select(
+        grid = self.groups.select(*keys, F.posexplode(names).alias("feature", "feature_name"))
+        summed = grid.join(shares, [*keys, "feature"], "left").withColumn("_sum", F.coalesce("_sum", F.lit(0.0)))
+        summed = summed.withColumn("_total", F.sum("_sum").over(Window.partitionBy(*keys)))
+        return summed.select(
             *keys, F.col("feature_name").alias("feature"), (F.col("feature") + 1).cast("int").alias("feature_order"),
-            F.when(F.col("_total") > 0, F.col("_mean") / F.col("_total")).otherwise(F.lit(0.0)).alias("importance"),
+            F.when(F.col("_total") > 0, F.col("_sum") / F.col("_total"))
+            .otherwise(F.lit(1.0 / len(self.features))).alias("importance"),
         )
-        if self.large:
-            rows = []
-            for key, model in self.large.items():
-                values = model.stages[-1].featureImportances.toArray()
-                rows += [(*key, name, i + 1, float(values[i])) for i, name in enumerate(self.features)]
-            imp = imp.unionByName(spark.createDataFrame(rows, imp.schema))
-        return imp
-
-
-def group_partitions(spark, groups: int) -> int:
-    """Partitions for per-group model work: one per group up to four per core,
-    so tasks balance without one task per tiny group."""
-    return max(1, min(groups, 4 * spark.sparkContext.defaultParallelism))
-
-
-def _fit_mllib(rows: DataFrame, params: ForestParams, features: Sequence[str], label: str) -> PipelineModel:
-    """A distributed MLlib forest with the same settings, for one oversized group.
-    Rows are repartitioned by player and sorted so the fit is repeatable."""
-    partitions = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = rows.repartition(partitions, "player_id").sortWithinPartitions("player_id", "week")
-    forest = RandomForestRegressor(
-        featuresCol="_features", labelCol=label, numTrees=params.num_trees, maxDepth=params.max_depth,
-        seed=params.seed, featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
-        maxBins=max(params.max_bins, 2),
-    )
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="_features"), forest]).fit(ordered)
 
 
 def mean_abs_error(scored: DataFrame, prediction: str = PREDICTION, label: str = LABEL,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridform.operators.filters import slice_lines
 from gridform.operators.versions import stat_lines
@@ -38,12 +39,18 @@ class StatData:
         """Lines of the modelled positions with ``fp`` for ``scoring``."""
         return slice_lines(self.lines(), scoring)
 
-    def feature_lines(self, scoring: str = "ppr") -> DataFrame:
+    def feature_lines(self, scoring: str = "ppr", league_id: int | None = None,
+                      season: int | None = None) -> DataFrame:
         """The slice lines with only the columns the feature pipeline reads,
         checkpointed: jobs that branch (player form, defense form, cutoffs,
         next games) then read the curated lines once instead of re-deriving
-        them per branch, and the lineage is cut."""
+        them per branch, and the lineage is cut.  ``league_id`` and ``season``
+        limit what is read and stored."""
         lines = self.slice_lines(scoring).select(*FEATURE_LINE_COLUMNS)
+        if league_id is not None:
+            lines = lines.where(F.col("league_id") == league_id)
+        if season is not None:
+            lines = lines.where(F.col("season") == season)
         work_dir(self.spark)
         return lines.checkpoint()
 

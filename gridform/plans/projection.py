@@ -2,8 +2,8 @@
 
 Every job fits one forest per slice (league, season, position) through
 :class:`gridform.model.slices.SliceForests`, so all slices train in one Spark
-job.  The single-slice projection filters the stat lines to its slice first,
-and the filter reaches the Parquet scan.
+job.  The single-slice projection chooses its league and season first, so only
+their stat lines are read.
 """
 
 from __future__ import annotations
@@ -37,11 +37,12 @@ EMPTY_PROJECTION = "No projection data available."
 
 @dataclass
 class Projection:
-    """Slice models with the training rows and the projections.  Models exist
-    for the slices that have next-week rows to score."""
+    """Slice models with the training rows, the next-week rows and the
+    projections.  Models exist for the slices that have next-week rows to score."""
 
     models: SliceForests
     training: DataFrame
+    upcoming: DataFrame
     scored: DataFrame
 
     def in_sample_error(self) -> DataFrame:
@@ -65,7 +66,7 @@ def project(lines: DataFrame, games: DataFrame, params: ForestParams = ForestPar
     needed = training.join(upcoming.select(*SLICE).distinct(), list(SLICE), "left_semi")
     models = SliceForests.fit(needed, params)
     scored = models.predict(upcoming).withColumn("predicted_week", F.col("week").cast("int"))
-    return Projection(models, training, scored.select(*PROJECTION_COLUMNS))
+    return Projection(models, training, upcoming, scored.select(*PROJECTION_COLUMNS))
 
 
 def top_projections(scored: DataFrame, n: int = 10) -> DataFrame:
@@ -115,7 +116,7 @@ def project_slice(lines: DataFrame, games: DataFrame, league_id: int, season: in
         raise ValueError(f"No scheduled games for league {league_id} season {season} week {cutoff + 1}.")
     result = project(in_slice, games, params, as_coded=as_coded, training=training)
     for row in result.in_sample_error().collect():
-        log.info("In-sample mean absolute error for %s: %.4f over %d rows",
+        log.warning("In-sample mean absolute error for %s: %.4f over %d rows",
                  tuple(row[k] for k in SLICE), row["mae"], row["training_rows"])
     return top_n(result.scored, points_order(PREDICTION), n)
 
@@ -138,27 +139,31 @@ def default_slice(lines: DataFrame, league_id: int | None, season: int | None,
             .orderBy(F.desc("lines"), "league_id").first()
         )
         league_id = busiest["league_id"] if busiest else DEFAULT_LEAGUE
-        log.info("Projecting league %s season %s", league_id, season)
+        log.warning("Projecting league %s season %s", league_id, season)
     return int(league_id), int(season)
 
 
+def _project_one(spark: SparkSession, base_dir: str, league_id: int | None, season: int | None, position: str,
+                 scoring: str, n: int, as_coded: bool = False) -> DataFrame:
+    data = StatData(spark, base_dir)
+    league_id, season = default_slice(data.slice_lines(scoring), league_id, season, position)
+    lines = data.feature_lines(scoring, league_id, season)
+    return project_slice(lines, data.schedule(), league_id, season, position, n, as_coded=as_coded)
+
+
 def project_top_players_job(spark: SparkSession, base_dir: str, league_id: int | None = None,
                             season: int | None = None, position: str = "WR", scoring: str = "ppr",
                             n: int = 10) -> DataFrame:
     """The players of one slice projected to score most next week.  Without a
     league or season, the latest season's busiest league at the position."""
-    lines, games = _slice_data(spark, base_dir, scoring)
-    league_id, season = default_slice(lines, league_id, season, position)
-    return project_slice(lines, games, league_id, season, position, n)
+    return _project_one(spark, base_dir, league_id, season, position, scoring, n)
 
 
 def project_top_players_as_coded_job(spark: SparkSession, base_dir: str, league_id: int | None = None,
                                      season: int | None = None, position: str = "WR", scoring: str = "ppr",
                                      n: int = 10) -> DataFrame:
     """The single-slice projection trained and scored with legacy defense features."""
-    lines, games = _slice_data(spark, base_dir, scoring)
-    league_id, season = default_slice(lines, league_id, season, position)
-    return project_slice(lines, games, league_id, season, position, n, as_coded=True)
+    return _project_one(spark, base_dir, league_id, season, position, scoring, n, as_coded=True)
 
 
 def projection_report_job(spark: SparkSession, base_dir: str, league_id: int | None = None,
@@ -190,25 +195,25 @@ def skipped_slices(lines: DataFrame, result: Projection) -> DataFrame:
     """Slices without a projection, with the reason (no training rows, or no
     games next week)."""
     trained = result.training.select(*SLICE).distinct().withColumn("_trained", F.lit(True))
-    scheduled = result.scored.select(*SLICE).distinct().withColumn("_scored", F.lit(True))
+    scheduled = result.upcoming.select(*SLICE).distinct().withColumn("_scheduled", F.lit(True))
     return (
         latest_week(lines).join(trained, list(SLICE), "left").join(scheduled, list(SLICE), "left")
-        .where(F.col("_scored").isNull())
+        .where(F.col("_trained").isNull() | F.col("_scheduled").isNull())
         .select(*SLICE, F.when(F.col("_trained").isNull(), "no_training_rows")
                 .otherwise("no_next_week_features").alias("reason"))
     )
 
 
-def project_all(lines: DataFrame, games: DataFrame, n: int = 10,
-                params: ForestParams = ForestParams()) -> DataFrame:
-    """Top-n next-week projections of every slice, one model per slice."""
+def project_all(lines: DataFrame, games: DataFrame, n: int = 10, params: ForestParams = ForestParams(),
+                skipped: str | None = None) -> DataFrame:
+    """Top-n next-week projections of every slice, one model per slice.  Slices
+    without a projection are listed, with the reason, in a table at ``skipped``
+    (a new folder under the work folder by default)."""
     result = project(lines, games, params)
-    skipped = skipped_slices(lines, result)
-    counts = {r["reason"]: r["count"] for r in skipped.groupBy("reason").count().collect()}
-    first = top_n_within(skipped, ["reason"], [F.col(c).asc() for c in SLICE], 20).collect()
-    for reason, count in sorted(counts.items()):
-        shown = ", ".join(f"{r['league_id']}/{r['season']}/{r['position']}" for r in first if r["reason"] == reason)
-        log.info("Skipped %d slices (%s), first ones: %s", count, reason, shown)
+    target = skipped or scratch_path(lines.sparkSession, "skipped-slices")
+    skipped_slices(lines, result).write.parquet(target)
+    for row in lines.sparkSession.read.parquet(target).groupBy("reason").count().orderBy("reason").collect():
+        log.warning("Skipped %d slices (%s), listed in %s", row["count"], row["reason"], target)
     return top_projections(result.scored, n)
 
 
@@ -246,40 +251,46 @@ def league_default_projections_job(spark: SparkSession, base_dir: str, n: int =
 # --- model inspection -----------------------------------------------------------
 
 
+def _kept(models: SliceForests, output: str | None) -> None:
+    """Save ``models`` for later scoring."""
+    target = output or scratch_path(models.trees.sparkSession, "points-forests")
+    models.save(target)
+    log.warning("Kept the fitted models in %s", target)
+
+
 def fit_forest_job(spark: SparkSession, base_dir: str, scoring: str = "ppr", num_trees: int = 400,
-                   max_depth: int = 8, seed: int = 42) -> DataFrame:
-    """Fit every slice's forest and describe it (rows, settings, features, label)."""
+                   max_depth: int = 8, seed: int = 42, output: str | None = None) -> DataFrame:
+    """Fit every slice's forest, keep the models at ``output`` (a new folder under
+    the work folder by default) and describe them (rows, settings, features, label)."""
     params = ForestParams(num_trees=num_trees, max_depth=max_depth, seed=seed)
     training = datasets.training_set(StatData(spark, base_dir).feature_lines(scoring)).checkpoint()
     models = SliceForests.fit(training, params)
-    fitted = models.trees.select(*SLICE).distinct()
-    for key in models.large:
-        fitted = fitted.unionByName(spark.createDataFrame([key], fitted.schema))
-    sizes = training.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("training_rows"))
-    return fitted.join(sizes, list(SLICE), "inner").select(
-        *SLICE, "training_rows",
-        F.lit(params.num_trees).cast("int").alias("num_trees"),
-        F.lit(params.max_depth).cast("int").alias("max_depth"),
-        F.lit(params.seed).cast("long").alias("seed"),
-        F.array(*[F.lit(f) for f in FEATURES]).alias("features"),
-        F.lit(LABEL).alias("label"),
-    )
+    _kept(models, output)
+    return models.describe().drop("cutoff_week")
 
 
-def train_projection_model_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
-    """Fit every slice's forest and report its in-sample error."""
+def train_projection_model_job(spark: SparkSession, base_dir: str, scoring: str = "ppr",
+                               output: str | None = None) -> DataFrame:
+    """Fit every slice's forest, keep the models at ``output`` (a new folder under
+    the work folder by default) and report their in-sample error."""
     lines, games = _slice_data(spark, base_dir, scoring)
     training = datasets.training_set(lines).checkpoint()
     models = SliceForests.fit(training)
+    _kept(models, output)
     error = mean_abs_error(models.predict(training)).withColumnRenamed("rows", "training_rows")
     return error.join(latest_week(lines), list(SLICE), "inner").select(
         *SLICE, "training_rows", "max_week", "mae")
 
 
-def predict_points_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
-    """Score every slice's next-week feature rows with its fitted forest."""
+def predict_points_job(spark: SparkSession, base_dir: str, scoring: str = "ppr",
+                       models: str | None = None) -> DataFrame:
+    """Score every slice's next-week feature rows with its forest: the kept ones
+    at ``models``, or newly fitted ones."""
     lines, games = _slice_data(spark, base_dir, scoring)
-    return project(lines, games).scored
+    if models is None:
+        return project(lines, games).scored
+    scored = SliceForests.load(spark, models).predict(datasets.upcoming_features(lines, games))
+    return scored.withColumn("predicted_week", F.col("week").cast("int")).select(*PROJECTION_COLUMNS)
 
 
 def feature_importances_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
