@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridform.session import work_dir
+
 
 def points_order(by: str, tie: str = "player_id", nulls_first: bool = False) -> list[Column]:
     """Descending order on ``by`` with ties broken by ``tie`` ascending."""
@@ -51,3 +53,27 @@ def top_n_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: i
                  name: str = "rank") -> DataFrame:
     """The first ``n`` rows of every group of ``by`` in ``order``, numbered ``name``."""
     return rank_within(df, by, order, name).where(F.col(name) <= check_n(n))
+
+
+def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "line_no",
+                within: Sequence[str] = ()) -> DataFrame:
+    """Add a 1-based position in ``order_by`` order, counted anew in each group of
+    the columns ``within``, without a window over all rows of a group.
+
+    A sort range-partitions the rows, so a large group spans several partitions.
+    The sorted rows are checkpointed; each then gets its place in its partition
+    plus the number of its group's rows in earlier partitions.
+    """
+    work_dir(df.sparkSession)
+    ordered = df.orderBy(*within, *order_by)
+    local = ordered.select("*", F.spark_partition_id().alias("_pid"),
+                           F.monotonically_increasing_id().alias("_local")).checkpoint()
+    counts = local.groupBy("_pid", *within).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_base"))
+    earlier = Window.partitionBy(*within).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("_pid").alias("_of"), *[F.col(c).alias(f"_of_{c}") for c in within],
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_base") + 1).alias("_offset"))
+    same = F.col("_pid") == F.col("_of")
+    for c in within:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return local.join(offsets, same).select(*df.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(name))

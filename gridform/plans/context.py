@@ -39,20 +39,24 @@ class StatData:
         """Lines of the modelled positions with ``fp`` for ``scoring``."""
         return slice_lines(self.lines(), scoring)
 
-    def feature_lines(self, scoring: str = "ppr", league_id: int | None = None,
-                      season: int | None = None) -> DataFrame:
-        """The slice lines with only the columns the feature pipeline reads,
-        checkpointed: jobs that branch (player form, defense form, cutoffs,
-        next games) then read the curated lines once instead of re-deriving
-        them per branch, and the lineage is cut.  ``league_id`` and ``season``
-        limit what is read and stored."""
+    def season_lines(self, scoring: str = "ppr", league_id: int | None = None,
+                     season: int | None = None) -> DataFrame:
+        """The slice lines, of one league or season if given, with only the columns
+        the feature pipeline reads."""
         lines = self.slice_lines(scoring).select(*FEATURE_LINE_COLUMNS)
         if league_id is not None:
             lines = lines.where(F.col("league_id") == league_id)
         if season is not None:
             lines = lines.where(F.col("season") == season)
+        return lines
+
+    def feature_lines(self, scoring: str = "ppr", league_id: int | None = None,
+                      season: int | None = None) -> DataFrame:
+        """:meth:`season_lines`, checkpointed: jobs that branch (player form,
+        defense form, cutoffs, next games) then read the curated lines once instead
+        of re-deriving them per branch, and the lineage is cut."""
         work_dir(self.spark)
-        return lines.checkpoint()
+        return self.season_lines(scoring, league_id, season).checkpoint()
 
     def schedule(self) -> DataFrame:
         return self.tables.schedule

@@ -19,10 +19,10 @@ from gridform.functions.positions import ALL_METRICS, base_columns, metrics_for,
 from gridform.functions.scoring import points, resolve_scoring
 from gridform.operators.aggregates import available_values
 from gridform.operators.filters import filter_position
-from gridform.operators.ranking import check_n, points_order, rank_within, top_n, top_n_within, total_order
+from gridform.operators.ranking import check_n, number_rows, points_order, top_n, top_n_within, total_order
 from gridform.plans.context import StatData
 from gridform.functions.text import cell_text
-from gridform.session import scratch_path
+from gridform.session import work_dir
 from gridform.sources.text_sink import fixed_width_lines, render_cells, write_grouped_text, write_text
 
 log = logging.getLogger(__name__)
@@ -169,13 +169,14 @@ def season_points_leaders(lines: DataFrame, n: int = 10) -> DataFrame:
 
 
 def scoring_rank_comparison(lines: DataFrame) -> DataFrame:
-    """Each line's rank in its slice-week under PPR and under standard scoring."""
+    """Each line's rank in its slice-week under PPR and under standard scoring.
+    Rows are numbered by range, so the largest league's weeks span several tasks."""
     ppr = resolve_scoring(lines.columns, "ppr")
     std = resolve_scoring(lines.columns, "standard")
-    scored = lines.withColumn("_ppr", points(ppr)).withColumn("_std", points(std))
     by = [*SLICE, "week"]
-    ranked = rank_within(rank_within(scored, by, points_order("_ppr"), "ppr_rank"), by,
-                         points_order("_std"), "standard_rank")
+    scored = lines.select(*by, "player_id", points(ppr).alias("_ppr"), points(std).alias("_std"))
+    ranked = number_rows(number_rows(scored, points_order("_ppr"), "ppr_rank", by),
+                         points_order("_std"), "standard_rank", by)
     return ranked.select(
         *by, "player_id", "ppr_rank", "standard_rank",
         (F.col("standard_rank") - F.col("ppr_rank")).cast("int").alias("rank_change"),
@@ -219,7 +220,7 @@ def position_stat_line_job(spark: SparkSession, base_dir: str, scoring: str = "p
 def fixed_width_export_job(spark: SparkSession, base_dir: str, output: str | None = None,
                            league_id: int = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON) -> DataFrame:
     """The default weekly leaderboard as aligned text lines, written as one text
-    file to ``output`` (a new folder under the work folder by default)."""
+    file to ``output`` (the work folder by default)."""
     board = weekly_leaderboard(StatData(spark, base_dir).lines(), league_id, season)
     return _written(spark, leaderboard_text(board), output, "top_players_week.txt")
 
@@ -229,7 +230,7 @@ def leaderboard_text_export_job(spark: SparkSession, base_dir: str, output: str
                                 position: str = "WR", week: int | None = None, n: int = 10,
                                 scoring: str = "ppr") -> DataFrame:
     """Choose the week, rank the players and save the table as a text file at
-    ``output`` (a new folder under the work folder by default).
+    ``output`` (the work folder by default).
 
     Errors (empty position or week) are raised before anything is written.
     """
@@ -241,22 +242,19 @@ def leaderboard_text_export_job(spark: SparkSession, base_dir: str, output: str
 def leaderboard_exports_all_slices_job(spark: SparkSession, base_dir: str, output: str | None = None,
                                        n: int = 10, scoring: str = "ppr") -> DataFrame:
     """Every slice-week leaderboard as text; one file per slice and week under
-    ``output`` (a new folder under the work folder by default)."""
+    ``output`` (the work folder by default)."""
     text = leaderboard_export_lines(StatData(spark, base_dir).slice_lines(scoring), n)
-    target = output or scratch_path(spark, "leaderboards")
     text = text.checkpoint()
-    write_grouped_text(text, target, [*SLICE, "week"])
-    log.info("Wrote leaderboard exports to %s", target)
+    folder = write_grouped_text(text, output or f"{work_dir(spark)}/leaderboards", [*SLICE, "week"])
+    log.info("Wrote leaderboard exports to %s", folder)
     return text
 
 
 def _written(spark: SparkSession, text: DataFrame, output: str | None, name: str) -> DataFrame:
     """Write ``(line_no, line)`` rows as one text file and return them; the
     lines are checkpointed first so the file and the result are one computation."""
-    target = output or scratch_path(spark, name)
     text = text.checkpoint()
-    write_text(text, target)
-    log.info("Wrote %s", target)
+    log.info("Wrote %s", write_text(text, output or f"{work_dir(spark)}/{name}"))
     return text
 
 

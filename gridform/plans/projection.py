@@ -176,15 +176,13 @@ def projection_report_job(spark: SparkSession, base_dir: str, league_id: int | N
 def projection_text_export_job(spark: SparkSession, base_dir: str, output: str | None = None,
                                league_id: int | None = None, season: int | None = None,
                                position: str = "WR", scoring: str = "ppr", n: int = 10) -> DataFrame:
-    """Train, project and save the ranked table as aligned text at ``output`` (a
-    new folder under the work folder by default); nothing is written when the
+    """Train, project and save the ranked table as aligned text at ``output``
+    (``projections.txt`` in the work folder by default); nothing is written when the
     projection fails."""
     report = projection_report_job(spark, base_dir, league_id, season, position, scoring, n)
     text = fixed_width_lines(report, order_by=["rank"], empty_message=EMPTY_PROJECTION)
-    target = output or scratch_path(spark, "projections.txt")
     text = text.checkpoint()
-    write_text(text, target)
-    log.info("Wrote %s", target)
+    log.info("Wrote %s", write_text(text, output or f"{work_dir(spark)}/projections.txt"))
     return text
 
 

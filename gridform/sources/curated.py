@@ -40,6 +40,14 @@ def committed_snapshots(spark: SparkSession, path: str) -> list[tuple[int, str]]
     return sorted(found)
 
 
+def next_snapshot(spark: SparkSession, path: str) -> str:
+    """The folder that the next snapshot under ``path`` goes to.  Written with
+    Spark, it supersedes the earlier ones, which stay where they are."""
+    snaps = committed_snapshots(spark, path)
+    number = snaps[-1][0] + 1 if snaps else 1
+    return f"{path.rstrip('/')}/snapshot={number:06d}-{uuid.uuid4().hex[:8]}"
+
+
 class CuratedTable:
     """A keyed table under ``path`` that accepts idempotent upserts."""
 
@@ -59,9 +67,7 @@ class CuratedTable:
 
     def write(self, df: DataFrame) -> str:
         """Commit ``df`` as the next snapshot and return its folder."""
-        latest = self.latest()
-        number = latest[0] + 1 if latest else 1
-        folder = f"{self.path}/snapshot={number:06d}-{uuid.uuid4().hex[:8]}"
+        folder = next_snapshot(self.spark, self.path)
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)

@@ -11,9 +11,11 @@ table itself; use the RocksDB state store on a cluster).
 Each micro-batch (``foreachBatch``) receives the keys whose aggregate changed
 and replaces those keys in a :class:`gridform.sources.curated.CuratedTable`;
 then every registered view is recomputed for the slices the batch touched
-(including a slice a restated line left) and replaced there.  A replayed batch
-writes the same rows again, and offsets plus state live in the checkpoint
-folder, so a stopped stream resumes without loss or double counting.
+(including a slice a restated line left) and replaced there.  The touched slices
+are stored before the table changes, so a batch replayed after a stop between
+table and views refreshes the same slices.  Offsets, state and touched slices
+live in the checkpoint folder, so a stopped stream resumes without loss or
+double counting.
 """
 
 from __future__ import annotations
@@ -99,24 +101,32 @@ class FeedCuration:
         try:
             table = self.table
             previous = table.read()
-            touched = changed.select(*SLICE)
+            touched = self._touched(previous, changed, epoch_id)
             if previous is not None:
-                left = previous.join(changed.select(*LINE_KEY), list(LINE_KEY), "left_semi").select(*SLICE)
-                touched = touched.unionByName(left)
                 kept = previous.join(changed.select(*LINE_KEY), list(LINE_KEY), "left_anti")
                 current = kept.select(*changed.columns).unionByName(changed)
             else:
                 current = changed
             table.write(current)
-            touched = touched.distinct().cache()
             lines = table.read()
             for name, view in self.views.items():
                 self._refresh(name, view, lines, touched)
-            touched.unpersist()
             log.info("Applied feed batch %s", epoch_id)
         finally:
             changed.unpersist()
 
+    def _touched(self, previous: DataFrame | None, changed: DataFrame, epoch_id: int) -> DataFrame:
+        """The slices that a batch's lines enter or leave.  A replayed batch finds
+        them stored: the table may already hold its lines by then."""
+        stored = CuratedTable(self.spark, f"{self.checkpoint}/touched-slices/{epoch_id}", partition_by=())
+        if stored.latest() is None:
+            touched = changed.select(*SLICE)
+            if previous is not None:
+                left = previous.join(changed.select(*LINE_KEY), list(LINE_KEY), "left_semi")
+                touched = touched.unionByName(left.select(*SLICE))
+            stored.write(touched.distinct())
+        return stored.read()
+
     def _refresh(self, name: str, view: View, lines: DataFrame, touched: DataFrame) -> None:
         target = self.view_table(name)
         fresh = view(lines.join(touched, list(SLICE), "left_semi"))
@@ -141,10 +151,13 @@ class FeedCuration:
             query.awaitTermination()
         return query
 
-    def lines(self) -> DataFrame | None:
-        """The curated current lines (feed layout plus ``versions``)."""
+    def lines(self) -> DataFrame:
+        """The curated current lines (feed layout plus ``versions``); none before
+        the first batch."""
         current = self.table.read()
-        return None if current is None else current.select(*FEED_COLUMNS, "versions")
+        if current is None:
+            current = self.spark.createDataFrame([], FEED_SCHEMA).withColumn("versions", F.lit(0).cast("long"))
+        return current.select(*FEED_COLUMNS, "versions")
 
     def view(self, name: str) -> DataFrame | None:
         return self.view_table(name).read()

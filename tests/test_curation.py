@@ -7,6 +7,7 @@ import os
 import pytest
 from fixtures import DAY, T0, feed_row
 from frames import assert_same_rows
+from pyspark.sql import functions as F
 
 from gridform.operators.versions import corrections_log, current_versions, stat_lines
 from gridform.plans.curation import (
@@ -107,19 +108,34 @@ def test_backfill_keeps_feed_rows_and_is_repeatable(spark, sf0001):
     assert lines.where("source = 'current'").count() == current.count()
 
 
-def test_quarantine_job_writes_both_tables_and_reruns_cleanly(spark, sf0001):
-    from gridform.plans.curation import stat_line_quarantine_job
-
-    curated_path = scratch_path(spark, "quarantine-curated")
-    quarantine_path = scratch_path(spark, "quarantine-rows")
-    failing = stat_line_quarantine_job(spark, sf0001, curated=curated_path, quarantine=quarantine_path)
-    stored = spark.read.parquet(quarantine_path)
-    quarantined = stored.count()
-    assert quarantined == failing.count() > 0
-    assert stored.where("reason is null").count() == 0
-    curated = CuratedTable(spark, curated_path).read().select(*FEED_COLUMNS).toPandas()
+def test_backfill_leaves_rows_of_an_existing_table(spark, sf0001):
+    from gridform.plans.curation import archive_backfill_job
+
+    path = scratch_path(spark, "backfill")
+    first = archive_backfill_job(spark, sf0001, path)
+    # A made-up line that only the curated table has, and a newer version of one that the feed has.
+    known = first.where("source = 'current'").orderBy("league_id", "player_id", "season", "week").limit(1)
+    newer = known.withColumn("updated_at", F.expr("updated_at + INTERVAL 1 YEAR")).withColumn("player_name", F.lit("newer"))
+    extra = known.withColumn("player_id", F.lit("only-here"))
     key = ["league_id", "player_id", "season", "week"]
-    assert not curated.duplicated(key).any()
+    table = first.join(known.select(*key), key, "left_anti").select(*first.columns).union(newer).union(extra)
+    expected = table.toPandas()
+    CuratedTable(spark, path).write(table)
+    assert_same_rows(archive_backfill_job(spark, sf0001, path).toPandas(), expected)
+
+
+def test_quarantine_job_writes_both_tables_and_reruns_cleanly(spark, sf0001):
+    from gridform.plans.curation import schedule_checks_job, stat_line_quarantine_job
+
+    curated_path, quarantine_path, games_path = (scratch_path(spark, n) for n in ("curated", "quarantine", "games"))
+    read = lambda path, *columns: CuratedTable(spark, path).read().select(*columns or "*").toPandas()
+    failing = stat_line_quarantine_job(spark, sf0001, curated=curated_path, quarantine=quarantine_path).toPandas()
+    assert len(failing) and failing.reason.notna().all()
+    assert_same_rows(read(quarantine_path), failing)
+    curated = read(curated_path, *FEED_COLUMNS)
+    assert not curated.duplicated(["league_id", "player_id", "season", "week"]).any()
     stat_line_quarantine_job(spark, sf0001, curated=curated_path, quarantine=quarantine_path)
-    assert spark.read.parquet(quarantine_path).count() == quarantined
-    assert_same_rows(CuratedTable(spark, curated_path).read().select(*FEED_COLUMNS).toPandas(), curated)
+    assert_same_rows(read(quarantine_path), failing)
+    assert_same_rows(read(curated_path, *FEED_COLUMNS), curated)
+    games = schedule_checks_job(spark, sf0001, quarantine=games_path).toPandas()
+    assert_same_rows(read(games_path), games)

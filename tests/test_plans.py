@@ -39,3 +39,11 @@ def test_player_windows_are_partitioned_by_slice_and_player(spark, sf001):
 def test_all_slice_leaderboard_limits_groups_before_the_shuffle(spark, sf001):
     text = plan_text(leaderboard.weekly_leaderboards_job(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_one_projected_slice_reads_only_its_season(spark, sf001):
+    from gridform.plans.context import StatData
+
+    lines = StatData(spark, sf001).season_lines("ppr", 1000001, 2025)
+    pushed = [line for line in plan_text(lines).splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) == 2 and all("EqualTo(league_id,1000001)" in p and "EqualTo(season,2025)" in p for p in pushed)

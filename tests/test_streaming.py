@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from fixtures import DAY, T0, feed_row
 from frames import assert_same_rows
 
@@ -56,6 +57,33 @@ def test_restart_late_rows_and_restatements(spark):
     assert isinstance(got, pd.DataFrame)
 
 
+def test_a_batch_replayed_after_a_stop_before_the_views(spark, monkeypatch):
+    """The line's old slice is refreshed although the table already has its new one."""
+    landing = scratch_path(spark, "landing").replace("file:", "")
+    root = scratch_path(spark, "stream")
+    # Made-up deliveries: player b is restated from WR to TE.
+    write_batch(spark, landing, "f1", [feed_row("a", 1, T0, 10.0), feed_row("b", 1, T0, 5.0)])
+    run(spark, landing, root)
+    write_batch(spark, landing, "f2", [feed_row("b", 1, T0 + DAY, 5.0, position="TE")])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(FeedCuration, "_refresh", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run(spark, landing, root)
+    resumed = run(spark, landing, root)
+    assert {r.player_id: r.position for r in resumed.lines().collect()} == {"a": "WR", "b": "TE"}
+    allowed = {r.position: r.def_fp_allowed for r in resumed.view("points_allowed").collect()}
+    assert allowed == {"WR": 10.0, "TE": 5.0}
+
+
+def test_a_feed_without_rows_gives_an_empty_table(spark):
+    curation = FeedCuration(spark, scratch_path(spark, "lines"), scratch_path(spark, "checkpoint"))
+    assert curation.lines().columns == [*FEED_COLUMNS, "versions"] and curation.lines().count() == 0
+
+
 def test_streaming_jobs_equal_batch_jobs_on_the_feed(spark, sf0001):
     """Each streaming job's final table equals its batch job over the feed alone."""
     from gridform.operators.versions import current_lines

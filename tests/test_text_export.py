@@ -5,7 +5,11 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from gridform.operators.ranking import number_rows
+from gridform.sources.curated import committed_snapshots
 from gridform.sources.text_sink import fixed_width_lines, write_text
 
 
@@ -41,11 +45,29 @@ def test_line_numbers_are_global_across_partitions(spark):
     assert rows[2].line == "0  " and rows[-1].line == "999"
 
 
+def test_rows_are_numbered_within_groups(spark):
+    """Positions equal a window's, for a group that spans partitions, ties and a null key."""
+    df = spark.range(0, 2000, 1, 5).selectExpr(
+        "CASE WHEN id % 10 < 7 THEN 'large' WHEN id % 10 < 9 THEN 'b' END AS grp", "id % 50 AS pts", "id")
+    got = number_rows(df, [F.desc("pts"), "id"], "place", ["grp"])
+    want = df.withColumn("place", F.row_number().over(Window.partitionBy("grp").orderBy(F.desc("pts"), "id")))
+    assert got.exceptAll(want).count() == 0 and got.count() == 2000
+
+
+def test_a_later_export_supersedes_an_earlier_one(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="text-"), "table.txt")
+    one = spark.createDataFrame([(1, "old")], "line_no int, line string")
+    first = write_text(one, path)
+    second = write_text(one.withColumn("line", F.lit("new")), path)
+    assert [folder for _, folder in committed_snapshots(spark, path)] == [f"file:{first}", f"file:{second}"]
+    assert spark.read.text(second).first().value == "new"
+
+
 def test_written_file_round_trips(spark):
     df = spark.createDataFrame([("a", 1.5), ("bb", None)], "name string, pts double")
     text = fixed_width_lines(df, order_by=["name"])
     out = os.path.join(tempfile.mkdtemp(prefix="text-"), "table.txt")
-    write_text(text, out)
+    out = write_text(text, out)
     parts = glob.glob(os.path.join(out, "part-*"))
     assert len(parts) == 1
     with open(parts[0], encoding="utf-8") as f:
@@ -80,7 +102,7 @@ def test_grouped_export_writes_one_file_per_group(spark):
                                "grp string, name string, pts double")
     lines = fixed_width_lines(df, order_by=["name"], columns=["name", "pts"], group_by=["grp"])
     out = os.path.join(tempfile.mkdtemp(prefix="grouped-"), "exports")
-    write_grouped_text(lines, out, ["grp"])
+    out = write_grouped_text(lines, out, ["grp"])
     for grp, expected in (("g1", ["name | pts", "-----+----", "a    | 1.0", "b    | 2.0"]),
                           ("g2", ["name | pts", "-----+----", "c    | 3.5"])):
         files = glob.glob(os.path.join(out, f"grp={grp}", "part-*"))
@@ -99,7 +121,7 @@ def test_projection_text_export_writes_the_report(spark, sf001):
                         params=ForestParams(num_trees=10))
     text = fixed_width_lines(projection_report(top), order_by=["rank"], empty_message=EMPTY_PROJECTION)
     out = os.path.join(tempfile.mkdtemp(prefix="projection-"), "report.txt")
-    write_text(text, out)
+    out = write_text(text, out)
     (part,) = glob.glob(os.path.join(out, "part-*"))
     with open(part, encoding="utf-8") as f:
         lines = f.read().splitlines()
