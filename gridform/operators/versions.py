@@ -2,8 +2,8 @@
 
 The feed delivers a player's stat line for a game many times: exact
 re-deliveries, and restatements with a later ``updated_at``.  The current
-version of a key is its row with the latest ``updated_at``.  Reductions here are
-hash aggregates on the line key, so map-side partial aggregation collapses
+version of a key is its row with the latest ``updated_at``.  Reductions here
+aggregate on the line key, so map-side partial aggregation collapses
 repeats before the shuffle and a hot key never reaches one reducer unreduced.
 """
 
@@ -50,7 +50,8 @@ def stat_lines(feed: DataFrame, archive: DataFrame) -> DataFrame:
     Keys present in the live feed take their current version (``source='current'``,
     ``team`` = ``recent_team``); other keys take their archived row
     (``source='archive'``), exact repeats once.  ``feed`` is the feed under
-    canonical feed names; ``archive`` is already conformed and tagged.
+    canonical feed names; ``archive`` is already conformed and tagged, and its
+    columns are the result's.
 
     Both tables are unioned; exact copies collapse first (an aggregate on key,
     source and ``updated_at``, combined map-side, so a key with any number of
@@ -58,17 +59,15 @@ def stat_lines(feed: DataFrame, archive: DataFrame) -> DataFrame:
     handful of versions, keeps the feed's newest version, else the archived row.
     Filters on key columns and column pruning reach both Parquet scans.
     """
-    current = feed.select(
-        F.lit("current").alias("source"),
-        *[F.col("recent_team").alias("team") if c == "team" else F.col(c) for c in STAT_COLUMN_NAMES],
-    ).withColumn("_priority", F.lit(1))
-    both = current.unionByName(archive.select("source", *STAT_COLUMN_NAMES).withColumn("_priority", F.lit(0)))
+    derived = {"source": F.lit("current").alias("source"), "team": F.col("recent_team").alias("team")}
+    current = feed.select(*[derived.get(c, c) for c in archive.columns]).withColumn("_priority", F.lit(1))
+    both = current.unionByName(archive.withColumn("_priority", F.lit(0)))
     versions = both.dropDuplicates([*LINE_KEY, "_priority", "updated_at"])
     newest_first = Window.partitionBy(*LINE_KEY).orderBy(F.desc("_priority"), F.desc_nulls_last("updated_at"))
     return (
         versions.withColumn("_rank", F.row_number().over(newest_first))
         .where(F.col("_rank") == 1)
-        .select("source", *STAT_COLUMN_NAMES)
+        .select(*archive.columns)
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridform.operators.filters import slice_lines
 from gridform.operators.versions import stat_lines
 from gridform.session import work_dir
-from gridform.sources.tables import Tables
+from gridform.sources.tables import Tables, read_scored_stats
 
 FEATURE_LINE_COLUMNS = (
     "league_id", "season", "position", "player_id", "week", "player_name", "recent_team",
@@ -32,8 +32,7 @@ class StatData:
 
     def lines(self) -> DataFrame:
         """One row per player-week: the current feed version, else the archived row."""
-        t = self.tables
-        return stat_lines(t.feed, t.archive)
+        return stat_lines(*read_scored_stats(self.spark, self.base_dir))
 
     def slice_lines(self, scoring: str = "ppr") -> DataFrame:
         """Lines of the modelled positions with ``fp`` for ``scoring``."""

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridform.functions.scoring import POINTS_COLUMNS
 from gridform.sources.conform import conformed_columns
 from gridform.sources.schema import (
+    DOUBLE,
     LEAGUE_COLUMNS,
     SCHEDULE_COLUMNS,
     STAT_COLUMNS,
@@ -47,6 +49,32 @@ def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw.select(*conformed_columns(raw, _feed_specs()))
 
 
+OWN_POINTS = {"fantasy_points": "standard", "fantasy_points_ppr": "ppr", "fantasy_points_half_ppr": "half"}
+"""The points columns of curated lines and the scoring label that each serves."""
+
+
+def stat_specs(*tables: DataFrame) -> tuple[ColumnSpec, ...]:
+    """The stat columns with those points columns that at least one of ``tables``
+    has; in the others the next column that can serve the label stands in.  A
+    label without its own column anywhere is left to the scoring's fallbacks."""
+    present = {column for table in tables for column in table.columns}
+    points = {}
+    for name, label in OWN_POINTS.items():
+        candidates = POINTS_COLUMNS[label]
+        if any(c in present and (c == name or c not in OWN_POINTS) for c in candidates):
+            points[name] = ColumnSpec(name, candidates, DOUBLE)
+    specs = [points.pop(s.name, None) if s.name in OWN_POINTS else s for s in STAT_COLUMNS]
+    return (*filter(None, specs), *points.values())
+
+
+def read_scored_stats(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The feed and the archive with one common set of points columns."""
+    feed, archive = read_table(spark, base_dir, FEED), read_table(spark, base_dir, ARCHIVE)
+    specs = stat_specs(feed, archive)
+    return (feed.select(*conformed_columns(feed, [s for s in specs if s.name != "team"])),
+            archive.select(F.lit("archive").alias("source"), *conformed_columns(archive, specs)))
+
+
 def conform_stats(raw: DataFrame, source: str) -> DataFrame:
     """A stat table of either layout under the full set of canonical columns,
     tagged with ``source``; ``team`` is the per-game team when the table has

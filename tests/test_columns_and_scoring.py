@@ -6,11 +6,15 @@ import warnings
 
 import pytest
 from fixtures import stat_lines_frame
+from pyspark.sql import functions as F
 
 from gridform.functions.scoring import resolve_scoring, select_scoring
 from gridform.operators.filters import filter_position
+from gridform.plans.context import StatData
+from gridform.session import scratch_path
 from gridform.sources.conform import column_sources, conform_columns
 from gridform.sources.schema import SCHEDULE_COLUMNS, STAT_COLUMNS
+from gridform.sources.tables import ARCHIVE, FEED, read_table
 
 
 def test_fallback_names_match_first_choice(spark):
@@ -114,3 +118,34 @@ def test_league_scoring_resolution_and_per_league_points(spark):
     resolution = league_scoring_resolution(leagues, ["fantasy_points", "fantasy_points_ppr"])
     fp = {r.league_id: (r.fp, r.points_column) for r in league_lines(lines, resolution).collect()}
     assert fp == {1: (2.0, "fantasy_points_ppr"), 2: (1.0, "fantasy_points"), 9: (2.0, "fantasy_points_ppr")}
+
+
+@pytest.mark.parametrize("columns, expected", [
+    # What each scoring label gives when both tables hold only these points columns.
+    ({"fantasy_points": 1.0, "fantasy_points_ppr": 2.0}, {"ppr": 2.0, "half": 1.0, "standard": 1.0}),
+    ({"fantasy_points": 1.0}, {"ppr": 1.0, "half": 1.0, "standard": 1.0}),
+    ({"fantasy_points_ppr": 2.0}, {"ppr": 2.0, "standard": 2.0}),
+    ({"fantasy_points": 1.0, "fantasy_points_half_ppr": 3.0}, {"ppr": 1.0, "half": 3.0}),
+    ({"fantasy_points": 1.0, "fantasy_points_hppr": 4.0}, {"half": 4.0}),
+    ({}, {}),
+])
+@pytest.mark.filterwarnings("ignore:Scoring")
+def test_scoring_follows_the_columns_that_tables_have(spark, sf0001, columns, expected):
+    base = scratch_path(spark, "tables")
+    for name in (FEED, ARCHIVE):
+        table = read_table(spark, sf0001, name).drop("fantasy_points", "fantasy_points_ppr").limit(50)
+        table.withColumns({c: F.lit(v) for c, v in columns.items()}).write.parquet(f"{base}/{name}.parquet")
+    for scoring, points in expected.items():
+        assert {r.fp for r in StatData(spark, base).slice_lines(scoring).select("fp").distinct().collect()} == {points}
+    if not columns:
+        with pytest.raises(ValueError, match="No points column"):
+            StatData(spark, base).slice_lines("ppr")
+
+
+def test_a_table_without_a_points_column_uses_its_own_stand_in(spark, sf0001):
+    base = scratch_path(spark, "tables")
+    read_table(spark, sf0001, FEED).withColumn("fantasy_points_ppr", F.lit(2.0)).write.parquet(f"{base}/{FEED}.parquet")
+    archive = read_table(spark, sf0001, ARCHIVE).withColumn("fantasy_points", F.lit(1.0))
+    archive.drop("fantasy_points_ppr").write.parquet(f"{base}/{ARCHIVE}.parquet")
+    found = StatData(spark, base).slice_lines("ppr").select("source", "fp").distinct().collect()
+    assert {tuple(r) for r in found} == {("current", 2.0), ("archive", 1.0)}
