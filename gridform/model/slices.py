@@ -37,8 +37,8 @@ PREDICTION = "predicted_fantasy_points"
 
 MAX_TRAINING_ROWS = 100_000
 """Rows a forest is fitted on at most (about); larger groups are sampled."""
-ROWS_PER_FIT_TASK = 1_000
-"""Training rows per task: 400 trees on so many take a few seconds."""
+ROWS_PER_FIT_TASK = 250
+"""Training rows per task, if groups are small: 400 trees on so many take about a second."""
 ROWS_PER_SCORE_TASK = 50_000
 """Rows of one group that a single task scores at most (about)."""
 
@@ -106,6 +106,14 @@ def complete_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
     return rows.where(cond)
 
 
+def model_tasks(groups: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> int:
+    """Partitions for work on whole groups.  An explicit count keeps adaptive
+    execution from packing small but slow groups into one task."""
+    size = groups.agg(F.count(F.lit(1)).alias("groups"),
+                      F.sum(F.least("training_rows", F.lit(max_training_rows))).alias("rows")).first()
+    return max(1, min(size["groups"], (size["rows"] or 0) // ROWS_PER_FIT_TASK))
+
+
 @dataclass
 class SliceForests:
     """Fitted forests of many groups: ``trees`` has one row per tree with its
@@ -118,6 +126,7 @@ class SliceForests:
     params: ForestParams = ForestParams()
     features: tuple[str, ...] = FEATURES
     label: str = LABEL
+    tasks: int = 1
 
     @classmethod
     def fit(cls, train: DataFrame, params: ForestParams = ForestParams(), by: Sequence[str] = SLICE,
@@ -129,20 +138,17 @@ class SliceForests:
         rows = train.select(*dict.fromkeys([*keys, "player_id", "week", *features, label]))
         groups = rows.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("training_rows"), F.max("week").cast("int").alias("cutoff_week")).checkpoint()
-        size = groups.agg(F.count(F.lit(1)).alias("groups"),
-                          F.sum(F.least("training_rows", F.lit(max_training_rows))).alias("rows")).first()
-        partitions = max(1, min(size["groups"], (size["rows"] or 0) // ROWS_PER_FIT_TASK))
+        tasks = model_tasks(groups, max_training_rows)
         draw = F.pmod(F.xxhash64("player_id", "week"), F.lit(1_000_000))
         sampled = rows.join(groups.select(*keys, "training_rows"), keys).where(
             draw * F.col("training_rows") < F.lit(1_000_000 * max_training_rows)).drop("training_rows")
         schema = T.StructType([rows.schema[k] for k in keys] + TREE_FIELDS)
-        # The explicit count keeps adaptive execution from packing small but slow groups together.
         trees = (
-            sampled.repartition(partitions, *keys).groupBy(*keys)
+            sampled.repartition(tasks, *keys).groupBy(*keys)
             .applyInPandas(_fitter(params, features, label, keys), schema)
             .checkpoint()
         )
-        return cls(trees, groups, tuple(keys), params, tuple(features), label)
+        return cls(trees, groups, tuple(keys), params, tuple(features), label, tasks)
 
     def describe(self) -> DataFrame:
         """One row per group: training rows, cutoff week, settings, features and label."""
@@ -171,7 +177,7 @@ class SliceForests:
         if one is None:
             return cls(trees, groups, keys)
         params = ForestParams(num_trees=one["num_trees"], max_depth=one["max_depth"], seed=one["seed"])
-        return cls(trees, groups, keys, params, tuple(one["features"]), one["label"])
+        return cls(trees, groups, keys, params, tuple(one["features"]), one["label"], model_tasks(groups))
 
     def predict(self, rows: DataFrame, output: str = PREDICTION) -> DataFrame:
         """Rows of fitted groups whose features are all known, plus ``output``;
@@ -183,6 +189,7 @@ class SliceForests:
             F.ceil(F.count(F.lit(1)) / ROWS_PER_SCORE_TASK).cast("int").alias("_shares"))
         share = F.pmod(F.xxhash64("player_id", "week"), F.col("_shares")).cast("int")
         dealt = complete.join(shares, keys).withColumn("_share", share).drop("_shares")
+        dealt = dealt.repartition(self.tasks, *keys, "_share")
         trees = self.trees.select(*keys, "tree", "node", "feature", "threshold", "value").join(shares, keys)
         trees = trees.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))).drop("_shares")
         return dealt.groupBy(*keys, "_share").cogroup(trees.groupBy(*keys, "_share")).applyInPandas(
