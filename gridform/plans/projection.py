@@ -18,7 +18,7 @@ from gridform import POSITIONS, SLICE
 from gridform.functions.scoring import points
 from gridform.functions.text import two_decimals_text
 from gridform.model.forest import ForestParams
-from gridform.model.slices import FEATURES, LABEL, PREDICTION, SliceForests, complete_rows, mean_abs_error
+from gridform.model.slices import PREDICTION, SliceForests, complete_rows, mean_abs_error
 from gridform.operators.aggregates import available_values, latest_week
 from gridform.operators.joins import schedule_opponents, upcoming_games
 from gridform.operators.ranking import check_n, points_order, rank_within, top_n, top_n_within
@@ -340,4 +340,4 @@ def projection_backtest_job(spark: SparkSession, base_dir: str, scoring: str = "
     return backtest(StatData(spark, base_dir).feature_lines(scoring))
 
 
-__all__ = ["project", "project_slice", "project_all", "projection_report", "backtest", "FEATURES"]
+__all__ = ["project", "project_slice", "project_all", "projection_report", "backtest"]
