@@ -26,6 +26,8 @@ POINTS_COLUMNS = {
     "non_ppr": ("fantasy_points", "fantasy_points_std", "fantasy_points_ppr"),
 }
 UNKNOWN_LABEL = ("fantasy_points", "fantasy_points_ppr")
+# Two names each for the half-point and the standard points.
+SAME_POINTS = {"fantasy_points_hppr": "fantasy_points_half_ppr", "fantasy_points_std": "fantasy_points"}
 
 
 class LabelColumns:
@@ -37,16 +39,22 @@ class LabelColumns:
         self.known = {label: first(columns) for label, columns in POINTS_COLUMNS.items()}
         self.other = first(UNKNOWN_LABEL)
 
+    def serves(self, label: str) -> bool:
+        """Whether the table has any column for the label."""
+        return self.known.get(label, self.other) is not None
+
     def column(self, label: str) -> str:
         """The label's column; a table that has none for it is an error."""
         column = self.known.get(label, self.other)
         if column is None:
-            raise ValueError(f"No points column for scoring {label!r} among {sorted(self.present)}")
+            tried = POINTS_COLUMNS.get(label, UNKNOWN_LABEL)
+            raise ValueError(f"No points column for scoring {label!r}: tried {list(tried)} among {sorted(self.present)}")
         return column
 
     def is_fallback(self, label: str) -> bool:
-        """Whether the label is unknown or its own column is absent."""
-        return label not in self.known or self.known[label] != POINTS_COLUMNS[label][0]
+        """Whether the label is unknown or takes another scoring system's points."""
+        column = self.known.get(label)
+        return column is None or SAME_POINTS.get(column, column) != POINTS_COLUMNS[label][0]
 
 
 def resolve_scoring(available: Iterable[str], scoring: str = "ppr") -> str:

@@ -13,9 +13,13 @@ from gridform import SLICE
 from gridform.functions.scoring import select_scoring
 from gridform.operators import aggregates as agg
 from gridform.operators import filters, joins, windows
+from gridform.operators.defense_rating import schedule_adjusted_defense
+from gridform.operators.kickoff_form import form_known_at_kickoff
 from gridform.operators.ranking import rank_within, total_order
+from gridform.operators.usage import SHARES, player_usage_share
 from gridform.plans import datasets
 from gridform.plans.context import StatData
+from gridform.session import work_dir
 
 
 def select_scoring_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
@@ -275,3 +279,23 @@ def defense_trend_job(spark: SparkSession, base_dir: str, scoring: str = "ppr")
     """Whether each defense has been allowing more or fewer points to a position
     as the season went on."""
     return defense_trend(agg.points_allowed(StatData(spark, base_dir).slice_lines(scoring)))
+
+
+def player_usage_share_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each player's weekly share of the team's targets, receptions and rushes at
+    the position, and its change, to spot new roles."""
+    work_dir(spark)
+    lines = StatData(spark, base_dir).slice_lines()
+    return player_usage_share(
+        lines.select(*SLICE, "player_id", "week", "player_name", "team", *SHARES.values()).checkpoint())
+
+
+def form_known_at_kickoff_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
+    """Each player's form as the feed showed it at kickoff."""
+    tables = StatData(spark, base_dir).tables
+    return form_known_at_kickoff(tables.feed, tables.schedule, scoring)
+
+
+def schedule_adjusted_defense_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
+    """Points each defense allows to a position, corrected for the offenses faced."""
+    return schedule_adjusted_defense(StatData(spark, base_dir).slice_lines(scoring))

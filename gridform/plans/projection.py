@@ -308,10 +308,16 @@ def mean_abs_error_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- walk-forward backtest ---------------------------------------------------------
 
 
-def backtest(lines: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
+FORECAST = (*SLICE, "forecast_week")
+
+
+def walk_forward(lines: DataFrame, params: ForestParams = ForestParams()) -> tuple[DataFrame, DataFrame]:
     """Walk forward through each season: for every slice and week t with training
     rows at or before t and at t + 1, fit on rows of weeks <= t and forecast the
-    rows of week t + 1 (whose features use only earlier games)."""
+    rows of week t + 1 (whose features use only earlier games).
+
+    Returns the forecast rows with their predictions, and the rows that each
+    forecast was fitted on."""
     work_dir(lines.sparkSession)
     training = datasets.training_set(lines).checkpoint()
     weeks = training.select(*SLICE, F.col("week").alias("forecast_week")).distinct()
@@ -322,16 +328,20 @@ def backtest(lines: DataFrame, params: ForestParams = ForestParams()) -> DataFra
         training.join(last, list(SLICE))
         .withColumn("forecast_week", F.explode(F.sequence(F.col("week") + 1, F.col("_last"))))
         .where(F.col("forecast_week") > F.col("week"))
-        .join(forecasts, [*SLICE, "forecast_week"], "left_semi")
+        .join(forecasts, list(FORECAST), "left_semi")
         .drop("_last")
     )
-    keys = [*SLICE, "forecast_week"]
-    models = SliceForests.fit(expanded, params, by=keys)
-    targets = training.withColumn("forecast_week", F.col("week")).join(forecasts, keys, "left_semi")
-    scored = models.predict(targets)
-    error = mean_abs_error(scored, by=keys).withColumnRenamed("rows", "scored_rows")
-    sizes = expanded.groupBy(*keys).agg(F.count(F.lit(1)).alias("train_rows"))
-    return error.join(sizes, keys, "inner").select(
+    models = SliceForests.fit(expanded, params, by=FORECAST)
+    targets = training.withColumn("forecast_week", F.col("week")).join(forecasts, list(FORECAST), "left_semi")
+    return models.predict(targets), expanded
+
+
+def backtest(lines: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
+    """Size and mean absolute error of every :func:`walk_forward` forecast."""
+    scored, fitted_on = walk_forward(lines, params)
+    error = mean_abs_error(scored, by=FORECAST).withColumnRenamed("rows", "scored_rows")
+    sizes = fitted_on.groupBy(*FORECAST).agg(F.count(F.lit(1)).alias("train_rows"))
+    return error.join(sizes, list(FORECAST), "inner").select(
         *SLICE, F.col("forecast_week").alias("week"), "train_rows", "scored_rows", "mae")
 
 
@@ -340,4 +350,4 @@ def projection_backtest_job(spark: SparkSession, base_dir: str, scoring: str = "
     return backtest(StatData(spark, base_dir).feature_lines(scoring))
 
 
-__all__ = ["project", "project_slice", "project_all", "projection_report", "backtest"]
+__all__ = ["project", "project_slice", "project_all", "projection_report", "backtest", "walk_forward"]
