@@ -4,7 +4,10 @@ A text is a vector of hashed byte trigrams, weighted by TF-IDF and normalised.
 Each language has several centroids, clustered from labelled texts, since one
 language covers unlike kinds of text.  A text gets the language of the centroid
 with the highest cosine, and is rejected where even that one is farther than
-labelled texts ever are.
+nearly all labelled texts of the language are from the others.
+
+Cosines grow with the number of different trigrams in a text.  ``closeness`` takes
+that growth out, so that short and long texts are held against one bound.
 
 The model is fitted on at most ``SAMPLE`` labelled texts a language, those with
 the lowest hash of their id.  Every text is classified whole.
@@ -28,6 +31,10 @@ from gridform.llm.tables import attachable, stored
 SAMPLE = 400
 CENTROIDS = 3
 CELLS = 4096
+HALFWAY = 400
+"""Trigrams at which a text's squared cosine is half that of an endless one."""
+OUTLIERS = 0.005
+"""Share of the labelled texts that lie beyond the bound."""
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -62,6 +69,21 @@ def cluster(vectors: np.ndarray, k: int = CENTROIDS, rounds: int = 10) -> np.nda
     return centers
 
 
+def closeness(cosines: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The cosines that texts with these vectors would have if they were endless."""
+    found = np.maximum((vectors > 0).sum(axis=1), 1)
+    return cosines * np.sqrt(1 + HALFWAY / found)
+
+
+def cosines_to_others(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Each clustered vector's highest cosine with a centroid that it has no part in."""
+    cosines, each = vectors @ centers.T, np.arange(len(vectors))
+    nearest = cosines.argmax(axis=1)
+    sums = np.array([vectors[nearest == i].sum(axis=0) for i in range(len(centers))])
+    cosines[each, nearest] = (_unit(sums[nearest] - vectors) * vectors).sum(axis=1)
+    return cosines.max(axis=1)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -69,18 +91,19 @@ class LanguageModel:
     centroids: np.ndarray
     idf: np.ndarray
     farthest: np.ndarray
-    """Lowest cosine that each centroid accepts."""
+    """Lowest closeness that each centroid accepts."""
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine and rejection of each text."""
         letters = np.array([text is not None and LETTER.search(text) is not None for text in texts.to_pylist()], bool)
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
-        cosines = _unit(trigram_counts(texts) * self.idf) @ self.centroids.T
+        vectors = _unit(trigram_counts(texts) * self.idf)
+        cosines = vectors @ self.centroids.T
         best = cosines.argmax(axis=1)
         score = np.where(letters, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0).astype(float)
         names = [self.languages[i] if ok else UNDETERMINED for i, ok in zip(best, letters)]
-        return names, score, ~letters | (score < self.farthest[best])
+        return names, score, ~letters | (closeness(score, vectors) < self.farthest[best])
 
 
 def training_fold(doc_id: Column) -> Column:
@@ -117,9 +140,9 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     def centroids(rows: pd.DataFrame) -> pd.DataFrame:
         units = _unit(np.array([np.frombuffer(v, np.float32) for v in sorted(rows.vector)]) * idf)
         centers = cluster(units)
-        nearest = (units @ centers.T).max(axis=1)
+        bound = np.quantile(closeness(cosines_to_others(units, centers), units), OUTLIERS)
         return pd.DataFrame({"lang": rows.lang.iloc[0], "center": [c.astype(np.float32).tobytes() for c in centers],
-                             "farthest": float(np.quantile(nearest, 0.01)) / 4})
+                             "farthest": float(bound) - 1e-4})
 
     fitted = chosen.groupBy("lang").applyInPandas(centroids, "lang string, center binary, farthest double").collect()
     fitted.sort(key=lambda row: (row.lang, row.center))

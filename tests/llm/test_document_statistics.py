@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import string
 
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -75,6 +77,18 @@ def test_language_accuracy_on_held_out_documents(spark):
     assert right > 0.95
 
 
+def test_long_texts_in_no_learned_language_are_rejected(spark, table):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    model = language_id.fit_languages(docs)
+    letters = random.Random(5)
+    noise = [" ".join("".join(letters.choices(string.ascii_lowercase, k=letters.randint(2, 9))) for _ in range(n)) for n in (1000, 10_000)]
+    finnish = ("kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan heille on annettu järki ja "
+               "omatunto ja heidän on toimittava toisiaan kohtaan veljeyden hengessä ")
+    assert all(row.rejected for row in language_id.identify_languages(table([*noise, finnish, finnish * 50]), model).collect())
+    held_out = language_id.identify_languages(docs.filter("crc32(cast(cast(doc_id AS string) AS binary)) % 4 = 2"), model)
+    assert held_out.selectExpr("avg(cast(rejected AS int))").first()[0] < 0.03
+
+
 def test_languages_of_odd_texts(table):
     labelled = table(["the cat and the dog"] * 12 + [None, "", "12 34 !"], lang=["en"] * 12 + [None] * 3)
     rows = {r.doc_id: r for r in language_id.identify_languages(labelled, language_id.fit_languages(labelled)).collect()}
