@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import base64
+import json
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import tiktoken
+from tokenizers import Tokenizer
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 1_000_000
@@ -36,19 +38,27 @@ class _Words(dict):
 
 
 class ByteBpe:
-    """Ids of whole texts, equal to those of the plain tokenizer.
+    """Ids of whole texts, equal to those of the tokenizer in ``definition``, its
+    JSON file's content, whose vocabulary is also given as ``ranks``.
 
     A single space or line break between visible characters begins a new token,
     so texts without longer blank runs fall into independent words.  Other texts
-    are encoded whole.  Strings that name special tokens are ordinary text.
+    are encoded whole.  Texts that hold an added token, such as an end-of-text
+    mark, go to the tokenizer itself, which gives that token its own id.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, definition: str):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
         self.whole = lambda text: array("I", encoding.encode_ordinary(text)).tobytes()
         self.spaced, self.plain = _Words(self.whole, " "), _Words(self.whole, "")
         self.line_break = self.whole("\n")
+        self.definition = definition
+        self.added = [token["content"] for token in json.loads(definition)["added_tokens"]]
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self.definition)
 
     def _line(self, line: str) -> bytes:
         first, *rest = line.split(" ")
@@ -56,6 +66,8 @@ class ByteBpe:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, four bytes each in the machine's order."""
+        if any(token in text for token in self.added):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         try:
             return self.line_break.join(map(self._line, text.split("\n")))
         except _Blank:
@@ -63,6 +75,6 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=1)
-def byte_bpe(ranks: bytes) -> ByteBpe:
-    """The encoder of a rank file's content, kept by a worker between its tasks."""
-    return ByteBpe(ranks)
+def byte_bpe(ranks: bytes, definition: str) -> ByteBpe:
+    """The encoder of two files' contents, kept by a worker between its tasks."""
+    return ByteBpe(ranks, definition)

@@ -74,7 +74,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents in sequences of 1024 tokens."""
-    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"),
+                                  tokenizer_file("byte_bpe_50k.json"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,11 +56,11 @@ def balance(lengths: list[int], capacity: int = LENGTH) -> Iterator[tuple[int, i
                 heapq.heappush(room, (cost + attention_cost(taken), at, filled + taken, size))
 
 
-def _packer(ranks: bytes, capacity: int):
+def _packer(ranks: bytes, definition: str, capacity: int):
     names = [field.split()[0] for field in SCHEMA.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = byte_bpe(ranks), END_OF_TEXT.to_bytes(4, "little")
+        encoder, end = byte_bpe(ranks, definition), END_OF_TEXT.to_bytes(4, "little")
         next_sequence = TaskContext.get().partitionId() << 36
         window: list[tuple[int | None, bytes]] = []
 
@@ -91,14 +91,17 @@ def _packer(ranks: bytes, capacity: int):
     return pack
 
 
-def pack_documents(docs: DataFrame, rank_file: str, capacity: int = LENGTH) -> DataFrame:
+def pack_documents(docs: DataFrame, rank_file: str, tokenizer_file: str, capacity: int = LENGTH) -> DataFrame:
     """One row per piece of a document in a sequence of at most ``capacity`` tokens.
 
     A document's tokens are its byte-level BPE ids and a closing id 0; a null or
     empty text has only that.  Repeated rows are packed once each.  ``rank_file``
-    is read where this is called and sent to the tasks.  Needs ``doc_id`` and
-    ``text``; other columns are ignored.
+    (the vocabulary) and ``tokenizer_file`` (the tokenizer's JSON) are read where
+    this is called and sent to the tasks.  Needs ``doc_id`` and ``text``; other
+    columns are ignored.
     """
     with open(rank_file, "rb") as file:
         ranks = file.read()
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_packer(ranks, capacity), SCHEMA)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_packer(ranks, definition, capacity), SCHEMA)

@@ -60,11 +60,10 @@ def test_archives_round_trip(spark):
 def test_packed_pieces_hold_every_token_once(table):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [None, "", "a  b\n\n c\t", "It's here. Don't, 's!", "é 日本 🙂\n x ", " lead", "<|endoftext|>", *["some words, again. " * n for n in range(1, 500, 9)]]
+    texts = [None, "", "a  b\n\n c\t", "It's here. Don't, 's!", "é 日本 🙂\n x ", " lead", "<|endoftext|>", "one <|endoftext|>\ntwo  <|endoftext|>", *["some words, again. " * n for n in range(1, 500, 9)]]
     ids = [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
     pieces, sequences = defaultdict(list), defaultdict(list)
-    for row in packing.pack_documents(table(texts).coalesce(1), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect():
+    for row in packing.pack_documents(table(texts).coalesce(1), *(os.path.join(folder, f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))).collect():
         piece = ids[row.doc_id][row.start : row.start + row.length]
         assert row.ids_crc32 == crc32(np.array(piece, "<u4").tobytes()) and row.doc_tokens == len(ids[row.doc_id])
         pieces[row.doc_id].append((row.start, row.length))
