@@ -1,7 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
-An exact set-similarity join.  A line's tokens are its five-word windows, put in
-order of rarity.  Two lines with a Jaccard similarity of at least ``t`` share a
+An exact set-similarity join.  A line's tokens are its five-word windows, or all
+its words as one token if it has fewer than five, put in order of rarity.  Two lines with a Jaccard similarity of at least ``t`` share a
 token in the first ``n - ceil(t n) + 1`` of their ``n`` tokens, so only those
 prefixes are joined; length and position of the shared token rule out most
 pairs, and the full token sets decide the rest.
@@ -21,21 +21,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridform.llm.tables import attachable, stored
-from gridform.llm.words import BLANK_RUN, NON_BLANK, with_window_hashes, words
+from gridform.llm.words import NON_BLANK, WINDOW, with_window_hashes, words
 
-FIVE_WORDS = f"(?:{NON_BLANK}++{BLANK_RUN}+){{4}}{NON_BLANK}"
 CELLS = 65_536
 THRESHOLD = 0.8
 
 
 def token_lines(docs: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """``doc_id``, ``line_no`` and ``tokens`` of every line of five words or more,
-    or of those in ``only``."""
+    """``doc_id``, ``line_no`` and ``tokens`` of every line that has words, or
+    of those in ``only``."""
     lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     if only is not None:
         lines = lines.join(only, ["doc_id", "line_no"], "left_semi")
-    split = lines.filter(F.col("line").rlike(FIVE_WORDS)).select("doc_id", "line_no", words(F.col("line")).alias("words"))
-    return with_window_hashes(split, "words", "tokens").select("doc_id", "line_no", "tokens")
+    split = lines.filter(F.col("line").rlike(NON_BLANK)).select("doc_id", "line_no", words(F.col("line")).alias("words"))
+    tokens = F.when(F.size("words") < WINDOW, F.array(F.xxhash64("words"))).otherwise(F.col("tokens"))
+    return with_window_hashes(split, "words", "tokens").select("doc_id", "line_no", tokens.alias("tokens"))
 
 
 def rarity_order(lines: DataFrame) -> Column:
@@ -129,8 +129,7 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     """``docs`` with each text cut to its lines that repeat no earlier one, and
     ``removed_lines``, the numbers of the lines taken out (null: none).
 
-    Lines under five words have no tokens and always stay, as do null texts and
-    rows without a ``doc_id``.  Rows that share a ``doc_id`` are one document:
+    Blank lines always stay, as do null texts and rows without a ``doc_id``.  Rows that share a ``doc_id`` are one document:
     their copies of a line are treated alike.  Clashing columns are replaced.
     """
     removed = attachable(stored(repeated_lines(docs, threshold), "dedup-removed"))

@@ -15,12 +15,12 @@ def shingles(words):
 def test_repeated_lines_equal_brute_force(table):
     base = prose(1, 40)
     edited = [[*base[:k], "new", *base[k + 1 :]] for k in (0, 3, 20, 39)]
-    lines = [base, *edited, base, [*base, "more"], base[:30], prose(2, 40), ["short", "line"], ["short", "line"]]
+    lines = [base, *edited, base, [*base, "more"], base[:30], prose(2, 40), ["short", "line"], ["short", "line"], ["short"], ["line", "short"], [], []]
     texts = [None, ""] + ["\n".join([" ".join(line), " ".join(prose(9 + i, 12))]) for i, line in enumerate(lines)]
     expected, seen = {}, []
     for doc, text in enumerate(texts):
         for number, line in enumerate((text or "").split("\n")):
-            if own := shingles(line.split()):
+            if own := shingles(line.split()) or frozenset([tuple(line.split())] if line.split() else []):
                 if any(len(own & other) >= 0.8 * len(own | other) for other in seen):
                     expected.setdefault(doc, []).append(number)
                 seen.append(own)
