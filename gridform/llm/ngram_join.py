@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gridform.llm.components import components
 from gridform.llm.shingles import constants, minhash, mixed, shingle_sets
 from gridform.llm.tables import attachable, stored
+from gridform.llm.words import NON_BLANK
 
 THRESHOLD, RECALL = 0.8, 0.999
 BLOCK = 1000
@@ -97,7 +98,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     same shingles) and ``n_links`` (how many different texts are similar to its own).
 
     Texts without words, null ones included, are similar to none.  Rows without a
-    ``doc_id`` are left out.  Repeated rows are copies of one another.
+    ``doc_id`` are left out.  Repeated rows are copies of one another; different
+    texts need different ids.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
     signed = stored(signatures(texts, threshold, recall), "minhash-signatures")
@@ -155,11 +157,20 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without documents that are near-duplicates of one with a smaller id.
+    """``docs`` without rows that are near-duplicates of one with a smaller id.
 
-    Rows without a ``doc_id`` stay; of rows that share one, one stays.
+    Rows without a ``doc_id`` stay.  Every other row is judged by its own text: of
+    rows that repeat id and text one stays, and different texts under one id are
+    different documents.
     """
-    later = near_duplicates(docs, **options).filter("class_id != doc_id").select("doc_id").distinct()
-    later = attachable(stored(later, "near-duplicates"))
-    kept = docs.join(later, "doc_id", "left_anti")
-    return kept.select(*docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    known = rows.filter("doc_id IS NOT NULL")
+    classes = near_duplicates(known.select(F.col("_row").alias("doc_id"), "text"), **options)
+    # Texts without words are similar to none, so only repeated rows of them are alike.
+    wordless = F.when(~F.coalesce("text", F.lit("")).rlike(NON_BLANK), F.struct("doc_id", F.xxhash64("text")))
+    members = known.select("_row", "doc_id", wordless.alias("wordless")).join(
+        classes.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
+    members = stored(members.withColumn("class_id", F.when(F.col("wordless").isNull(), F.col("class_id"))), "near-duplicate-rows")
+    first = members.groupBy("class_id", "wordless").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    later = attachable(stored(members.select("_row").join(first, "_row", "left_anti"), "near-duplicates"))
+    return rows.join(later, "_row", "left_anti").select(*docs.columns)

@@ -44,6 +44,14 @@ def test_near_duplicates_equal_brute_force(table, monkeypatch):
     assert sorted(r.doc_id for r in ngram_join.keep_one_of_each(table(texts)).collect()) == [0, 1, 2, 3, 25, 26]
 
 
+def test_one_of_repeated_rows_stays(spark):
+    one, two, three = (" ".join(prose(seed, 30)) for seed in (6, 7, 8))
+    rows = [(1, one), (1, one), (1, one), (2, two), (3, two), (3, three), (4, None), (4, None), (4, " "), (5, None), (None, one), (None, one)]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, one), (2, two), (3, three), (4, None), (4, " "), (5, None), (None, one), (None, one)], key=str)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(50, 60)] + [(7, 7)]
     rows = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
