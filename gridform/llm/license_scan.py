@@ -8,6 +8,7 @@ stands in order.  Plain licence names are found beside it, wherever they stand.
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,27 +26,87 @@ LOWER = str.maketrans({chr(b): chr(b + 32) for b in range(65, 91)})
 
 NAMES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
 
-# Notices by which a text states its licence, and openings of licence texts.
+# Licence names in notices such as "licensed under the ...".
+NOTICES = {
+    "mit": ("mit license", "expat license", "mit expat license"),
+    "apache": ("apache license", "apache software license", "apache <1> 0 license", "apache <1> license"),
+    "gpl": ("gnu general public license", "general public license", "gnu gpl", "gpl", "gplv2", "gplv3"),
+    "lgpl": ("gnu lesser general public license", "gnu library general public license", "gnu lgpl", "lgpl", "lgplv2", "lgplv3"),
+    "agpl": ("gnu affero general public license", "gnu agpl", "agpl", "agplv3"),
+    "mpl": ("mozilla public license", "mpl"),
+    "bsd": ("bsd license", "bsd <1> clause license", "<1> clause bsd license", "new bsd license", "modified bsd license",
+            "simplified bsd license", "revised bsd license", "bsd style license"),
+    "isc": ("isc license",),
+    "cc0": ("cc0", "creative commons zero", "creative commons cc0"),
+}
+
+# Further terms of the Creative Commons licences, as initials and in words.
+ATTRIBUTION = {
+    "cc-by": ("",),
+    "cc-by-sa": ("sa", "sharealike", "share alike"),
+    "cc-by-nd": ("nd", "noderivatives", "noderivs", "no derivatives"),
+    "cc-by-nc": ("nc", "noncommercial", "non commercial"),
+    "cc-by-nc-sa": ("nc sa", "noncommercial sharealike", "non commercial share alike"),
+    "cc-by-nc-nd": ("nc nd", "noncommercial noderivatives", "noncommercial noderivs", "non commercial no derivatives"),
+}
+for _label, _terms in ATTRIBUTION.items():
+    NOTICES[_label] = tuple(f"{name} {terms} {end}" for terms in _terms for name in ("cc by", "creative commons attribution")
+                            for end in ("<1> 0", "<1> 5", "[international] [public] license"))
+
+FREE_SOFTWARE = "free software you can redistribute it and or modify it under the terms of the gnu "
+
+# Whole licence texts, and notices of their own wording.
 TEMPLATES = {
     "mit": (
-        "released under the [terms of the] mit license",
-        "licensed under the [terms of the] mit license",
         "permission is hereby granted free of charge to any person obtaining a copy of this software "
-        "[and associated documentation files <4>] to deal in the software without restriction",
+        "[and [or] associated documentation [files]] [the <2>] to deal in the <2> without restriction including without "
+        "limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the <2> and to "
+        "permit persons to whom the <2> is furnished to do so subject to the following conditions the above copyright notice "
+        "and this permission notice [including the next paragraph] shall be included in all copies or substantial portions of "
+        "the <2> the <2> is provided as is without warranty of any kind express or implied including but not limited to the "
+        "warranties of merchantability fitness for a particular purpose and <2> in no event shall <12> be liable for any claim "
+        "damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection "
+        "with the <2> or the use or other dealings in the",
     ),
-    "apache": ("licensed under the apache license version 2 0 [the license]",),
-    "gpl": (
-        "licensed under the [terms of the] gnu general public license [as published by the free software foundation] "
-        "[either] version <1>",
-        "free software you can redistribute it and or modify it under the terms of the gnu general public license",
+    "gpl": (FREE_SOFTWARE + "general public license",),
+    "lgpl": (FREE_SOFTWARE + "lesser general public license", FREE_SOFTWARE + "library general public license"),
+    "agpl": (FREE_SOFTWARE + "affero general public license",),
+    "mpl": ("subject to the terms of the mozilla public license",),
+    "bsd": (
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+        "following conditions are met <1> redistributions of source code must retain the above copyright notice this list of "
+        "conditions and the following disclaimer <1> redistributions in binary form must reproduce the above copyright notice "
+        "this list of conditions and the following disclaimer in the documentation and or other materials provided with the "
+        "distribution [<1> all advertising materials mentioning features or use of this software must display the following "
+        "acknowledgement this product includes software developed by <16>] [<1> neither the name of <16> nor the names of "
+        "[its] [the] [any] contributors may be used to endorse or promote products derived from this software without "
+        "specific prior written permission] [<1> the name of <16> may not be used to endorse or promote products derived from "
+        "this software without specific prior written permission] this software is provided by <16> as is and any express or "
+        "implied warranties including but not limited to the implied warranties of merchantability and fitness for a "
+        "particular purpose are disclaimed in no event shall <16> be liable for any direct indirect incidental special "
+        "exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of "
+        "use data or profits or business interruption however caused and on any theory of liability whether in contract "
+        "strict liability or tort including negligence or otherwise arising in any way out of the use of this software even "
+        "if advised of the possibility of such damage",
     ),
-    "cc-by": ("licensed under [a] [the] cc by <1> 0",
-              "licensed under a creative commons attribution <3> license"),
-    "cc-by-nc": ("licensed under [a] [the] cc by nc <1> 0",),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted "
-            "provided that the following conditions are met",),
 }
 
+# Licences too long to stand here; their terms are files beside this module.
+FILES = {"apache": ("apache-2.0",), "gpl": ("gpl-2", "gpl-3"), "lgpl": ("lgpl-2.1", "lgpl-3"), "mpl": ("mpl-2.0",), "cc0": ("cc0-1.0",)}
+
+
+def templates() -> Iterator[tuple[str, str]]:
+    """All templates with their labels."""
+    for label, wordings in TEMPLATES.items():
+        yield from ((label, wording) for wording in wordings)
+    for label, names in NOTICES.items():
+        for name in names:
+            yield from ((label, f"{verb} under [the] [a] [terms of the] {name}") for verb in ("licensed", "released", "distributed"))
+    for label, files in FILES.items():
+        for file in files:
+            text = pkgutil.get_data("gridform.llm", f"licenses/{file}.txt").decode()
+            yield label, " ".join(WORD.findall(text.translate(LOWER)))
+
 
 class TemplateAutomaton:
     """Accepts token sequences that follow a template."""
@@ -96,10 +157,10 @@ class TemplateAutomaton:
 def automata() -> dict[str, list[tuple[str, TemplateAutomaton]]]:
     """The templates' automata by the mandatory word that each begins with."""
     table: dict[str, list[tuple[str, TemplateAutomaton]]] = {}
-    for label, templates in TEMPLATES.items():
-        for automaton in map(TemplateAutomaton, templates):
-            for word in automaton.first:
-                table.setdefault(word, []).append((label, automaton))
+    for label, template in templates():
+        automaton = TemplateAutomaton(template)
+        for word in automaton.first:
+            table.setdefault(word, []).append((label, automaton))
     return table
 
 
@@ -117,7 +178,7 @@ def find_licenses(text: str) -> tuple[list[tuple[int, str]], set[str]]:
 
 SCHEMA = ("doc_id long, n_words long, n_base long, first_word long, last_word long, "
           "base_labels string, labels string, score double")
-HINT = re.compile(r"licen[sc]e|redistribut|permission is", re.IGNORECASE)
+HINT = re.compile(r"licen[sc]e|released|distribut|permission is", re.IGNORECASE)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pkgutil
 import random
 import re
 import string
@@ -60,13 +61,34 @@ def test_license_templates():
 
 def test_license_scan_places_and_labels(table):
     texts = [None, "", "Released under the MIT License.", "the mit-license and the MIT\nLicense", "submit license",
-             "GNU General Public License; Apache License", "Licensed under CC BY-NC 4.0."]
+             "GNU General Public License; Apache License", "Licensed under CC BY-NC 4.0.",
+             "Released under CC BY 4.0"]
     rows = {r.doc_id: r for r in license_scan.scan_licenses(table(texts)).collect()}
     assert (rows[0].n_words, rows[0].first_word, rows[0].labels, rows[0].score) == (0, None, "", 0.0)
     assert (rows[2].n_words, rows[2].first_word, rows[2].labels, rows[2].score) == (5, 3, "mit", 1.0)
     assert (rows[3].n_base, rows[3].first_word, rows[3].last_word, rows[3].score) == (2, 1, 5, 0.5)
     assert rows[4].n_base == 0 and rows[5].base_labels == "apache,gpl"
-    assert (rows[6].base_labels, rows[6].labels) == ("", "cc-by-nc")
+    assert (rows[6].base_labels, rows[6].labels) == ("", "cc-by-nc") and rows[7].labels == "cc-by"
+
+
+def test_only_whole_license_texts_are_labelled():
+    labels = lambda text: license_scan.find_licenses(text)[1]
+    mit, bsd = (re.sub(r"\[[^\[\]]*\]|<\d+>", "", re.sub(r"\[(\w+)\]", "", license_scan.TEMPLATES[kind][0])) for kind in ("mit", "bsd"))
+    assert labels(mit) == {"mit"} and labels(bsd) == {"bsd"}
+    assert not labels(mit.replace("the above copyright", "no use in weapons the above copyright"))
+    assert not labels(bsd.replace("this software is provided", "4 products may not be called openthing this software is provided"))
+    for label, files in license_scan.FILES.items():
+        for file in files:
+            text = pkgutil.get_data("gridform.llm", f"licenses/{file}.txt").decode()
+            assert label in labels(f"Some Tool\n{text}") and label not in labels(text[: len(text) // 2])
+
+
+def test_license_notices():
+    notices = {"Licensed under the BSD 3-Clause License": "bsd", "Licensed under CC BY-SA 4.0.": "cc-by-sa", "Licensed under CC BY 4.0": "cc-by",
+               "released under the terms of the GNU Lesser General Public License": "lgpl", "distributed under the Mozilla Public License": "mpl",
+               "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+               "This work is licensed under the GNU General Public License, version 3.": "gpl", "Licensed under the Apache License, Version 2.0.": "apache"}
+    assert {text: license_scan.find_licenses(text)[1] for text in notices} == {text: {label} for text, label in notices.items()}
 
 
 def test_language_accuracy_on_held_out_documents(spark):
