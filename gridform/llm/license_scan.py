@@ -68,6 +68,14 @@ TEMPLATES = {
         "damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection "
         "with the <2> or the use or other dealings in the",
     ),
+    "isc": (
+        "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies the software is provided as "
+        "is and <16> disclaims all warranties with regard to this software including all implied warranties of merchantability "
+        "and fitness in no event shall <16> be liable for any special direct indirect or consequential damages or any damages "
+        "whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other tortious "
+        "action arising out of or in connection with the use or performance of this software",
+    ),
     "gpl": (FREE_SOFTWARE + "general public license",),
     "lgpl": (FREE_SOFTWARE + "lesser general public license", FREE_SOFTWARE + "library general public license"),
     "agpl": (FREE_SOFTWARE + "affero general public license",),
@@ -178,7 +186,7 @@ def find_licenses(text: str) -> tuple[list[tuple[int, str]], set[str]]:
 
 SCHEMA = ("doc_id long, n_words long, n_base long, first_word long, last_word long, "
           "base_labels string, labels string, score double")
-HINT = re.compile(r"licen[sc]e|released|distribut|permission is", re.IGNORECASE)
+HINT = re.compile(r"licen[sc]e|released|distribut|permission", re.IGNORECASE)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -83,6 +83,12 @@ def test_only_whole_license_texts_are_labelled():
             assert label in labels(f"Some Tool\n{text}") and label not in labels(text[: len(text) // 2])
 
 
+def test_hint_finds_every_template():
+    for label, template in license_scan.templates():
+        # Any blanks or comment marks may stand between two words.
+        assert license_scan.HINT.search(template.replace(" ", "\n# ")), (label, template)
+
+
 def test_license_notices():
     notices = {"Licensed under the BSD 3-Clause License": "bsd", "Licensed under CC BY-SA 4.0.": "cc-by-sa", "Licensed under CC BY 4.0": "cc-by",
                "released under the terms of the GNU Lesser General Public License": "lgpl", "distributed under the Mozilla Public License": "mpl",
