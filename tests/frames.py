@@ -1,14 +1,25 @@
-"""Comparison of result frames as multisets of rows, floats within tolerance."""
+"""The test tables, and comparison of result frames as multisets of rows, floats within tolerance."""
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 
 TABLES = ("player_week_stats", "archived_player_stats", "game_schedule", "league_directory")
 
 
+def data_root() -> str:
+    """The folder holding the test tables; tests that need it are skipped without one."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 import os
 
-from conftest import data_root
-from frames import duckdb_frame
+from frames import data_root, duckdb_frame
 
 from gridform.plans import features
 from gridform.plans.oracles import shared_prefix
