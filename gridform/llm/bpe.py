@@ -11,7 +11,8 @@ import tiktoken
 from tokenizers import Tokenizer
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 1_000_000
+CACHED_WORDS, CACHED_LENGTH = 250_000, 24
+"""Words that a worker remembers, and their characters: a few dozen MB."""
 
 
 class _Blank(Exception):
@@ -32,7 +33,7 @@ class _Words(dict):
             ids = self[word[:-1]] + self.encode(word[-1])
         else:
             ids = self.encode(self.lead + word)
-        if len(self) < CACHED_WORDS:
+        if len(self) < CACHED_WORDS and len(word) <= CACHED_LENGTH:
             self[word] = ids
         return ids
 
@@ -53,6 +54,7 @@ class ByteBpe:
         self.whole = lambda text: array("I", encoding.encode_ordinary(text)).tobytes()
         self.spaced, self.plain = _Words(self.whole, " "), _Words(self.whole, "")
         self.line_break = self.whole("\n")
+        self.tokens = [token for token, _ in sorted(table.items(), key=lambda entry: entry[1])]
         self.definition = definition
         self.added = [token["content"] for token in json.loads(definition)["added_tokens"]]
 
@@ -62,11 +64,13 @@ class ByteBpe:
 
     def _line(self, line: str) -> bytes:
         first, *rest = line.split(" ")
-        return self.plain[first] + b"".join(map(self.spaced.__getitem__, rest))
+        start = self.plain[first] if first or not rest else b""
+        return start + b"".join(map(self.spaced.__getitem__, rest))
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``, four bytes each in the machine's order."""
-        if any(token in text for token in self.added):
+    def encode(self, text: str, added: bool = True) -> bytes:
+        """The ids of ``text``, four bytes each in the machine's order.  Without
+        ``added``, the strings of added tokens are text like any other."""
+        if added and any(token in text for token in self.added):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         try:
             return self.line_break.join(map(self._line, text.split("\n")))

@@ -1,5 +1,6 @@
 """Corpus jobs over a folder of Parquet tables: ``documents`` (doc_id, text, lang,
-source), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
+source), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and
+``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -9,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.llm import (language_id, license_scan, line_dedup, ngram_join, packing, quality_rules, source_mix,
-                          token_counts, vector_search, warc)
+from gridform.llm import (language_id, lexical_search, license_scan, line_dedup, nearest_vectors, ngram_join, packing,
+                          quality_rules, source_mix, token_alignment, token_counts, vector_search, warc)
 from gridform.session import scratch_path
 
 
@@ -81,3 +82,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence names and notices in every document."""
     return license_scan.scan_licenses(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that suit each benchmark item best."""
+    return lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_vectors_by_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", F.col("embedding").alias("vector"), (F.col("vec_id") % 50 == 0).alias("is_query"))
+    return nearest_vectors.nearest(vectors)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return token_alignment.judge_links(token_alignment.align_tokens(
+        _table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model")))
