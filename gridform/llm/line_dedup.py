@@ -1,47 +1,52 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
-An exact set-similarity join.  A line's tokens are its five-word windows, or all
-its words as one token if it has fewer than five, put in order of rarity.  Two lines with a Jaccard similarity of at least ``t`` share a
-token in the first ``n - ceil(t n) + 1`` of their ``n`` tokens, so only those
-prefixes are joined; length and position of the shared token rule out most
-pairs, and the full token sets decide the rest.
+An exact set-similarity join.  A line's tokens are its distinct words, put in
+order of rarity.  Two lines with a Jaccard similarity of at least ``t`` share a
+token within the first ``n - ceil(t n) + 1`` of their ``n`` tokens, and the shorter
+one has it earlier still, within its first ``n - ceil(2 t n / (1 + t)) + 1``.  Only
+lines that share such a token are joined; their lengths and the token's positions
+rule out most pairs, and the full token sets decide the rest.
 
 Rarity comes from token counts in a fixed number of hash cells.  Any order
-gives the same result; counting keeps frequent passages out of the prefixes.
+gives the same result; counting keeps frequent words out of the prefixes.
 
 Large groups of similar lines never form all their pairs.  Equal token sets are
 one line first.  Each line then meets only the earliest line that shares a
-prefix token; that settles copies of an original.  Lines still open meet the
-other earlier lines under the same filters.
+prefix token, and then the earliest of its own length; that settles copies of an
+original and lines filled in from a template.  Lines still open meet the other
+earlier lines under the same filters.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridform.llm.tables import attachable, stored
-from gridform.llm.words import NON_BLANK, WINDOW, with_window_hashes, words
 
 CELLS = 65_536
 THRESHOLD = 0.8
+BLANKS = "\t\x0b\x0c\r"
+"""White space besides the space and the line break."""
 
 
-def token_lines(docs: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """``doc_id``, ``line_no`` and ``tokens`` of every line that has words, or
-    of those in ``only``."""
-    lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    if only is not None:
-        lines = lines.join(only, ["doc_id", "line_no"], "left_semi")
-    split = lines.filter(F.col("line").rlike(NON_BLANK)).select("doc_id", "line_no", words(F.col("line")).alias("words"))
-    tokens = F.when(F.size("words") < WINDOW, F.array(F.xxhash64("words"))).otherwise(F.col("tokens"))
-    return with_window_hashes(split, "words", "tokens").select("doc_id", "line_no", tokens.alias("tokens"))
+def token_lines(docs: DataFrame) -> DataFrame:
+    """``at`` (doc_id, line_no) and ``tokens``, the hashes of its distinct words, for
+    every line; blank lines have none."""
+    # Splitting at a plain space is several times cheaper than at a pattern.
+    text = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), BLANKS, F.col("text"))
+    lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    return lines.select(F.struct("doc_id", "line_no").alias("at"),
+                        F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit("")))).alias("tokens"))
 
 
 def rarity_order(lines: DataFrame) -> Column:
     """The place of each hash cell when cells are ordered by their token count."""
-    cell = F.explode_outer("tokens").alias("token")  # no line is without tokens; explode() would compute them twice
-    counts = lines.select(cell).groupBy(F.col("token").bitwiseAND(CELLS - 1).cast("int").alias("cell")).count().collect()
+    counts = lines.select(F.explode("tokens").alias("token")).groupBy(
+        F.col("token").bitwiseAND(CELLS - 1).cast("int").alias("cell")).count().collect()
     places = [0] * CELLS
     for place, (cell, _) in enumerate(sorted(counts, key=lambda row: (row[1], row[0]))):
         places[cell] = place
@@ -49,74 +54,74 @@ def rarity_order(lines: DataFrame) -> Column:
 
 
 def in_order(lines: DataFrame, places: Column) -> DataFrame:
-    """``lines`` with distinct ``tokens`` sorted from rare to frequent.
+    """``lines`` with their ``tokens`` sorted from rare to frequent.
 
     A token's low 16 bits are its cell; replacing them by the cell's place, in
     front, loses nothing and makes the numeric order the order of rarity.
     """
     place = lambda token: F.get(places, token.bitwiseAND(CELLS - 1).cast("int")) - CELLS // 2
-    recoded = F.transform(F.array_distinct("tokens"), lambda t: F.shiftleft(place(t), 48).bitwiseOR(F.shiftrightunsigned(t, 16)))
-    return lines.withColumn("tokens", recoded).withColumn("tokens", F.sort_array("tokens"))
+    recoded = F.transform("tokens", lambda t: F.shiftleft(place(t), 48).bitwiseOR(F.shiftrightunsigned(t, 16)))
+    return lines.withColumn("tokens", F.sort_array(recoded))
 
 
-def _least_overlap(n: Column, m: Column, threshold: float) -> Column:
+def least_overlap(n: Column, m: Column, threshold: float) -> Column:
+    """Tokens that sets of these sizes must share to be similar."""
     return F.ceil((n + m) * (threshold / (1 + threshold)) - 1e-9)
 
 
-def _possible(x: str, y: str, threshold: float) -> Column:
-    """Length and position filters on two lines (size ``n``, shared token at ``i``)."""
-    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
-    beyond = F.least(n - F.col(f"{x}.i"), m - F.col(f"{y}.i"))
-    return (F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9) & (beyond >= _least_overlap(n, m, threshold))
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    side = lambda name: sets.select(F.col("at").alias(name), F.col("tokens").alias(f"{name}_tokens"))
-    common = F.size(F.array_intersect("x_tokens", "y_tokens"))
-    return (
-        pairs.join(side("x"), "x").join(side("y"), "y")
-        .filter(common >= _least_overlap(F.size("x_tokens"), F.size("y_tokens"), threshold))
-        .select("x").distinct()
-    )
+def possible(threshold: float) -> Column:
+    """Whether ``x``, a later line, may be similar to ``y``, by their sizes ``n`` and
+    the position ``i`` of a token that both hold."""
+    n, m = F.col("x.n"), F.col("y.n")
+    beyond = F.least(n - F.col("x.i"), m - F.col("y.i"))
+    return ((F.col("x.at") > F.col("y.at")) & (F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9)
+            & (beyond >= least_overlap(n, m, threshold)))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id`` and ``removed``: the numbers (from 0) of its lines that repeat
     an earlier line, in order of ``doc_id`` and line."""
-    texts = docs.select("doc_id", "text")
-    places = rarity_order(token_lines(texts))
+    tokens = stored(token_lines(docs.select("doc_id", "text")), "dedup-tokens").filter(F.size("tokens") > 0)
     n = F.size("tokens")
-    prefix = F.slice("tokens", 1, (n - F.ceil(n * threshold - 1e-9) + 1).cast("int"))
-    lines = stored(in_order(token_lines(texts), places).select(
-        F.struct("doc_id", "line_no").alias("at"), F.xxhash64("tokens").alias("same"), n.alias("n"),
-        prefix.alias("prefix")), "dedup-lines")
+    first = lambda least: F.slice("tokens", 1, (n - F.ceil(n * least - 1e-9) + 1).cast("int"))
+    lines = stored(in_order(tokens, rarity_order(tokens)).select(
+        "at", F.xxhash64("tokens").alias("same"), n.alias("n"), first(threshold).alias("prefix")), "dedup-lines")
     copied = attachable(stored(lines.groupBy("same").agg(F.min("at").alias("first"), F.max("at").alias("last"))
                                .filter("first < last").drop("last"), "dedup-copied-lines"))
 
     distinct = lines.join(copied, "same", "left").filter("first IS NULL OR at = first")
-    index = distinct.select("at", "n", F.posexplode("prefix").alias("i", "token"))
-    shared = stored(index.groupBy("token").count().filter("count > 1").select("token"), "dedup-shared-tokens")
-    line = F.struct("at", "n", "i")
+    # The shorter line of a similar pair, or either of two equally long ones, holds the token this early.
+    early = F.col("i") <= F.col("n") - F.ceil(F.col("n") * (2 * threshold / (1 + threshold)) - 1e-9)
+    index = distinct.select("at", "n", F.posexplode("prefix").alias("i", "token")).withColumn("early", early)
+    shared = stored(index.groupBy("token").agg(F.count("*").alias("lines"), F.max("early").alias("early"))
+                    .filter("lines > 1 AND early").select("token"), "dedup-shared-tokens")
+    line = F.struct("at", "n", "i", "early")
     found = stored(index.join(attachable(shared), "token").select("token", line.alias("x")).distinct(), "dedup-found")
-    meeting = found.join(found.groupBy("token").agg(F.min("x").alias("y")), "token")
-
-    later = F.col("x.at") > F.col("y.at")
-    pair = (F.col("x.at").alias("x"), F.col("y.at").alias("y"))
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The lines ``x`` of ``pairs`` that are similar to their ``y``."""
-        pairs = stored(pairs.distinct(), f"dedup-{name}-pairs")
-        members = stored(pairs.select(F.explode(F.array("x", "y")).alias("at")).select("at.*").distinct(), f"dedup-{name}-members")
-        needed = attachable(stored(members.select("doc_id").distinct(), f"dedup-{name}-documents"))
-        sets = token_lines(texts.join(needed, "doc_id", "left_semi"), attachable(members))
-        sets = stored(sets.select(F.struct("doc_id", "line_no").alias("at"), F.array_distinct("tokens").alias("tokens"))
-                      .dropDuplicates(["at"]), f"dedup-{name}-sets")
-        return stored(_similar(pairs, sets, threshold), f"dedup-{name}")
-
-    settled = verified(meeting.filter(later & _possible("x", "y", threshold)).select(*pair), "first")
-    still_open = found.join(settled.select(F.col("x").alias("done")), F.col("x.at") == F.col("done"), "left_anti")
-    others = still_open.join(found.select("token", F.col("x").alias("y")), "token")
-    similar = settled.union(verified(others.filter(later & _possible("x", "y", threshold)).select(*pair), "others"))
+        pairs = stored(pairs.filter(possible(threshold)).select(F.col("x.at").alias("x"), F.col("y.at").alias("y")).distinct(),
+                       f"dedup-{name}-pairs")
+        members = attachable(stored(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct(), f"dedup-{name}-members"))
+        sets = stored(tokens.join(members, "at", "left_semi").dropDuplicates(["at"]), f"dedup-{name}-sets")
+        side = lambda name: sets.select(F.col("at").alias(name), F.col("tokens").alias(f"{name}_tokens"))
+        common = F.size(F.array_intersect("x_tokens", "y_tokens"))
+        similar = common >= least_overlap(F.size("x_tokens"), F.size("y_tokens"), threshold)
+        return stored(pairs.join(side("x"), "x").join(side("y"), "y").filter(similar).select("x").distinct(), f"dedup-{name}")
+
+    def left_open(settled: DataFrame) -> DataFrame:
+        return found.join(settled.select(F.col("x").alias("done")), F.col("x.at") == F.col("done"), "left_anti")
+
+    earliest = found.groupBy("token").agg(F.min("x").alias("y"))
+    settled = verified(found.join(earliest, "token"), "first")
+    of_length = found.groupBy("token", F.col("x.n").alias("n")).agg(F.min("x").alias("y"))
+    same_length = left_open(settled).withColumn("n", F.col("x.n")).join(of_length, ["token", "n"])
+    settled = settled.union(verified(same_length, "same-length"))
+    # A pair needs one line with the token early: late holders never meet each other.
+    still_open, others = left_open(settled), found.select("token", F.col("x").alias("y"))
+    early_x = still_open.filter("x.early").join(others, "token")
+    late_x = still_open.filter("NOT x.early").join(others.filter("y.early"), "token")
+    similar = settled.union(verified(early_x.filter(possible(threshold)).union(late_x.filter(possible(threshold))), "others"))
 
     similar = attachable(stored(lines.join(similar.withColumnRenamed("x", "at"), "at").select(
         "same", F.lit(True).alias("similar")).distinct(), "dedup-similar"))
@@ -129,14 +134,18 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     """``docs`` with each text cut to its lines that repeat no earlier one, and
     ``removed_lines``, the numbers of the lines taken out (null: none).
 
-    Blank lines always stay, as do null texts and rows without a ``doc_id``.  Rows that share a ``doc_id`` are one document:
-    their copies of a line are treated alike.  Clashing columns are replaced.
+    Lines are compared by their distinct words, cut at white space and as
+    written; earlier is what has the smaller ``doc_id`` or line number.  Blank
+    lines always stay, as do null texts and rows without a ``doc_id``.  Rows that
+    share a ``doc_id`` are one document: their copies of a line are treated alike.
+    Texts and lines of any length are compared whole.  An empty table stays one.
+    A column ``removed_lines`` is replaced; others pass through.
     """
-    removed = attachable(stored(repeated_lines(docs, threshold), "dedup-removed"))
-    removed = removed.select(F.col("doc_id").alias("_of"), F.col("removed").alias("removed_lines"))
-    lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
-    text = F.array_join(F.transform(left, lambda i: F.get(F.col("_lines"), i)), "\n")
-    joined = docs.drop("removed_lines").join(removed, F.col("doc_id") == F.col("_of"), "left").drop("_of")
-    return (joined.withColumn("_lines", F.when(F.col("removed_lines").isNotNull(), lines))
-            .withColumn("text", F.when(F.col("removed_lines").isNotNull(), text).otherwise(F.col("text"))).drop("_lines"))
+    removed = stored(repeated_lines(docs, threshold), "dedup-removed")
+    removed = attachable(removed, F.size("removed")).select(F.col("doc_id").alias("of"), F.col("removed").alias("removed_lines"))
+    rows = docs.drop("removed_lines").select(F.struct("*").alias("row")).join(removed, F.col("row.doc_id") == F.col("of"), "left")
+    lines = F.split("row.text", "\n")
+    kept = F.filter(lines, lambda line, number: ~F.array_contains("removed_lines", number))
+    text = F.when(F.col("removed_lines").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return rows.select(*[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns if name != "removed_lines"],
+                       "removed_lines")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridform.session import scratch_path
@@ -19,8 +19,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def attachable(table: DataFrame) -> DataFrame:
-    """A stored narrow table, marked for broadcast if it has few rows; a larger
-    one is left to a shuffle join."""
-    few = table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+def attachable(table: DataFrame, size: Column | None = None) -> DataFrame:
+    """A stored narrow table, marked for broadcast if it has few rows, or few
+    elements where a row's ``size`` varies; a larger one is left to a shuffle join."""
+    if size is None:
+        few = table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    else:
+        few = (table.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_ROWS
     return F.broadcast(table) if few else table
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from corpus_words import prose
 
 from gridform.llm import line_dedup, ngram_join, source_mix
@@ -12,22 +14,43 @@ def shingles(words):
     return frozenset(tuple(words[i : i + 5]) for i in range(len(words) - 4))
 
 
-def test_repeated_lines_equal_brute_force(table):
-    base = prose(1, 40)
-    edited = [[*base[:k], "new", *base[k + 1 :]] for k in (0, 3, 20, 39)]
-    lines = [base, *edited, base, [*base, "more"], base[:30], prose(2, 40), ["short", "line"], ["short", "line"], ["short"], ["line", "short"], [], []]
-    texts = [None, ""] + ["\n".join([" ".join(line), " ".join(prose(9 + i, 12))]) for i, line in enumerate(lines)]
+def repeats(texts):
+    """Removed line numbers by document, comparing every line with all earlier ones."""
     expected, seen = {}, []
     for doc, text in enumerate(texts):
         for number, line in enumerate((text or "").split("\n")):
-            if own := shingles(line.split()) or frozenset([tuple(line.split())] if line.split() else []):
-                if any(len(own & other) >= 0.8 * len(own | other) for other in seen):
+            if own := frozenset(line.split()):
+                if any(len(own & other) >= 0.8 * len(own | other) - 1e-9 for other in seen):
                     expected.setdefault(doc, []).append(number)
                 seen.append(own)
+    return expected
+
+
+def test_repeated_lines_equal_brute_force(table):
+    base = prose(1, 40)
+    edited = [[*base[:k], "new", *base[k + 1 :]] for k in (0, 3, 20, 39)]
+    lines = [base, *edited, base, [*base, "more"], base[:30], prose(2, 40), ["short", "line"], ["short", "line"], ["short"], ["line", "short"], [], []]
+    texts = [None, "", "  tab\tand   blanks \r\ntab and blanks"]
+    texts += ["\n".join([" ".join(line), " ".join(prose(9 + i, 12))]) for i, line in enumerate(lines)]
+    expected = repeats(texts)
     assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(table(texts)).collect()} == expected
-    cleaned = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(table(texts)).collect()}
-    assert cleaned == {doc: text if text is None else "\n".join(
+    docs = table(texts, _lines=texts, _of=texts, removed=texts, row=texts)
+    cleaned = line_dedup.drop_repeated_lines(docs).collect()
+    assert {r.doc_id: r.text for r in cleaned} == {doc: text if text is None else "\n".join(
         line for number, line in enumerate(text.split("\n")) if number not in expected.get(doc, ())) for doc, text in enumerate(texts)}
+    assert all([r._lines, r._of, r.removed, r.row] == [texts[r.doc_id]] * 4 for r in cleaned)
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_lines_of_few_words_and_templates(table):
+    # Few different words make many lines that share tokens; templates differ in one to three words.
+    draw = random.Random(4)
+    lines = [" ".join(draw.choices("abcdefghijkl", k=draw.randint(1, 14))) for _ in range(250)]
+    lines += [f"user{i} has joined the chat room just now today" for i in range(40)]
+    lines += [f"user{i} left room{i} at {i}pm after a long and friendly chat with everybody" for i in range(40)]
+    draw.shuffle(lines)
+    texts = ["\n".join(lines[i : i + 5]) for i in range(0, len(lines), 5)]
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(table(texts)).collect()} == repeats(texts)
 
 
 def test_near_duplicates_equal_brute_force(table, monkeypatch):
