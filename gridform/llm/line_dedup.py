@@ -4,17 +4,19 @@ An exact set-similarity join.  A line's tokens are its distinct words, put in
 order of rarity.  Two lines with a Jaccard similarity of at least ``t`` share a
 token within the first ``n - ceil(t n) + 1`` of their ``n`` tokens, and the shorter
 one has it earlier still, within its first ``n - ceil(2 t n / (1 + t)) + 1``.  Only
-lines that share such a token are joined; their lengths and the token's positions
-rule out most pairs, and the full token sets decide the rest.
+lines that share such a token are joined.  Their lengths, the token's positions
+and a 64-bit sketch of their tokens rule out most pairs: bits in which two
+sketches differ stand for tokens that only one line has.  The full token sets
+decide the rest.
 
 Rarity comes from token counts in a fixed number of hash cells.  Any order
 gives the same result; counting keeps frequent words out of the prefixes.
 
 Large groups of similar lines never form all their pairs.  Equal token sets are
-one line first.  Each line then meets only the earliest line that shares a
-prefix token, and then the earliest of its own length; that settles copies of an
-original and lines filled in from a template.  Lines still open meet the other
-earlier lines under the same filters.
+one line first.  Where many lines share a prefix token, each meets only the
+earliest of them, and then the earliest of its own length; that settles copies of
+an original and lines filled in from a template.  Lines still open meet the
+other earlier lines under the same filters.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from pyspark.sql import functions as F
 from gridform.llm.tables import attachable, stored
 
 CELLS = 65_536
+CROWD = 64
+"""Lines from which a shared token's lines meet the earliest ones first."""
 THRESHOLD = 0.8
 BLANKS = "\t\x0b\x0c\r"
 """White space besides the space and the line break."""
@@ -44,12 +48,13 @@ def token_lines(docs: DataFrame) -> DataFrame:
 
 
 def rarity_order(lines: DataFrame) -> Column:
-    """The place of each hash cell when cells are ordered by their token count."""
+    """The place of each hash cell, in the upper 16 bits, when cells are ordered by
+    their token count."""
     counts = lines.select(F.explode("tokens").alias("token")).groupBy(
         F.col("token").bitwiseAND(CELLS - 1).cast("int").alias("cell")).count().collect()
     places = [0] * CELLS
     for place, (cell, _) in enumerate(sorted(counts, key=lambda row: (row[1], row[0]))):
-        places[cell] = place
+        places[cell] = place - CELLS // 2 << 48
     return F.split(F.lit(",".join(map(str, places))), ",").cast("array<bigint>")
 
 
@@ -59,23 +64,36 @@ def in_order(lines: DataFrame, places: Column) -> DataFrame:
     A token's low 16 bits are its cell; replacing them by the cell's place, in
     front, loses nothing and makes the numeric order the order of rarity.
     """
-    place = lambda token: F.get(places, token.bitwiseAND(CELLS - 1).cast("int")) - CELLS // 2
-    recoded = F.transform("tokens", lambda t: F.shiftleft(place(t), 48).bitwiseOR(F.shiftrightunsigned(t, 16)))
+    place = lambda token: F.get(places, token.bitwiseAND(CELLS - 1).cast("int"))
+    recoded = F.transform("tokens", lambda t: place(t).bitwiseOR(F.shiftrightunsigned(t, 16)))
     return lines.withColumn("tokens", F.sort_array(recoded))
 
 
+def sketch(tokens: str) -> Column:
+    """A number whose bits are those that the tokens' last six bits name."""
+    bit = lambda token: F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, token: bits.bitwiseOR(bit(token)))
+
+
 def least_overlap(n: Column, m: Column, threshold: float) -> Column:
     """Tokens that sets of these sizes must share to be similar."""
     return F.ceil((n + m) * (threshold / (1 + threshold)) - 1e-9)
 
 
+def early(n: str, i: str, threshold: float) -> Column:
+    """Whether position ``i`` is one where the shorter line of a similar pair, or
+    either of two equally long ones, must hold a shared token."""
+    return F.col(i) <= F.col(n) - least_overlap(F.col(n), F.col(n), threshold)
+
+
 def possible(threshold: float) -> Column:
-    """Whether ``x``, a later line, may be similar to ``y``, by their sizes ``n`` and
-    the position ``i`` of a token that both hold."""
+    """Whether ``x``, a later line, may be similar to ``y``, by their sizes ``n``, the
+    position ``i`` of a token that both hold, and their sketches."""
     n, m = F.col("x.n"), F.col("y.n")
-    beyond = F.least(n - F.col("x.i"), m - F.col("y.i"))
-    return ((F.col("x.at") > F.col("y.at")) & (F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9)
-            & (beyond >= least_overlap(n, m, threshold)))
+    beyond, needed = F.least(n - F.col("x.i"), m - F.col("y.i")), least_overlap(n, m, threshold)
+    apart = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
+    return ((F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9) & (beyond >= needed) & (apart <= n + m - 2 * needed)
+            & (F.col("x.at") > F.col("y.at")))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -85,18 +103,16 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     n = F.size("tokens")
     first = lambda least: F.slice("tokens", 1, (n - F.ceil(n * least - 1e-9) + 1).cast("int"))
     lines = stored(in_order(tokens, rarity_order(tokens)).select(
-        "at", F.xxhash64("tokens").alias("same"), n.alias("n"), first(threshold).alias("prefix")), "dedup-lines")
+        "at", F.xxhash64("tokens").alias("same"), n.alias("n"), first(threshold).alias("prefix"), sketch("tokens").alias("sketch")), "dedup-lines")
     copied = attachable(stored(lines.groupBy("same").agg(F.min("at").alias("first"), F.max("at").alias("last"))
                                .filter("first < last").drop("last"), "dedup-copied-lines"))
 
     distinct = lines.join(copied, "same", "left").filter("first IS NULL OR at = first")
-    # The shorter line of a similar pair, or either of two equally long ones, holds the token this early.
-    early = F.col("i") <= F.col("n") - F.ceil(F.col("n") * (2 * threshold / (1 + threshold)) - 1e-9)
-    index = distinct.select("at", "n", F.posexplode("prefix").alias("i", "token")).withColumn("early", early)
-    shared = stored(index.groupBy("token").agg(F.count("*").alias("lines"), F.max("early").alias("early"))
-                    .filter("lines > 1 AND early").select("token"), "dedup-shared-tokens")
-    line = F.struct("at", "n", "i", "early")
-    found = stored(index.join(attachable(shared), "token").select("token", line.alias("x")).distinct(), "dedup-found")
+    index = distinct.select("at", "n", "sketch", F.posexplode("prefix").alias("i", "token"))
+    shared = stored(index.groupBy("token").agg(F.count("*").alias("lines"), F.max(early("n", "i", threshold)).alias("early"))
+                    .filter("lines > 1 AND early").select("token", "lines"), "dedup-shared-tokens")
+    line = F.struct("at", "n", "i", "sketch")
+    found = stored(index.join(attachable(shared.select("token")), "token").select("token", line.alias("x")).distinct(), "dedup-found")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The lines ``x`` of ``pairs`` that are similar to their ``y``."""
@@ -109,19 +125,21 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         similar = common >= least_overlap(F.size("x_tokens"), F.size("y_tokens"), threshold)
         return stored(pairs.join(side("x"), "x").join(side("y"), "y").filter(similar).select("x").distinct(), f"dedup-{name}")
 
-    def left_open(settled: DataFrame) -> DataFrame:
-        return found.join(settled.select(F.col("x").alias("done")), F.col("x.at") == F.col("done"), "left_anti")
-
-    earliest = found.groupBy("token").agg(F.min("x").alias("y"))
-    settled = verified(found.join(earliest, "token"), "first")
-    of_length = found.groupBy("token", F.col("x.n").alias("n")).agg(F.min("x").alias("y"))
-    same_length = left_open(settled).withColumn("n", F.col("x.n")).join(of_length, ["token", "n"])
-    settled = settled.union(verified(same_length, "same-length"))
-    # A pair needs one line with the token early: late holders never meet each other.
-    still_open, others = left_open(settled), found.select("token", F.col("x").alias("y"))
-    early_x = still_open.filter("x.early").join(others, "token")
-    late_x = still_open.filter("NOT x.early").join(others.filter("y.early"), "token")
-    similar = settled.union(verified(early_x.filter(possible(threshold)).union(late_x.filter(possible(threshold))), "others"))
+    def left_open(lines: DataFrame, settled: DataFrame) -> DataFrame:
+        return lines.join(attachable(settled.select(F.col("x").alias("done"))), F.col("x.at") == F.col("done"), "left_anti")
+
+    crowds = attachable(stored(shared.filter(F.col("lines") >= CROWD).select("token"), "dedup-crowded-tokens"))
+    crowded = stored(found.join(crowds, "token").withColumn("n", F.col("x.n")), "dedup-crowded")
+    earliest = crowded.groupBy("token").agg(F.min("x").alias("y"))
+    settled = verified(crowded.join(earliest, "token"), "first")
+    earliest = crowded.groupBy("token", "n").agg(F.min("x").alias("y"))
+    settled = settled.union(verified(left_open(crowded, settled).join(earliest, ["token", "n"]), "same-length"))
+    # A pair needs one line with the token early, so late holders meet the early ones only.
+    is_early = early("x.n", "x.i", threshold)
+    ways = F.explode(F.when(is_early, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("x_early")
+    others = found.select("token", ways, F.col("x").alias("y"))
+    open_lines = left_open(found, settled).withColumn("x_early", is_early)
+    similar = settled.union(verified(open_lines.join(others, ["token", "x_early"]), "others"))
 
     similar = attachable(stored(lines.join(similar.withColumnRenamed("x", "at"), "at").select(
         "same", F.lit(True).alias("similar")).distinct(), "dedup-similar"))

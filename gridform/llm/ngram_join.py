@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridform.llm.components import components
 from gridform.llm.shingles import constants, minhash, mixed, shingle_sets
-from gridform.llm.tables import attachable, stored
+from gridform.llm.tables import attachable, free_name, stored
 from gridform.llm.words import NON_BLANK
 
 THRESHOLD, RECALL = 0.8, 0.999
@@ -163,14 +163,15 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     rows that repeat id and text one stays, and different texts under one id are
     different documents.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    known = rows.filter("doc_id IS NOT NULL")
-    classes = near_duplicates(known.select(F.col("_row").alias("doc_id"), "text"), **options)
+    row = free_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    known = rows.filter("doc_id IS NOT NULL").select(F.col(row).alias("row"), "doc_id", "text")
+    classes = near_duplicates(known.select(F.col("row").alias("doc_id"), "text"), **options)
     # Texts without words are similar to none, so only repeated rows of them are alike.
     wordless = F.when(~F.coalesce("text", F.lit("")).rlike(NON_BLANK), F.struct("doc_id", F.xxhash64("text")))
-    members = known.select("_row", "doc_id", wordless.alias("wordless")).join(
-        classes.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
+    members = known.select("row", "doc_id", wordless.alias("wordless")).join(
+        classes.select(F.col("doc_id").alias("row"), "class_id"), "row")
     members = stored(members.withColumn("class_id", F.when(F.col("wordless").isNull(), F.col("class_id"))), "near-duplicate-rows")
-    first = members.groupBy("class_id", "wordless").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
-    later = attachable(stored(members.select("_row").join(first, "_row", "left_anti"), "near-duplicates"))
-    return rows.join(later, "_row", "left_anti").select(*docs.columns)
+    first = members.groupBy("class_id", "wordless").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    later = attachable(stored(members.select("row").join(first, "row", "left_anti").withColumnRenamed("row", row), "near-duplicates"))
+    return rows.join(later, row, "left_anti").select(*docs.columns)

@@ -14,6 +14,8 @@ source's cutoff.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,10 +132,10 @@ def mix_counts(docs: DataFrame, seed: int = 17) -> DataFrame:
 
 
 def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """The mixed corpus: rows of ``docs``, repeated or left out as the plan says."""
-    columns = docs.columns
+    """The mixed corpus: rows of ``docs``, repeated or left out as the plan says.
+    Complete epochs come one after the other, so copies do not stand together."""
     rows = sized(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", "source"), seed)
-    sizes = stored(rows.drop("row", "text"), "mix-sizes")
-    mixed = with_copies(rows.drop("text"), mix_plan(sizes)).filter("copies > 0")
-    return mixed.withColumn("row", F.explode(F.array_repeat("row", F.col("copies")))).select(
-        *[F.col("row")[name].alias(name) for name in columns])
+    plan = mix_plan(stored(rows.drop("row", "text"), "mix-sizes"))
+    mixed = with_copies(rows.drop("text"), plan)
+    epochs = [mixed.filter(F.col("copies") > epoch).select("row.*") for epoch in range(MAX_EPOCHS)]
+    return reduce(DataFrame.union, epochs)
