@@ -63,7 +63,7 @@ def test_packed_pieces_hold_every_token_once(table):
     texts = [None, "", "a  b\n\n c\t", "It's here. Don't, 's!", "é 日本 🙂\n x ", " lead", "<|endoftext|>", "one <|endoftext|>\ntwo  <|endoftext|>", *["some words, again. " * n for n in range(1, 500, 9)]]
     ids = [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
     pieces, sequences = defaultdict(list), defaultdict(list)
-    for row in packing.pack_documents(table(texts).coalesce(1), *(os.path.join(folder, f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))).collect():
+    for row in packing.pack_documents(table(texts).coalesce(1), *(os.path.join(folder, f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json")), padding=0).collect():
         piece = ids[row.doc_id][row.start : row.start + row.length]
         assert row.ids_crc32 == crc32(np.array(piece, "<u4").tobytes()) and row.doc_tokens == len(ids[row.doc_id])
         pieces[row.doc_id].append((row.start, row.length))
@@ -77,7 +77,20 @@ def test_packed_pieces_hold_every_token_once(table):
 def test_sequences_cost_about_the_same():
     lengths = [700, 650, 500, 400, 300, 250, 200, 90, 6]
     costs = defaultdict(float)
-    for _, _, length, sequence, _ in packing.balance(lengths):
+    for _, _, length, sequence, _ in packing.balance(lengths, lengths):
         costs[sequence] += packing.attention_cost(length)
     full = sorted(costs.values())[1:]  # the last sequence is not full
     assert max(full) < 1.3 * min(full)
+
+
+def test_documents_that_fit_stay_whole_and_copies_part():
+    draw = np.random.default_rng(1)
+    lengths = [*draw.lognormal(5.5, 1, 3000).astype(int) + 1, *[300] * 200]
+    pieces, members, filled = defaultdict(int), defaultdict(list), defaultdict(int)
+    for doc, _, length, sequence, offset in packing.balance(lengths, [*range(3000), *["copy"] * 200]):
+        assert offset == filled[sequence]
+        pieces[doc], filled[sequence] = pieces[doc] + 1, filled[sequence] + length
+        members[sequence].append(doc)
+    assert all(pieces[doc] == -(-length // 1024) for doc, length in enumerate(lengths))
+    assert all(sum(doc >= 3000 for doc in docs) <= 1 for docs in members.values())
+    assert len(filled) <= 1.02 * sum(lengths) / 1024 and max(filled.values()) <= 1024
