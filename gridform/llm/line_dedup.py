@@ -13,7 +13,7 @@ Rarity comes from token counts in a fixed number of hash cells.  Any order
 gives the same result; counting keeps frequent words out of the prefixes.
 
 Large groups of similar lines never form all their pairs.  Equal token sets are
-one line first.  Where many lines share a prefix token, each meets only the
+one line first.  Where a crowd of lines shares a prefix token, each meets only the
 earliest of them, and then the earliest of its own length; that settles copies of
 an original and lines filled in from a template.  Lines still open meet the
 other earlier lines under the same filters.
@@ -29,44 +29,44 @@ from pyspark.sql import functions as F
 from gridform.llm.tables import attachable, stored
 
 CELLS = 65_536
-CROWD = 64
-"""Lines from which a shared token's lines meet the earliest ones first."""
+CROWD, SAMPLED = 16, 8
+"""A token with so many lines among every eighth line is crowded."""
 THRESHOLD = 0.8
 BLANKS = "\t\x0b\x0c\r"
 """White space besides the space and the line break."""
+LARGE_DICTIONARY = {"parquet.dictionary.page.size": str(32 << 20)}
+"""Words repeat, so their hashes take a third of the space with a dictionary of all."""
 
 
-def token_lines(docs: DataFrame) -> DataFrame:
-    """``at`` (doc_id, line_no) and ``tokens``, the hashes of its distinct words, for
-    every line; blank lines have none."""
-    # Splitting at a plain space is several times cheaper than at a pattern.
-    text = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), BLANKS, F.col("text"))
-    lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
-    return lines.select(F.struct("doc_id", "line_no").alias("at"),
-                        F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit("")))).alias("tokens"))
+def _spaced(text: str) -> Column:
+    """The text with spaces for all white space within lines: splitting at a plain
+    character is several times cheaper than at a pattern."""
+    return reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), BLANKS, F.col(text))
 
 
-def rarity_order(lines: DataFrame) -> Column:
+def rarity_order(docs: DataFrame) -> Column:
     """The place of each hash cell, in the upper 16 bits, when cells are ordered by
-    their token count."""
-    counts = lines.select(F.explode("tokens").alias("token")).groupBy(
-        F.col("token").bitwiseAND(CELLS - 1).cast("int").alias("cell")).count().collect()
+    how many words of all texts they hold."""
+    words = docs.select(F.explode(F.split(F.replace(_spaced("text"), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(CELLS - 1).cast("int").alias("cell")).count().collect()
     places = [0] * CELLS
     for place, (cell, _) in enumerate(sorted(counts, key=lambda row: (row[1], row[0]))):
         places[cell] = place - CELLS // 2 << 48
     return F.split(F.lit(",".join(map(str, places))), ",").cast("array<bigint>")
 
 
-def in_order(lines: DataFrame, places: Column) -> DataFrame:
-    """``lines`` with their ``tokens`` sorted from rare to frequent.
+def token_lines(docs: DataFrame, places: Column) -> DataFrame:
+    """``at`` (doc_id, line_no) and ``tokens``, its distinct words from rare to
+    frequent, for every line; blank lines have none.
 
-    A token's low 16 bits are its cell; replacing them by the cell's place, in
-    front, loses nothing and makes the numeric order the order of rarity.
+    A word's token is its 64-bit hash.  The low 16 bits are its cell; replacing them
+    by the cell's place, in front, loses nothing and makes the numeric order the
+    order of rarity.
     """
-    place = lambda token: F.get(places, token.bitwiseAND(CELLS - 1).cast("int"))
-    recoded = F.transform("tokens", lambda t: place(t).bitwiseOR(F.shiftrightunsigned(t, 16)))
-    return lines.withColumn("tokens", F.sort_array(recoded))
+    lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split(_spaced("text"), "\n")).alias("line_no", "line"))
+    token = lambda hashed: F.get(places, hashed.bitwiseAND(CELLS - 1).cast("int")).bitwiseOR(F.shiftrightunsigned(hashed, 16))
+    hashes = F.array_remove(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
+    return lines.select(F.struct("doc_id", "line_no").alias("at"), F.sort_array(F.array_distinct(F.transform(hashes, token))).alias("tokens"))
 
 
 def sketch(tokens: str) -> Column:
@@ -99,27 +99,29 @@ def possible(threshold: float) -> Column:
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id`` and ``removed``: the numbers (from 0) of its lines that repeat
     an earlier line, in order of ``doc_id`` and line."""
-    tokens = stored(token_lines(docs.select("doc_id", "text")), "dedup-tokens").filter(F.size("tokens") > 0)
-    n = F.size("tokens")
-    first = lambda least: F.slice("tokens", 1, (n - F.ceil(n * least - 1e-9) + 1).cast("int"))
-    lines = stored(in_order(tokens, rarity_order(tokens)).select(
-        "at", F.xxhash64("tokens").alias("same"), n.alias("n"), first(threshold).alias("prefix"), sketch("tokens").alias("sketch")), "dedup-lines")
+    texts = docs.select("doc_id", "text")
+    lines = stored(token_lines(texts, rarity_order(texts)), "dedup-tokens", **LARGE_DICTIONARY).filter(F.size("tokens") > 0)
+    lines = lines.withColumn("same", F.xxhash64("tokens"))
     copied = attachable(stored(lines.groupBy("same").agg(F.min("at").alias("first"), F.max("at").alias("last"))
                                .filter("first < last").drop("last"), "dedup-copied-lines"))
 
-    distinct = lines.join(copied, "same", "left").filter("first IS NULL OR at = first")
-    index = distinct.select("at", "n", "sketch", F.posexplode("prefix").alias("i", "token"))
-    shared = stored(index.groupBy("token").agg(F.count("*").alias("lines"), F.max(early("n", "i", threshold)).alias("early"))
-                    .filter("lines > 1 AND early").select("token", "lines"), "dedup-shared-tokens")
-    line = F.struct("at", "n", "i", "sketch")
-    found = stored(index.join(attachable(shared.select("token")), "token").select("token", line.alias("x")).distinct(), "dedup-found")
+    with_first = lines.join(copied, "same", "left")
+    distinct = with_first.filter("first IS NULL").union(with_first.filter("at = first").dropDuplicates(["at"]))
+    n = F.size("tokens")
+    prefix = F.slice("tokens", 1, (n - F.ceil(n * threshold - 1e-9) + 1).cast("int"))
+    distinct = stored(distinct.select("at", n.alias("n"), sketch("tokens").alias("sketch"), prefix.alias("prefix")), "dedup-prefixes")
+
+    held = distinct.select("at", "n", "sketch", F.posexplode("prefix").alias("i", "token"))
+    index = held.select("token", F.struct("at", "n", "i", "sketch").alias("x"))
+    sample = held.filter(F.pmod(F.xxhash64("at"), F.lit(SAMPLED)) == 0)
+    crowds = attachable(stored(sample.groupBy("token").count().filter(F.col("count") >= CROWD).select("token"), "dedup-crowded-tokens"))
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The lines ``x`` of ``pairs`` that are similar to their ``y``."""
         pairs = stored(pairs.filter(possible(threshold)).select(F.col("x.at").alias("x"), F.col("y.at").alias("y")).distinct(),
                        f"dedup-{name}-pairs")
         members = attachable(stored(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct(), f"dedup-{name}-members"))
-        sets = stored(tokens.join(members, "at", "left_semi").dropDuplicates(["at"]), f"dedup-{name}-sets")
+        sets = stored(lines.select("at", "tokens").join(members, "at", "left_semi").dropDuplicates(["at"]), f"dedup-{name}-sets")
         side = lambda name: sets.select(F.col("at").alias(name), F.col("tokens").alias(f"{name}_tokens"))
         common = F.size(F.array_intersect("x_tokens", "y_tokens"))
         similar = common >= least_overlap(F.size("x_tokens"), F.size("y_tokens"), threshold)
@@ -128,8 +130,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     def left_open(lines: DataFrame, settled: DataFrame) -> DataFrame:
         return lines.join(attachable(settled.select(F.col("x").alias("done"))), F.col("x.at") == F.col("done"), "left_anti")
 
-    crowds = attachable(stored(shared.filter(F.col("lines") >= CROWD).select("token"), "dedup-crowded-tokens"))
-    crowded = stored(found.join(crowds, "token").withColumn("n", F.col("x.n")), "dedup-crowded")
+    crowded = stored(index.join(crowds, "token").withColumn("n", F.col("x.n")), "dedup-crowded")
     earliest = crowded.groupBy("token").agg(F.min("x").alias("y"))
     settled = verified(crowded.join(earliest, "token"), "first")
     earliest = crowded.groupBy("token", "n").agg(F.min("x").alias("y"))
@@ -137,9 +138,12 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     # A pair needs one line with the token early, so late holders meet the early ones only.
     is_early = early("x.n", "x.i", threshold)
     ways = F.explode(F.when(is_early, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("x_early")
-    others = found.select("token", ways, F.col("x").alias("y"))
-    open_lines = left_open(found, settled).withColumn("x_early", is_early)
-    similar = settled.union(verified(open_lines.join(others, ["token", "x_early"]), "others"))
+    others = crowded.select("token", ways, F.col("x").alias("y"))
+    pairs = left_open(crowded, settled).withColumn("x_early", is_early).join(others, ["token", "x_early"]).select("x", "y")
+    # The lines of all other tokens are few enough to meet in a row.
+    together = index.join(crowds, "token", "left_anti").groupBy("token").agg(F.collect_list("x").alias("lines")).filter(F.size("lines") > 1)
+    small = together.select("lines", F.explode("lines").alias("x")).select("x", F.explode("lines").alias("y"))
+    similar = settled.union(verified(pairs.filter(possible(threshold)).union(small.filter(possible(threshold))), "others"))
 
     similar = attachable(stored(lines.join(similar.withColumnRenamed("x", "at"), "at").select(
         "same", F.lit(True).alias("similar")).distinct(), "dedup-similar"))

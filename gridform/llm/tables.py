@@ -11,11 +11,11 @@ BROADCAST_ROWS = 1_000_000
 """Rows up to which a table of a few numbers a row is sent to every executor."""
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a new Parquet table and read back: its lineage is cut,
-    and a lost executor costs no recomputation."""
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """``df`` written as a new Parquet table, with the writer's ``options``, and read
+    back: its lineage is cut, and a lost executor costs no recomputation."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
