@@ -1,10 +1,10 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
 An exact set-similarity join.  A line's tokens are its distinct words, put in
-order of rarity.  Two lines with a Jaccard similarity of at least ``t`` share a
-token within the first ``n - ceil(t n) + 1`` of their ``n`` tokens, and the shorter
-one has it earlier still, within its first ``n - ceil(2 t n / (1 + t)) + 1``.  Only
-lines that share such a token are joined.  Their lengths, the token's positions
+order of rarity.  Two lines with a Jaccard similarity of at least ``t`` share ``s``
+tokens within the first ``n - ceil(t n) + s`` of their ``n`` tokens, and the shorter
+one has them earlier still, within its first ``n - ceil(2 t n / (1 + t)) + s``.  Only
+lines that share two such tokens are compared.  Their lengths, the token's positions
 and a 64-bit sketch of their tokens rule out most pairs: bits in which two
 sketches differ stand for tokens that only one line has.  The full token sets
 decide the rest.
@@ -30,7 +30,9 @@ from gridform.llm.tables import attachable, stored
 
 CELLS = 65_536
 CROWD, SAMPLED = 16, 8
-"""A token with so many lines among every eighth line is crowded."""
+"""A token with ``CROWD`` lines in one of ``SAMPLED`` parts of all lines is crowded."""
+SHARED = 2
+"""Tokens that lines must share early.  Similar lines whose tokens differ have four in common at least."""
 THRESHOLD = 0.8
 BLANKS = "\t\x0b\x0c\r"
 """White space besides the space and the line break."""
@@ -82,8 +84,8 @@ def least_overlap(n: Column, m: Column, threshold: float) -> Column:
 
 def early(n: str, i: str, threshold: float) -> Column:
     """Whether position ``i`` is one where the shorter line of a similar pair, or
-    either of two equally long ones, must hold a shared token."""
-    return F.col(i) <= F.col(n) - least_overlap(F.col(n), F.col(n), threshold)
+    either of two equally long ones, must hold its first shared tokens."""
+    return F.col(i) < F.col(n) - least_overlap(F.col(n), F.col(n), threshold) + SHARED
 
 
 def possible(threshold: float) -> Column:
@@ -92,7 +94,7 @@ def possible(threshold: float) -> Column:
     n, m = F.col("x.n"), F.col("y.n")
     beyond, needed = F.least(n - F.col("x.i"), m - F.col("y.i")), least_overlap(n, m, threshold)
     apart = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
-    return ((F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9) & (beyond >= needed) & (apart <= n + m - 2 * needed)
+    return ((F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9) & (beyond > needed - SHARED) & (apart <= n + m - 2 * needed)
             & (F.col("x.at") > F.col("y.at")))
 
 
@@ -108,7 +110,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     with_first = lines.join(copied, "same", "left")
     distinct = with_first.filter("first IS NULL").union(with_first.filter("at = first").dropDuplicates(["at"]))
     n = F.size("tokens")
-    prefix = F.slice("tokens", 1, (n - F.ceil(n * threshold - 1e-9) + 1).cast("int"))
+    prefix = F.slice("tokens", 1, (n - F.ceil(n * threshold - 1e-9) + SHARED).cast("int"))
     distinct = stored(distinct.select("at", n.alias("n"), sketch("tokens").alias("sketch"), prefix.alias("prefix")), "dedup-prefixes")
 
     held = distinct.select("at", "n", "sketch", F.posexplode("prefix").alias("i", "token"))
@@ -116,10 +118,11 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     sample = held.filter(F.pmod(F.xxhash64("at"), F.lit(SAMPLED)) == 0)
     crowds = attachable(stored(sample.groupBy("token").count().filter(F.col("count") >= CROWD).select("token"), "dedup-crowded-tokens"))
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        """The lines ``x`` of ``pairs`` that are similar to their ``y``."""
-        pairs = stored(pairs.filter(possible(threshold)).select(F.col("x.at").alias("x"), F.col("y.at").alias("y")).distinct(),
-                       f"dedup-{name}-pairs")
+    def verified(pairs: DataFrame, name: str, least: int = 1) -> DataFrame:
+        """The lines ``x`` that are similar to their ``y``, of ``pairs`` found ``least``
+        times or more."""
+        pairs = pairs.filter(possible(threshold)).groupBy(F.col("x.at").alias("x"), F.col("y.at").alias("y")).count()
+        pairs = stored(pairs.filter(F.col("count") >= least).drop("count"), f"dedup-{name}-pairs")
         members = attachable(stored(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct(), f"dedup-{name}-members"))
         sets = stored(lines.select("at", "tokens").join(members, "at", "left_semi").dropDuplicates(["at"]), f"dedup-{name}-sets")
         side = lambda name: sets.select(F.col("at").alias(name), F.col("tokens").alias(f"{name}_tokens"))
@@ -143,7 +146,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     # The lines of all other tokens are few enough to meet in a row.
     together = index.join(crowds, "token", "left_anti").groupBy("token").agg(F.collect_list("x").alias("lines")).filter(F.size("lines") > 1)
     small = together.select("lines", F.explode("lines").alias("x")).select("x", F.explode("lines").alias("y"))
-    similar = settled.union(verified(pairs.filter(possible(threshold)).union(small.filter(possible(threshold))), "others"))
+    similar = settled.union(verified(pairs.filter(possible(threshold)).union(small.filter(possible(threshold))), "others", SHARED))
 
     similar = attachable(stored(lines.join(similar.withColumnRenamed("x", "at"), "at").select(
         "same", F.lit(True).alias("similar")).distinct(), "dedup-similar"))
