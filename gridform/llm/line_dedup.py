@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from gridform.llm.tables import attachable, stored
 
 CELLS = 65_536
-CROWD, SAMPLED = 16, 8
+CROWD, SAMPLED = 64, 8
 """A token with ``CROWD`` lines in one of ``SAMPLED`` parts of all lines is crowded."""
 SHARED = 2
 """Tokens that lines must share early.  Similar lines whose tokens differ have four in common at least."""
