@@ -42,11 +42,6 @@ def upcoming_games(opponents: DataFrame, lines: DataFrame, through_week: int | N
     )
 
 
-def join_labels(history: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pair form with the same player's result for that week (inner)."""
-    return history.join(labels, [*SLICE, "player_id", "week"], "inner")
-
-
 def join_defense_form(rows: DataFrame, defense: DataFrame, how: str = "left") -> DataFrame:
     """Attach the opposing defense's form for the row's week by slice, def_team
     and week; a null ``def_team`` never matches."""

@@ -16,6 +16,7 @@ from gridform.operators import filters, joins, windows
 from gridform.operators.defense_rating import schedule_adjusted_defense
 from gridform.operators.kickoff_form import form_known_at_kickoff
 from gridform.operators.ranking import rank_within, total_order
+from gridform.operators.role_periods import player_role_periods
 from gridform.operators.usage import SHARES, player_usage_share
 from gridform.plans import datasets
 from gridform.plans.context import StatData
@@ -36,14 +37,14 @@ def filter_position_job(spark: SparkSession, base_dir: str, position: str = "WR"
 
 def filter_week_job(spark: SparkSession, base_dir: str, week: int | None = None) -> DataFrame:
     """Lines of one week per slice; by default each slice's latest week."""
-    lines = filters.filter_week(StatData(spark, base_dir).slice_lines(), week)
+    lines = filters.filter_week(StatData(spark, base_dir).feature_lines(), week)
     return lines.select(*SLICE, "player_id", "week")
 
 
 def history_through_job(spark: SparkSession, base_dir: str, through_week: int | None = None,
                         scoring: str = "ppr") -> DataFrame:
     """Slice lines up to each slice's cutoff, with their points."""
-    lines = filters.history_through(StatData(spark, base_dir).slice_lines(scoring), through_week)
+    lines = filters.history_through(StatData(spark, base_dir).feature_lines(scoring), through_week)
     return lines.select(*SLICE, "player_id", "week", "fp")
 
 
@@ -101,7 +102,7 @@ def player_form_history_job(spark: SparkSession, base_dir: str, scoring: str = "
 def player_form_snapshot_job(spark: SparkSession, base_dir: str, scoring: str = "ppr",
                              through_week: int | None = None) -> DataFrame:
     """Each player's current form as of the cutoff."""
-    return windows.player_form_snapshot(StatData(spark, base_dir).slice_lines(scoring), through_week)
+    return windows.player_form_snapshot(StatData(spark, base_dir).feature_lines(scoring), through_week)
 
 
 def target_labels_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
@@ -117,7 +118,7 @@ def schedule_opponents_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def upcoming_games_job(spark: SparkSession, base_dir: str, through_week: int | None = None) -> DataFrame:
     """Next week's games of every slice."""
     data = StatData(spark, base_dir)
-    return joins.upcoming_games(joins.schedule_opponents(data.schedule()), data.slice_lines(), through_week)
+    return joins.upcoming_games(joins.schedule_opponents(data.schedule()), data.feature_lines(), through_week)
 
 
 def join_defense_form_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
@@ -278,7 +279,7 @@ def defense_trend(allowed: DataFrame) -> DataFrame:
 def defense_trend_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
     """Whether each defense has been allowing more or fewer points to a position
     as the season went on."""
-    return defense_trend(agg.points_allowed(StatData(spark, base_dir).slice_lines(scoring)))
+    return defense_trend(agg.points_allowed(StatData(spark, base_dir).feature_lines(scoring)))
 
 
 def player_usage_share_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -299,3 +300,8 @@ def form_known_at_kickoff_job(spark: SparkSession, base_dir: str, scoring: str =
 def schedule_adjusted_defense_job(spark: SparkSession, base_dir: str, scoring: str = "ppr") -> DataFrame:
     """Points each defense allows to a position, corrected for the offenses faced."""
     return schedule_adjusted_defense(StatData(spark, base_dir).slice_lines(scoring))
+
+
+def player_role_periods_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each player's season cut where the workload changed."""
+    return player_role_periods(StatData(spark, base_dir).slice_lines())

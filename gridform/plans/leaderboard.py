@@ -18,6 +18,8 @@ from gridform import POSITIONS, SLICE
 from gridform.functions.positions import ALL_METRICS, base_columns, metrics_for, position_metric_columns
 from gridform.functions.scoring import points, resolve_scoring
 from gridform.operators.aggregates import available_values
+from gridform.operators.board_history import leaderboard_history
+from gridform.operators.draft_value import draft_value_board
 from gridform.operators.filters import filter_position
 from gridform.operators.ranking import check_n, number_rows, points_order, top_n, top_n_within, total_order
 from gridform.plans.context import StatData
@@ -79,7 +81,7 @@ def weekly_leaderboard(
         )
     if week is None:
         week = int(latest)
-        log.info("No week asked for: ranking week %s, the last with data.", week)
+        log.warning("No week asked for: ranking week %s, the last with data.", week)
     elif at_position.where(F.col("week") == int(week)).limit(1).count() == 0:
         present = [r["week"] for r in available_values(at_position, "week", []).collect()]
         raise ValueError(
@@ -157,14 +159,18 @@ def leaderboard_export_lines(lines: DataFrame, n: int = 10) -> DataFrame:
     return render_cells(shown, cells, headers, slots, order_by=["rank"], group_by=keys)
 
 
-def season_points_leaders(lines: DataFrame, n: int = 10) -> DataFrame:
-    """Per slice, the ``n`` players with the most points over the season."""
-    totals = lines.groupBy(*SLICE, "player_id").agg(
+def season_totals(lines: DataFrame) -> DataFrame:
+    """Points and games of every player over a slice's season."""
+    return lines.groupBy(*SLICE, "player_id").agg(
         F.coalesce(F.sum("fp"), F.lit(0.0)).alias("total_fp"),
         F.count(F.lit(1)).alias("games"),
         F.max_by("player_name", "week").alias("player_name"),
     )
-    ranked = top_n_within(totals, SLICE, total_order("total_fp"), n)
+
+
+def season_points_leaders(lines: DataFrame, n: int = 10) -> DataFrame:
+    """Per slice, the ``n`` players with the most points over the season."""
+    ranked = top_n_within(season_totals(lines), SLICE, total_order("total_fp"), n)
     return ranked.select(*SLICE, "rank", "player_id", "player_name", "games", "total_fp")
 
 
@@ -267,3 +273,15 @@ def season_points_leaders_job(spark: SparkSession, base_dir: str, n: int = 10,
 def scoring_rank_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly rank of every line under PPR and standard scoring."""
     return scoring_rank_comparison(StatData(spark, base_dir).slice_lines("ppr"))
+
+
+def leaderboard_history_job(spark: SparkSession, base_dir: str, n: int = 10, scoring: str = "ppr") -> DataFrame:
+    """Every past state of every weekly leaderboard, as the feed had it."""
+    return leaderboard_history(StatData(spark, base_dir).tables.feed, n, scoring)
+
+
+def draft_value_board_job(spark: SparkSession, base_dir: str, managers: int = 12, scoring: str = "ppr") -> DataFrame:
+    """Every league season's players by their points above a replacement player."""
+    work_dir(spark)
+    totals = season_totals(StatData(spark, base_dir).slice_lines(scoring)).checkpoint()
+    return draft_value_board(totals, managers)

@@ -23,7 +23,7 @@ from gridform.operators.aggregates import available_values, latest_week
 from gridform.operators.joins import schedule_opponents, upcoming_games
 from gridform.operators.ranking import check_n, points_order, rank_within, top_n, top_n_within
 from gridform.plans import datasets
-from gridform.plans.context import StatData
+from gridform.plans.context import FEATURE_LINE_COLUMNS, StatData
 from gridform.plans.curation import league_scoring_resolution, stat_points_columns, warn_fallbacks
 from gridform.plans.leaderboard import DEFAULT_LEAGUE
 from gridform.session import scratch_path, work_dir
@@ -240,7 +240,8 @@ def league_default_projections_job(spark: SparkSession, base_dir: str, n: int =
     data = StatData(spark, base_dir)
     resolution = league_scoring_resolution(data.tables.leagues, stat_points_columns(spark, base_dir))
     warn_fallbacks(resolution)
-    lines = league_lines(data.lines(), resolution)
+    work_dir(spark)
+    lines = league_lines(data.lines(), resolution).select(*FEATURE_LINE_COLUMNS, "points_column").checkpoint()
     ranked = project_all(lines, data.schedule(), n)
     columns = lines.select("league_id", "points_column").distinct()
     return ranked.join(columns, "league_id", "left").select(*PROJECTION_COLUMNS, "rank", "points_column")
@@ -300,7 +301,7 @@ def feature_importances_job(spark: SparkSession, base_dir: str, scoring: str = "
 def mean_abs_error_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean absolute error per slice of a naive projection (twice the last game's
     points) on the training rows; the same measure serves real predictions."""
-    training = datasets.training_set(StatData(spark, base_dir).slice_lines("ppr"))
+    training = datasets.training_set(StatData(spark, base_dir).feature_lines("ppr"))
     naive = training.withColumn(PREDICTION, 2 * F.col("fp_prev1"))
     return mean_abs_error(naive)
 
