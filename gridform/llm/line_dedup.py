@@ -1,10 +1,11 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
-An exact set-similarity join.  A line's tokens are its distinct words, put in
-order of rarity.  Two lines with a Jaccard similarity of at least ``t`` share ``s``
-tokens within the first ``n - ceil(t n) + s`` of their ``n`` tokens, and the shorter
-one has them earlier still, within its first ``n - ceil(2 t n / (1 + t)) + s``.  Only
-lines that share two such tokens are compared.  Their lengths, the token's positions
+An exact set-similarity join.  A line's tokens are its five-word windows, or all
+its words as one token if it has fewer than five, put in order of rarity.  Two
+lines with a Jaccard similarity of at least ``t`` share a token within the first
+``n - ceil(t n) + 1`` of their ``n`` tokens, and the shorter one has it earlier still,
+within its first ``n - ceil(2 t n / (1 + t)) + 1``.  Only lines that share such a
+token are compared.  Their lengths, the token's positions
 and a 64-bit sketch of their tokens rule out most pairs: bits in which two
 sketches differ stand for tokens that only one line has.  The full token sets
 decide the rest.
@@ -27,48 +28,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridform.llm.tables import attachable, stored
+from gridform.llm.words import WINDOW, with_window_hashes
 
 CELLS = 65_536
 CROWD, SAMPLED = 64, 8
 """A token with ``CROWD`` lines in one of ``SAMPLED`` parts of all lines is crowded."""
-SHARED = 2
-"""Tokens that lines must share early.  Similar lines whose tokens differ have four in common at least."""
 THRESHOLD = 0.8
 BLANKS = "\t\x0b\x0c\r"
 """White space besides the space and the line break."""
-LARGE_DICTIONARY = {"parquet.dictionary.page.size": str(32 << 20)}
-"""Words repeat, so their hashes take a third of the space with a dictionary of all."""
 
 
-def _spaced(text: str) -> Column:
-    """The text with spaces for all white space within lines: splitting at a plain
-    character is several times cheaper than at a pattern."""
-    return reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), BLANKS, F.col(text))
+def token_lines(docs: DataFrame) -> DataFrame:
+    """``at`` (doc_id, line_no) and ``tokens``, as 64-bit hashes, for every line; blank
+    lines have none."""
+    # Splitting at a plain space is several times cheaper than at a pattern.
+    text = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), BLANKS, F.col("text"))
+    lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    split = lines.select(F.struct("doc_id", "line_no").alias("at"), F.array_remove(F.split("line", " "), "").alias("words"))
+    tokens = F.when(F.size("words") >= WINDOW, F.col("tokens")).when(F.size("words") > 0, F.array(F.xxhash64("words"))).otherwise(F.array())
+    return with_window_hashes(split, "words", "tokens").select("at", tokens.alias("tokens"))
 
 
-def rarity_order(docs: DataFrame) -> Column:
+def rarity_order(lines: DataFrame) -> Column:
     """The place of each hash cell, in the upper 16 bits, when cells are ordered by
-    how many words of all texts they hold."""
-    words = docs.select(F.explode(F.split(F.replace(_spaced("text"), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(CELLS - 1).cast("int").alias("cell")).count().collect()
+    their token count."""
+    counts = lines.select(F.explode("tokens").alias("token")).groupBy(
+        F.col("token").bitwiseAND(CELLS - 1).cast("int").alias("cell")).count().collect()
     places = [0] * CELLS
     for place, (cell, _) in enumerate(sorted(counts, key=lambda row: (row[1], row[0]))):
         places[cell] = place - CELLS // 2 << 48
     return F.split(F.lit(",".join(map(str, places))), ",").cast("array<bigint>")
 
 
-def token_lines(docs: DataFrame, places: Column) -> DataFrame:
-    """``at`` (doc_id, line_no) and ``tokens``, its distinct words from rare to
-    frequent, for every line; blank lines have none.
+def in_order(lines: DataFrame, places: Column) -> DataFrame:
+    """``lines`` with distinct ``tokens`` sorted from rare to frequent.
 
-    A word's token is its 64-bit hash.  The low 16 bits are its cell; replacing them
-    by the cell's place, in front, loses nothing and makes the numeric order the
-    order of rarity.
+    A token's low 16 bits are its cell; replacing them by the cell's place, in
+    front, loses nothing and makes the numeric order the order of rarity.
     """
-    lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split(_spaced("text"), "\n")).alias("line_no", "line"))
-    token = lambda hashed: F.get(places, hashed.bitwiseAND(CELLS - 1).cast("int")).bitwiseOR(F.shiftrightunsigned(hashed, 16))
-    hashes = F.array_remove(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
-    return lines.select(F.struct("doc_id", "line_no").alias("at"), F.sort_array(F.array_distinct(F.transform(hashes, token))).alias("tokens"))
+    place = lambda token: F.get(places, token.bitwiseAND(CELLS - 1).cast("int"))
+    recoded = F.transform(F.array_distinct("tokens"), lambda t: place(t).bitwiseOR(F.shiftrightunsigned(t, 16)))
+    return lines.withColumn("tokens", F.sort_array(recoded))
 
 
 def sketch(tokens: str) -> Column:
@@ -84,8 +84,8 @@ def least_overlap(n: Column, m: Column, threshold: float) -> Column:
 
 def early(n: str, i: str, threshold: float) -> Column:
     """Whether position ``i`` is one where the shorter line of a similar pair, or
-    either of two equally long ones, must hold its first shared tokens."""
-    return F.col(i) < F.col(n) - least_overlap(F.col(n), F.col(n), threshold) + SHARED
+    either of two equally long ones, must hold its first shared token."""
+    return F.col(i) < F.col(n) - least_overlap(F.col(n), F.col(n), threshold) + 1
 
 
 def possible(threshold: float) -> Column:
@@ -94,37 +94,35 @@ def possible(threshold: float) -> Column:
     n, m = F.col("x.n"), F.col("y.n")
     beyond, needed = F.least(n - F.col("x.i"), m - F.col("y.i")), least_overlap(n, m, threshold)
     apart = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
-    return ((F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9) & (beyond > needed - SHARED) & (apart <= n + m - 2 * needed)
+    return ((F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9) & (beyond >= needed) & (apart <= n + m - 2 * needed)
             & (F.col("x.at") > F.col("y.at")))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id`` and ``removed``: the numbers (from 0) of its lines that repeat
     an earlier line, in order of ``doc_id`` and line."""
-    texts = docs.select("doc_id", "text")
-    lines = stored(token_lines(texts, rarity_order(texts)), "dedup-tokens", **LARGE_DICTIONARY).filter(F.size("tokens") > 0)
-    lines = lines.withColumn("same", F.xxhash64("tokens"))
+    tokens = stored(token_lines(docs.select("doc_id", "text")), "dedup-tokens").filter(F.size("tokens") > 0)
+    n = F.size("tokens")
+    prefix = F.slice("tokens", 1, (n - F.ceil(n * threshold - 1e-9) + 1).cast("int"))
+    lines = stored(in_order(tokens, rarity_order(tokens)).select(
+        "at", F.xxhash64("tokens").alias("same"), n.alias("n"), sketch("tokens").alias("sketch"), prefix.alias("prefix")), "dedup-lines")
     copied = attachable(stored(lines.groupBy("same").agg(F.min("at").alias("first"), F.max("at").alias("last"))
                                .filter("first < last").drop("last"), "dedup-copied-lines"))
-
     with_first = lines.join(copied, "same", "left")
     distinct = with_first.filter("first IS NULL").union(with_first.filter("at = first").dropDuplicates(["at"]))
-    n = F.size("tokens")
-    prefix = F.slice("tokens", 1, (n - F.ceil(n * threshold - 1e-9) + SHARED).cast("int"))
-    distinct = stored(distinct.select("at", n.alias("n"), sketch("tokens").alias("sketch"), prefix.alias("prefix")), "dedup-prefixes")
 
     held = distinct.select("at", "n", "sketch", F.posexplode("prefix").alias("i", "token"))
     index = held.select("token", F.struct("at", "n", "i", "sketch").alias("x"))
     sample = held.filter(F.pmod(F.xxhash64("at"), F.lit(SAMPLED)) == 0)
     crowds = attachable(stored(sample.groupBy("token").count().filter(F.col("count") >= CROWD).select("token"), "dedup-crowded-tokens"))
 
-    def verified(pairs: DataFrame, name: str, least: int = 1) -> DataFrame:
-        """The lines ``x`` that are similar to their ``y``, of ``pairs`` found ``least``
-        times or more."""
-        pairs = pairs.filter(possible(threshold)).groupBy(F.col("x.at").alias("x"), F.col("y.at").alias("y")).count()
-        pairs = stored(pairs.filter(F.col("count") >= least).drop("count"), f"dedup-{name}-pairs")
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        """The lines ``x`` of ``pairs`` that are similar to their ``y``."""
+        pairs = stored(pairs.filter(possible(threshold)).select(F.col("x.at").alias("x"), F.col("y.at").alias("y")).distinct(),
+                       f"dedup-{name}-pairs")
         members = attachable(stored(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct(), f"dedup-{name}-members"))
-        sets = stored(lines.select("at", "tokens").join(members, "at", "left_semi").dropDuplicates(["at"]), f"dedup-{name}-sets")
+        sets = tokens.join(members, "at", "left_semi").select("at", F.array_distinct("tokens").alias("tokens"))
+        sets = stored(sets.dropDuplicates(["at"]), f"dedup-{name}-sets")
         side = lambda name: sets.select(F.col("at").alias(name), F.col("tokens").alias(f"{name}_tokens"))
         common = F.size(F.array_intersect("x_tokens", "y_tokens"))
         similar = common >= least_overlap(F.size("x_tokens"), F.size("y_tokens"), threshold)
@@ -146,7 +144,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     # The lines of all other tokens are few enough to meet in a row.
     together = index.join(crowds, "token", "left_anti").groupBy("token").agg(F.collect_list("x").alias("lines")).filter(F.size("lines") > 1)
     small = together.select("lines", F.explode("lines").alias("x")).select("x", F.explode("lines").alias("y"))
-    similar = settled.union(verified(pairs.filter(possible(threshold)).union(small.filter(possible(threshold))), "others", SHARED))
+    similar = settled.union(verified(pairs.filter(possible(threshold)).union(small.filter(possible(threshold))), "others"))
 
     similar = attachable(stored(lines.join(similar.withColumnRenamed("x", "at"), "at").select(
         "same", F.lit(True).alias("similar")).distinct(), "dedup-similar"))
@@ -159,8 +157,7 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     """``docs`` with each text cut to its lines that repeat no earlier one, and
     ``removed_lines``, the numbers of the lines taken out (null: none).
 
-    Lines are compared by their distinct words, cut at white space and as
-    written; earlier is what has the smaller ``doc_id`` or line number.  Blank
+    Lines are compared by their words, cut at white space and as written; earlier is what has the smaller ``doc_id`` or line number.  Blank
     lines always stay, as do null texts and rows without a ``doc_id``.  Rows that
     share a ``doc_id`` are one document: their copies of a line are treated alike.
     Texts and lines of any length are compared whole.  An empty table stays one.

@@ -19,7 +19,7 @@ def repeats(texts):
     expected, seen = {}, []
     for doc, text in enumerate(texts):
         for number, line in enumerate((text or "").split("\n")):
-            if own := frozenset(line.split()):
+            if own := shingles(line.split()) or frozenset([tuple(line.split())] if line.split() else []):
                 if any(len(own & other) >= 0.8 * len(own | other) - 1e-9 for other in seen):
                     expected.setdefault(doc, []).append(number)
                 seen.append(own)
@@ -48,6 +48,7 @@ def test_repeated_lines_of_few_words_and_templates(table):
     lines = [" ".join(draw.choices("abcdefghijkl", k=draw.randint(1, 14))) for _ in range(250)]
     lines += [f"user{i} has joined the chat room just now today" for i in range(40)]
     lines += [f"user{i} left room{i} at {i}pm after a long and friendly chat with everybody" for i in range(40)]
+    lines += [f"{i} {' '.join('abcdefghijklmnopqrstuvwxyz')}" for i in range(40)]
     draw.shuffle(lines)
     texts = ["\n".join(lines[i : i + 5]) for i in range(0, len(lines), 5)]
     assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(table(texts)).collect()} == repeats(texts)
