@@ -5,13 +5,11 @@ its words as one token if it has fewer than five, put in order of rarity.  Two
 lines with a Jaccard similarity of at least ``t`` share a token within the first
 ``n - ceil(t n) + 1`` of their ``n`` tokens, and the shorter one has it earlier still,
 within its first ``n - ceil(2 t n / (1 + t)) + 1``.  Only lines that share such a
-token are compared.  Their lengths, the token's positions
-and a 64-bit sketch of their tokens rule out most pairs: bits in which two
-sketches differ stand for tokens that only one line has.  The full token sets
-decide the rest.
+token are compared.  Their lengths and the token's positions rule out most pairs,
+and the full token sets decide the rest.
 
 Rarity comes from token counts in a fixed number of hash cells.  Any order
-gives the same result; counting keeps frequent words out of the prefixes.
+gives the same result; counting keeps frequent passages out of the prefixes.
 
 Large groups of similar lines never form all their pairs.  Equal token sets are
 one line first.  Where a crowd of lines shares a prefix token, each meets only the
@@ -31,8 +29,8 @@ from gridform.llm.tables import attachable, stored
 from gridform.llm.words import WINDOW, with_window_hashes
 
 CELLS = 65_536
-CROWD, SAMPLED = 64, 8
-"""A token with ``CROWD`` lines in one of ``SAMPLED`` parts of all lines is crowded."""
+CROWD = 512
+"""Lines from which a shared token's lines meet the earliest ones first."""
 THRESHOLD = 0.8
 BLANKS = "\t\x0b\x0c\r"
 """White space besides the space and the line break."""
@@ -71,12 +69,6 @@ def in_order(lines: DataFrame, places: Column) -> DataFrame:
     return lines.withColumn("tokens", F.sort_array(recoded))
 
 
-def sketch(tokens: str) -> Column:
-    """A number whose bits are those that the tokens' last six bits name."""
-    bit = lambda token: F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, token: bits.bitwiseOR(bit(token)))
-
-
 def least_overlap(n: Column, m: Column, threshold: float) -> Column:
     """Tokens that sets of these sizes must share to be similar."""
     return F.ceil((n + m) * (threshold / (1 + threshold)) - 1e-9)
@@ -89,12 +81,11 @@ def early(n: str, i: str, threshold: float) -> Column:
 
 
 def possible(threshold: float) -> Column:
-    """Whether ``x``, a later line, may be similar to ``y``, by their sizes ``n``, the
-    position ``i`` of a token that both hold, and their sketches."""
+    """Whether ``x``, a later line, may be similar to ``y``, by their sizes ``n``, and the
+    position ``i`` of a token that both hold."""
     n, m = F.col("x.n"), F.col("y.n")
     beyond, needed = F.least(n - F.col("x.i"), m - F.col("y.i")), least_overlap(n, m, threshold)
-    apart = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
-    return ((F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9) & (beyond >= needed) & (apart <= n + m - 2 * needed)
+    return ((F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9) & (beyond >= needed)
             & (F.col("x.at") > F.col("y.at")))
 
 
@@ -105,16 +96,17 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     n = F.size("tokens")
     prefix = F.slice("tokens", 1, (n - F.ceil(n * threshold - 1e-9) + 1).cast("int"))
     lines = stored(in_order(tokens, rarity_order(tokens)).select(
-        "at", F.xxhash64("tokens").alias("same"), n.alias("n"), sketch("tokens").alias("sketch"), prefix.alias("prefix")), "dedup-lines")
+        "at", F.xxhash64("tokens").alias("same"), n.alias("n"), prefix.alias("prefix")), "dedup-lines")
     copied = attachable(stored(lines.groupBy("same").agg(F.min("at").alias("first"), F.max("at").alias("last"))
                                .filter("first < last").drop("last"), "dedup-copied-lines"))
     with_first = lines.join(copied, "same", "left")
     distinct = with_first.filter("first IS NULL").union(with_first.filter("at = first").dropDuplicates(["at"]))
 
-    held = distinct.select("at", "n", "sketch", F.posexplode("prefix").alias("i", "token"))
-    index = held.select("token", F.struct("at", "n", "i", "sketch").alias("x"))
-    sample = held.filter(F.pmod(F.xxhash64("at"), F.lit(SAMPLED)) == 0)
-    crowds = attachable(stored(sample.groupBy("token").count().filter(F.col("count") >= CROWD).select("token"), "dedup-crowded-tokens"))
+    index = distinct.select("at", "n", F.posexplode("prefix").alias("i", "token"))
+    # Most tokens are in one line only; counting them first keeps those out of the shuffles.
+    shared = stored(index.groupBy("token").agg(F.count("*").alias("lines"), F.max(early("n", "i", threshold)).alias("early"))
+                    .filter("lines > 1 AND early").drop("early"), "dedup-shared-tokens")
+    found = stored(index.join(attachable(shared), "token").select("token", "lines", F.struct("at", "n", "i").alias("x")), "dedup-found")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The lines ``x`` of ``pairs`` that are similar to their ``y``."""
@@ -131,7 +123,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     def left_open(lines: DataFrame, settled: DataFrame) -> DataFrame:
         return lines.join(attachable(settled.select(F.col("x").alias("done"))), F.col("x.at") == F.col("done"), "left_anti")
 
-    crowded = stored(index.join(crowds, "token").withColumn("n", F.col("x.n")), "dedup-crowded")
+    crowded = found.filter(F.col("lines") >= CROWD).withColumn("n", F.col("x.n"))
     earliest = crowded.groupBy("token").agg(F.min("x").alias("y"))
     settled = verified(crowded.join(earliest, "token"), "first")
     earliest = crowded.groupBy("token", "n").agg(F.min("x").alias("y"))
@@ -142,7 +134,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     others = crowded.select("token", ways, F.col("x").alias("y"))
     pairs = left_open(crowded, settled).withColumn("x_early", is_early).join(others, ["token", "x_early"]).select("x", "y")
     # The lines of all other tokens are few enough to meet in a row.
-    together = index.join(crowds, "token", "left_anti").groupBy("token").agg(F.collect_list("x").alias("lines")).filter(F.size("lines") > 1)
+    together = found.filter(F.col("lines") < CROWD).groupBy("token").agg(F.collect_list("x").alias("lines"))
     small = together.select("lines", F.explode("lines").alias("x")).select("x", F.explode("lines").alias("y"))
     similar = settled.union(verified(pairs.filter(possible(threshold)).union(small.filter(possible(threshold))), "others"))
 
@@ -157,9 +149,9 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     """``docs`` with each text cut to its lines that repeat no earlier one, and
     ``removed_lines``, the numbers of the lines taken out (null: none).
 
-    Lines are compared by their words, cut at white space and as written; earlier is what has the smaller ``doc_id`` or line number.  Blank
-    lines always stay, as do null texts and rows without a ``doc_id``.  Rows that
-    share a ``doc_id`` are one document: their copies of a line are treated alike.
+    Lines are compared by their words, cut at white space and as written; earlier
+    is what has the smaller ``doc_id`` or line number.  Blank lines always stay, as
+    do null texts and rows without a ``doc_id``.  Rows that share a ``doc_id`` are one document: their copies of a line are treated alike.
     Texts and lines of any length are compared whole.  An empty table stays one.
     A column ``removed_lines`` is replaced; others pass through.
     """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from corpus_words import prose
 
 from gridform.llm import line_dedup, ngram_join, source_mix
@@ -42,7 +43,9 @@ def test_repeated_lines_equal_brute_force(table):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_repeated_lines_of_few_words_and_templates(table):
+@pytest.mark.parametrize("crowd", [4, 512])
+def test_repeated_lines_of_few_words_and_templates(table, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
     # Few different words make many lines that share tokens; templates differ in one to three words.
     draw = random.Random(4)
     lines = [" ".join(draw.choices("abcdefghijkl", k=draw.randint(1, 14))) for _ in range(250)]
