@@ -50,8 +50,8 @@ def token_lines(docs: DataFrame) -> DataFrame:
 def rarity_order(lines: DataFrame) -> Column:
     """The place of each hash cell, in the upper 16 bits, when cells are ordered by
     their token count."""
-    counts = lines.select(F.explode("tokens").alias("token")).groupBy(
-        F.col("token").bitwiseAND(CELLS - 1).cast("int").alias("cell")).count().collect()
+    token = F.explode_outer("tokens").alias("token")  # explode() would compute the tokens twice, to find empty lines
+    counts = lines.select(token).groupBy(F.col("token").bitwiseAND(CELLS - 1).cast("int").alias("cell")).count().na.drop().collect()
     places = [0] * CELLS
     for place, (cell, _) in enumerate(sorted(counts, key=lambda row: (row[1], row[0]))):
         places[cell] = place - CELLS // 2 << 48
@@ -92,11 +92,12 @@ def possible(threshold: float) -> Column:
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id`` and ``removed``: the numbers (from 0) of its lines that repeat
     an earlier line, in order of ``doc_id`` and line."""
-    tokens = stored(token_lines(docs.select("doc_id", "text")), "dedup-tokens").filter(F.size("tokens") > 0)
+    texts = docs.select("doc_id", "text")
+    tokens = token_lines(texts)
     n = F.size("tokens")
     prefix = F.slice("tokens", 1, (n - F.ceil(n * threshold - 1e-9) + 1).cast("int"))
     lines = stored(in_order(tokens, rarity_order(tokens)).select(
-        "at", F.xxhash64("tokens").alias("same"), n.alias("n"), prefix.alias("prefix")), "dedup-lines")
+        "at", F.xxhash64("tokens").alias("same"), n.alias("n"), prefix.alias("prefix")), "dedup-lines").filter("n > 0")
     copied = attachable(stored(lines.groupBy("same").agg(F.min("at").alias("first"), F.max("at").alias("last"))
                                .filter("first < last").drop("last"), "dedup-copied-lines"))
     with_first = lines.join(copied, "same", "left")
@@ -113,7 +114,10 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         pairs = stored(pairs.filter(possible(threshold)).select(F.col("x.at").alias("x"), F.col("y.at").alias("y")).distinct(),
                        f"dedup-{name}-pairs")
         members = attachable(stored(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct(), f"dedup-{name}-members"))
-        sets = tokens.join(members, "at", "left_semi").select("at", F.array_distinct("tokens").alias("tokens"))
+        # Full token sets take more room than the texts, so only those of these lines are made again.
+        needed = attachable(stored(members.select("at.doc_id").distinct(), f"dedup-{name}-documents"))
+        sets = token_lines(texts.join(needed, "doc_id", "left_semi")).join(members, "at", "left_semi").select(
+            "at", F.array_distinct("tokens").alias("tokens"))
         sets = stored(sets.dropDuplicates(["at"]), f"dedup-{name}-sets")
         side = lambda name: sets.select(F.col("at").alias(name), F.col("tokens").alias(f"{name}_tokens"))
         common = F.size(F.array_intersect("x_tokens", "y_tokens"))
