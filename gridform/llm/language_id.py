@@ -15,13 +15,13 @@ the lowest hash of their id.  Every text is classified whole.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ HALFWAY = 400
 OUTLIERS = 0.005
 """Share of the labelled texts that lie beyond the bound."""
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 # Capital letters become small ones; digits and ASCII marks become spaces.
 PLAIN = np.arange(256, dtype=np.uint32)

@@ -118,7 +118,7 @@ def test_long_texts_in_no_learned_language_are_rejected(spark, table):
 
 
 def test_languages_of_odd_texts(table):
-    labelled = table(["the cat and the dog"] * 12 + [None, "", "12 34 !"], lang=["en"] * 12 + [None] * 3)
+    labelled = table(["the cat and the dog"] * 12 + [None, "", "12 34 !", "½ ²"], lang=["en"] * 12 + [None] * 4)
     rows = {r.doc_id: r for r in language_id.identify_languages(labelled, language_id.fit_languages(labelled)).collect()}
     assert rows[0].lang_pred == "en" and not rows[0].rejected and 0 < rows[0].score <= 1
-    assert all((rows[i].lang_pred, rows[i].score, rows[i].rejected) == ("und", 0.0, True) for i in (12, 13, 14))
+    assert all((rows[i].lang_pred, rows[i].score, rows[i].rejected) == ("und", 0.0, True) for i in (12, 13, 14, 15))
