@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridform.llm.tables import attachable, stored
-from gridform.llm.words import WINDOW, with_window_hashes
+from gridform.llm.words import WINDOW, window_hash, with_window_hashes
 
 CELLS = 65_536
 CROWD = 512
@@ -36,22 +36,35 @@ BLANKS = "\t\x0b\x0c\r"
 """White space besides the space and the line break."""
 
 
-def token_lines(docs: DataFrame) -> DataFrame:
-    """``at`` (doc_id, line_no) and ``tokens``, as 64-bit hashes, for every line; blank
-    lines have none."""
+def line_words(docs: DataFrame) -> DataFrame:
+    """``at`` (doc_id, line_no) and ``words`` of every line."""
     # Splitting at a plain space is several times cheaper than at a pattern.
     text = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), BLANKS, F.col("text"))
     lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    split = lines.select(F.struct("doc_id", "line_no").alias("at"), F.array_remove(F.split("line", " "), "").alias("words"))
+    return lines.select(F.struct("doc_id", "line_no").alias("at"), F.array_remove(F.split("line", " "), "").alias("words"))
+
+
+def with_tokens(lines: DataFrame) -> DataFrame:
+    """``at`` and ``tokens``, as 64-bit hashes, of lines with ``words``; blank lines have
+    none."""
     tokens = F.when(F.size("words") >= WINDOW, F.col("tokens")).when(F.size("words") > 0, F.array(F.xxhash64("words"))).otherwise(F.array())
-    return with_window_hashes(split, "words", "tokens").select("at", tokens.alias("tokens"))
+    return with_window_hashes(lines, "words", "tokens").select("at", tokens.alias("tokens"))
+
+
+def single_tokens(lines: DataFrame) -> DataFrame:
+    """The ``token`` values of ``with_tokens``, a row each, and null for a blank line.
+    Without arrays of hashes this runs as compiled code, in half the time."""
+    n = F.size("words")
+    starts = F.when(n > 0, F.sequence(F.lit(0), F.greatest(n - WINDOW, F.lit(0))))
+    return lines.select("words", F.explode_outer(starts).alias("start")).select(
+        F.when(F.col("start").isNotNull(), F.when(n >= WINDOW, window_hash("words", "start")).otherwise(F.xxhash64("words"))).alias("token"))
 
 
 def rarity_order(lines: DataFrame) -> Column:
     """The place of each hash cell, in the upper 16 bits, when cells are ordered by
     their token count."""
-    token = F.explode_outer("tokens").alias("token")  # explode() would compute the tokens twice, to find empty lines
-    counts = lines.select(token).groupBy(F.col("token").bitwiseAND(CELLS - 1).cast("int").alias("cell")).count().na.drop().collect()
+    cell = F.col("token").bitwiseAND(CELLS - 1).cast("int").alias("cell")
+    counts = single_tokens(lines).groupBy(cell).count().na.drop().collect()
     places = [0] * CELLS
     for place, (cell, _) in enumerate(sorted(counts, key=lambda row: (row[1], row[0]))):
         places[cell] = place - CELLS // 2 << 48
@@ -93,10 +106,10 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id`` and ``removed``: the numbers (from 0) of its lines that repeat
     an earlier line, in order of ``doc_id`` and line."""
     texts = docs.select("doc_id", "text")
-    tokens = token_lines(texts)
+    words = line_words(texts)
     n = F.size("tokens")
     prefix = F.slice("tokens", 1, (n - F.ceil(n * threshold - 1e-9) + 1).cast("int"))
-    lines = stored(in_order(tokens, rarity_order(tokens)).select(
+    lines = stored(in_order(with_tokens(words), rarity_order(words)).select(
         "at", F.xxhash64("tokens").alias("same"), n.alias("n"), prefix.alias("prefix")), "dedup-lines").filter("n > 0")
     copied = attachable(stored(lines.groupBy("same").agg(F.min("at").alias("first"), F.max("at").alias("last"))
                                .filter("first < last").drop("last"), "dedup-copied-lines"))
@@ -116,8 +129,8 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         members = attachable(stored(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct(), f"dedup-{name}-members"))
         # Full token sets take more room than the texts, so only those of these lines are made again.
         needed = attachable(stored(members.select("at.doc_id").distinct(), f"dedup-{name}-documents"))
-        sets = token_lines(texts.join(needed, "doc_id", "left_semi")).join(members, "at", "left_semi").select(
-            "at", F.array_distinct("tokens").alias("tokens"))
+        words = line_words(texts.join(needed, "doc_id", "left_semi")).join(members, "at", "left_semi")
+        sets = with_tokens(words).select("at", F.array_distinct("tokens").alias("tokens"))
         sets = stored(sets.dropDuplicates(["at"]), f"dedup-{name}-sets")
         side = lambda name: sets.select(F.col("at").alias(name), F.col("tokens").alias(f"{name}_tokens"))
         common = F.size(F.array_intersect("x_tokens", "y_tokens"))

@@ -34,3 +34,10 @@ def with_window_hashes(df: DataFrame, words: str, name: str) -> DataFrame:
                                   F.greatest(F.lit(0), F.size("_one") - WINDOW + 1)))
         .drop("_one", "_two", "_four")
     )
+
+
+def window_hash(words: str, start: str) -> Column:
+    """The hash that ``with_window_hashes`` gives the window from index ``start``."""
+    one = [F.xxhash64(F.get(words, F.col(start) + k)) for k in range(WINDOW)]
+    four = F.xxhash64(F.xxhash64(one[0], one[1]), F.xxhash64(one[2], one[3]))
+    return F.xxhash64(four, one[4])

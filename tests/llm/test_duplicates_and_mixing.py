@@ -43,6 +43,12 @@ def test_repeated_lines_equal_brute_force(table):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_single_tokens_are_those_of_the_lines(table):
+    words = line_dedup.line_words(table([None, "", "one\n\ntwo words", " ".join(prose(3, 12)), "a a a a a a a"]))
+    single = [row.token for row in line_dedup.single_tokens(words).collect() if row.token is not None]
+    assert sorted(single) == sorted(token for row in line_dedup.with_tokens(words).collect() for token in row.tokens)
+
+
 @pytest.mark.parametrize("crowd", [4, 512])
 def test_repeated_lines_of_few_words_and_templates(table, monkeypatch, crowd):
     monkeypatch.setattr(line_dedup, "CROWD", crowd)
