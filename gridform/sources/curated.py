@@ -1,12 +1,15 @@
 """A curated Parquet table kept as numbered, immutable snapshots.
 
-Each upsert writes a complete new snapshot folder ``snapshot=<n>-<id>``;
+Each write adds a snapshot folder ``snapshot=<n>-<id>``, partitioned by season;
 Spark's ``_SUCCESS`` marker commits it, and readers take the highest-numbered
-committed snapshot.  A write interrupted by a lost executor or driver leaves an
-uncommitted folder that readers ignore, so a re-run resumes from the last
-committed state.  Upserts here are idempotent (newest version wins per key), so
-replaying a batch after a failure cannot double count.  Snapshot rows are
-partitioned by season, so readers prune seasons they do not ask for.
+committed snapshot.  An upsert writes only the seasons that its batch touches.
+The others stay in the folders of earlier snapshots, which a list beside the new
+one, ``carried=<n>-<id>``, names; it is written first, so the marker commits both.
+
+A write interrupted by a lost executor or driver leaves an uncommitted folder that
+readers ignore, so a re-run resumes from the last committed state.  Upserts here
+are idempotent (newest version wins per key), so replaying a batch after a failure
+cannot double count.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SNAPSHOT = re.compile(r"^snapshot=(\d+)-[0-9a-f]+$")
 
@@ -49,9 +53,13 @@ def next_snapshot(spark: SparkSession, path: str) -> str:
 
 
 class CuratedTable:
-    """A keyed table under ``path`` that accepts idempotent upserts."""
+    """A keyed table under ``path`` that accepts idempotent upserts.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = ("season",)):
+    ``partition_by`` names a column of the key with few values, or is ``None`` for
+    a table that is always written whole.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = "season"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
@@ -60,23 +68,64 @@ class CuratedTable:
         snaps = committed_snapshots(self.spark, self.path)
         return snaps[-1] if snaps else None
 
+    def _files(self, folder: str) -> list[str]:
+        """Names of the partitions or data files in a snapshot folder."""
+        fs, root = _fs(self.spark, folder)
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def partitions(self) -> list[str]:
+        """The partition folders of the last committed snapshot, relative to the
+        table's path; upserts leave some in earlier snapshots."""
+        latest = self.latest()
+        if latest is None:
+            return []
+        snapshot = latest[1].rsplit("/", 1)[1]
+        folders = [f"{snapshot}/{name}" for name in self._files(latest[1]) if name.startswith(f"{self.partition_by}=")]
+        fs, carried = _fs(self.spark, self._carried(snapshot))
+        if fs.exists(carried):
+            folders += [row.value for row in self.spark.read.text(carried.toString()).collect()]
+        return sorted(folders, key=lambda folder: folder.rsplit("/", 1)[1])
+
+    def _carried(self, snapshot: str) -> str:
+        """Where the partitions that a snapshot takes over from earlier ones are listed."""
+        return f"{self.path}/{snapshot.replace('snapshot=', 'carried=', 1)}"
+
     def read(self) -> DataFrame | None:
-        """The last committed snapshot, or ``None`` before the first write."""
+        """The last committed snapshot, or ``None`` if there is none with rows."""
+        if folders := [f"{self.path}/{folder}" for folder in self.partitions()]:
+            return self.spark.read.option("basePath", self.path).parquet(*folders).drop("snapshot")
         latest = self.latest()
-        return self.spark.read.parquet(latest[1]) if latest else None
+        return self.spark.read.parquet(latest[1]) if latest and self._files(latest[1]) else None
+
+    def values(self, df: DataFrame) -> list:
+        """The partitions that ``df`` has rows of."""
+        return [row[0] for row in df.select(self.partition_by).distinct().collect()]
 
-    def write(self, df: DataFrame) -> str:
-        """Commit ``df`` as the next snapshot and return its folder."""
+    def write(self, df: DataFrame, only: list | None = None) -> str:
+        """Commit ``df`` as the next snapshot and return its folder.  With ``only``,
+        it replaces these partitions, must hold no others, and the rest stay."""
         folder = next_snapshot(self.spark, self.path)
         writer = df.write.mode("errorifexists")
         if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
+            writer = writer.partitionBy(self.partition_by)
+        if only is not None:
+            replaced = {f"{self.partition_by}={value}" for value in only}
+            kept = [name for name in self.partitions() if name.rsplit("/", 1)[1] not in replaced]
+            if kept:
+                names = self.spark.range(1).select(F.explode(F.array(*map(F.lit, kept))).alias("value"))
+                names.write.text(self._carried(folder.rsplit("/", 1)[1]))
         writer.parquet(folder)
         return folder
 
-    def upsert(self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> str:
-        """Combine the current snapshot with ``batch`` through ``reduce`` (which
-        must keep one row per key, newest version winning) and commit the result."""
+    def upsert(self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Combine ``batch`` with the rows of its partitions through ``reduce`` (which
+        must keep one row per key, newest version winning) and commit the result.
+        Other partitions are neither read nor written."""
+        touched = self.values(batch)
         current = self.read()
-        combined = batch if current is None else current.unionByName(batch.select(*current.columns))
-        return self.write(reduce(combined))
+        if current is None:
+            self.write(reduce(batch))
+        elif touched:
+            current = current.where(F.col(self.partition_by).isin(touched))
+            self.write(reduce(current.unionByName(batch.select(*current.columns))), touched)

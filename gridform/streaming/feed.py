@@ -9,7 +9,8 @@ applied, so the state keeps one entry per player-week (the size of the curated
 table itself; use the RocksDB state store on a cluster).
 
 Each micro-batch (``foreachBatch``) receives the keys whose aggregate changed
-and replaces those keys in a :class:`gridform.sources.curated.CuratedTable`;
+and replaces those keys in a :class:`gridform.sources.curated.CuratedTable`, where
+only the seasons of the batch are written again, in the table as in the views;
 then every registered view is recomputed for the slices the batch touched
 (including a slice a restated line left) and replaced there.  The touched slices
 are stored before the table changes, so a batch replayed after a stop between
@@ -93,7 +94,7 @@ class FeedCuration:
         return CuratedTable(self.spark, self.table_path)
 
     def view_table(self, name: str) -> CuratedTable:
-        return CuratedTable(self.spark, f"{self.views_path}/{name}", partition_by=())
+        return CuratedTable(self.spark, f"{self.views_path}/{name}")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         """Apply one micro-batch of changed keys (idempotent)."""
@@ -101,16 +102,21 @@ class FeedCuration:
         try:
             table = self.table
             previous = table.read()
+            seasons = table.values(changed)
+            if previous is not None:
+                previous = previous.where(F.col("season").isin(seasons))
             touched = self._touched(previous, changed, epoch_id)
             if previous is not None:
                 kept = previous.join(changed.select(*LINE_KEY), list(LINE_KEY), "left_anti")
                 current = kept.select(*changed.columns).unionByName(changed)
             else:
                 current = changed
-            table.write(current)
-            lines = table.read()
+            if not seasons:
+                return
+            table.write(current, seasons)
+            lines = table.read().where(F.col("season").isin(seasons))
             for name, view in self.views.items():
-                self._refresh(name, view, lines, touched)
+                self._refresh(name, view, lines, touched, seasons)
             log.info("Applied feed batch %s", epoch_id)
         finally:
             changed.unpersist()
@@ -118,7 +124,7 @@ class FeedCuration:
     def _touched(self, previous: DataFrame | None, changed: DataFrame, epoch_id: int) -> DataFrame:
         """The slices that a batch's lines enter or leave.  A replayed batch finds
         them stored: the table may already hold its lines by then."""
-        stored = CuratedTable(self.spark, f"{self.checkpoint}/touched-slices/{epoch_id}", partition_by=())
+        stored = CuratedTable(self.spark, f"{self.checkpoint}/touched-slices/{epoch_id}", partition_by=None)
         if stored.latest() is None:
             touched = changed.select(*SLICE)
             if previous is not None:
@@ -127,14 +133,15 @@ class FeedCuration:
             stored.write(touched.distinct())
         return stored.read()
 
-    def _refresh(self, name: str, view: View, lines: DataFrame, touched: DataFrame) -> None:
+    def _refresh(self, name: str, view: View, lines: DataFrame, touched: DataFrame, seasons: list) -> None:
         target = self.view_table(name)
         fresh = view(lines.join(touched, list(SLICE), "left_semi"))
         old = target.read()
         if old is not None:
+            old = old.where(F.col("season").isin(seasons))
             kept = old.join(touched, list(SLICE), "left_anti").select(*fresh.columns)
             fresh = kept.unionByName(fresh)
-        target.write(fresh)
+        target.write(fresh, seasons)
 
     def run(self, feed: DataFrame, available_now: bool = True, processing_time: str | None = None):
         """Start the stream; with ``available_now`` it processes what has arrived

@@ -60,6 +60,22 @@ def test_merge_is_order_free_and_idempotent(spark, feed, order):
     assert_same_rows(again.toPandas(), expected.select(*FEED_COLUMNS).toPandas())
 
 
+def test_an_upsert_writes_only_its_seasons(spark):
+    rows = lambda season, *points: feed_frame(spark, [
+        feed_row(f"p{i}", 1, T0, value, season=season) for i, value in enumerate(points)]).select(*FEED_COLUMNS)
+    table = CuratedTable(spark, scratch_path(spark, "season-test"))
+    merge_batches(table, [rows(2023, 1.0).unionByName(rows(2024, 2.0, 3.0))])
+    before = table.partitions()
+    for _ in range(2):  # the second time as after a stop
+        merge_batches(table, [rows(2025, 4.0)])
+    after = table.partitions()
+    assert after[:2] == before and [name.split("/")[1] for name in after] == ["season=2023", "season=2024", "season=2025"]
+    merge_batches(table, [rows(2024, 2.0, 3.0, 5.0), rows(2024).limit(0)])
+    assert before[0] in table.partitions() and before[1] not in table.partitions()
+    found = sorted((r.season, r.player_id) for r in table.read().collect())
+    assert found == [(2023, "p0"), (2024, "p0"), (2024, "p1"), (2024, "p2"), (2025, "p0")]
+
+
 def test_uncommitted_snapshot_is_ignored(spark, feed):
     path = scratch_path(spark, "crash-test")
     table = CuratedTable(spark, path)
