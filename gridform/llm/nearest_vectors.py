@@ -141,7 +141,8 @@ def nearest(vectors: DataFrame, k: int = 5) -> DataFrame:
     # Of equal vectors no query needs more than the first k besides its own.
     equal = Window.partitionBy("vector").orderBy("vec_id")
     candidates = rows.withColumn("place", F.row_number().over(equal)).filter(F.col("place") <= k + 1)
-    dealt = lambda seed, n: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n))
+    # Both sides number their blocks as int: Spark hashes equal numbers of other types apart.
+    dealt = lambda seed, n: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = rows.filter("is_query").select("vec_id", "vector", F.xxhash64("vector").alias("query"), dealt(1, parts).alias("part"), every(blocks).alias("block"))
     right = candidates.select("vec_id", "vector", every(parts).alias("part"), dealt(2, blocks).alias("block"))

@@ -118,6 +118,21 @@ def test_nearest_vectors_equal_comparing_every_pair(spark, monkeypatch, kind):
     assert sum(a[2] != b[2] for a, b in zip(found, expected)) <= 2  # ties that only rounding decides
 
 
+def test_nearest_vectors_whose_blocks_lie_in_different_partitions(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(nearest_vectors, "QUERY_BYTES", 500)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    vectors = np.random.default_rng(4).normal(size=(300, 8))
+    rows = [(i, v.tolist(), i % 10 == 0) for i, v in enumerate(vectors)]
+    spark.conf.set(merging, "false")  # small partitions would be merged, and blocks meet by chance
+    try:
+        found = nearest_vectors.nearest(spark.createDataFrame(rows, "vec_id long, vector array<double>, is_query boolean")).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sorted((q, rank, i, round(score, 9)) for q, rank, i, score in found) == cosine_ranks(rows, 5)
+
+
 def test_nearest_vectors_of_few_rows(spark):
     one = spark.createDataFrame([(0, [1.0, 2.0], True)], "vec_id long, vector array<double>, is_query boolean")
     assert nearest_vectors.nearest(one).count() == 0
