@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+import time
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -111,6 +113,25 @@ def test_grouped_export_writes_one_file_per_group(spark):
             assert f.read().splitlines() == expected
 
 
+def test_grouped_export_of_many_groups_is_read_back_by_spark(spark):
+    """Odd group values keep their names; many small files are written in little time."""
+    from gridform.sources.text_sink import write_grouped_text
+
+    odd = ["a b", "x/y=1%", "é", None]  # made-up group values
+    lines = spark.range(6000).select(
+        F.get(F.array(*map(F.lit, odd)), (F.col("id") % 4).cast("int")).alias("grp"), F.floor(F.col("id") / 4).cast("int").alias("week"),
+        F.explode(F.array(F.lit(2), F.lit(1))).alias("line_no")).withColumn("line", F.format_string("%s line %d", "week", "line_no"))
+    path = os.path.join(tempfile.mkdtemp(prefix="grouped-"), "exports")
+    started = time.monotonic()
+    folder = write_grouped_text(lines, path, ["grp", "week"])
+    assert time.monotonic() - started < 15
+    assert [f"file:{folder}"] == [found for _, found in committed_snapshots(spark, path)]
+    assert len(glob.glob(f"{folder}/grp=*/week=*/part-*")) == 6000
+    back = spark.read.text(folder).select("grp", "week", F.col("value").alias("line"))
+    assert back.exceptAll(lines.select("grp", "week", "line")).count() == 0 and back.count() == 12000
+    assert spark.read.text(f"{folder}/grp=é/week=7").first().value == "7 line 1"
+
+
 def test_projection_text_export_writes_the_report(spark, sf001):
     from gridform.model.forest import ForestParams
     from gridform.plans.context import StatData
