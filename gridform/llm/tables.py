@@ -5,20 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridform.session import scratch_path
+from gridform.session import stored
+
+__all__ = ["attachable", "free_name", "stored"]
 
 BROADCAST_ROWS = 1_000_000
 """Rows up to which a table of a few numbers a row is sent to every executor."""
 
 
-def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
-    """``df`` written as a new Parquet table, with the writer's ``options``, and read
-    back: its lineage is cut, and a lost executor costs no recomputation."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def attachable(table: DataFrame, size: Column | None = None) -> DataFrame:
     """A stored narrow table, marked for broadcast if it has few rows, or few
     elements where a row's ``size`` varies; a larger one is left to a shuffle join."""
