@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridform import LINE_KEY, POSITIONS, SLICE
@@ -16,29 +16,36 @@ def form_known_at_kickoff(feed: DataFrame, games: DataFrame, scoring: str = "ppr
 
     Later corrections and late deliveries change nothing, so the rows can train or
     audit a model without leaks.  An earlier week counts if that version has the
-    line's position.  The join meets a player's lines of one season only with the
-    versions of the same season, so its groups do not grow with the data.
+    line's position.  A player's versions of one season travel as one array, so the
+    join gives one row per line and no pairs of games are sorted.
     """
     scored = select_scoring(feed, scoring)
     current = current_versions(scored.select(*LINE_KEY, "position", "game_id", "updated_at", "fp"), with_versions=False)
     kickoffs = games.select("game_id", "kickoff_at").distinct()
     targets = current.where(F.col("position").isin(*POSITIONS)).join(kickoffs, "game_id").select(
         *SLICE, "player_id", "week", "kickoff_at", F.col("fp").alias("target_fp"))
-    delivered = scored.select(
-        "league_id", "season", "player_id", F.col("week").alias("_week"), F.col("position").alias("_position"),
+    player = ["league_id", "season", "player_id"]
+    delivered = scored.repartition(*player).select(
+        *player, F.col("week").alias("_week"), F.col("position").alias("_position"),
         F.col("updated_at").alias("_at"), F.col("fp").alias("_fp")).distinct()
+    until = F.lead("_at").over(Window.partitionBy(*player, "_week").orderBy("_at"))
+    season = delivered.withColumn("_until", until).groupBy(*player).agg(
+        F.collect_list(F.struct("_week", "_at", "_until", "_position", "_fp")).alias("_versions"))
 
-    row = ["league_id", "season", "player_id", "position", "week"]
-    player = ["league_id", "season", "player_id"]
-    earlier = targets.select(*row, "kickoff_at").join(delivered, player).where("_week < week AND _at < kickoff_at")
-    known = earlier.groupBy(*row, "_week").agg(F.max_by(F.struct("_position", "_fp"), "_at").alias("_seen")).where(
-        F.col("_seen._position") == F.col("position"))
-    latest_first = Window.partitionBy(*row).orderBy(F.desc("_week"))
-    known = known.select(*row, F.col("_seen._fp").alias("_fp"), F.row_number().over(latest_first).alias("_back"))
-    within = lambda n: F.when(F.col("_back") <= n, F.col("_fp"))
-    form = known.groupBy(*row).agg(
-        F.count(F.lit(1)).alias("known_games"), F.max(within(1)).alias("fp_prev1"), F.avg(within(3)).alias("fp_roll3"),
-        F.avg(within(5)).alias("fp_roll5"), F.avg("_fp").alias("fp_season_avg"))
-    return targets.join(form, row, "left").select(
-        *SLICE, "player_id", "week", "kickoff_at", F.coalesce("known_games", F.lit(0)).alias("known_games"),
-        "fp_prev1", "fp_roll3", "fp_roll5", "fp_season_avg", "target_fp")
+    kickoff = F.col("kickoff_at")
+    known = F.filter("_versions", lambda v: (
+        (v["_week"] < F.col("week")) & (v["_at"] < kickoff) & (v["_until"].isNull() | (v["_until"] >= kickoff))
+        & (v["_position"] == F.col("position"))))
+    latest_first = F.sort_array(F.transform(known, lambda v: F.struct(v["_week"], v["_fp"])), asc=False)
+    form = targets.join(season, player, "left").withColumn(
+        "_known", F.coalesce(F.transform(latest_first, lambda game: game["_fp"]), F.array().cast("array<double>")))
+    return form.select(
+        *SLICE, "player_id", "week", "kickoff_at", F.size("_known").cast("long").alias("known_games"),
+        F.get("_known", F.lit(0)).alias("fp_prev1"), _mean(F.slice("_known", 1, 3)).alias("fp_roll3"),
+        _mean(F.slice("_known", 1, 5)).alias("fp_roll5"), _mean(F.col("_known")).alias("fp_season_avg"), "target_fp")
+
+
+def _mean(values: Column) -> Column:
+    """The mean of an array's known values, null if there are none."""
+    known = F.filter(values, lambda x: x.isNotNull())
+    return F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda a, b: a + b) / F.size(known))
