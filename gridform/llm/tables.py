@@ -2,26 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from gridform.session import stored
+from gridform.session import attachable, stored
 
 __all__ = ["attachable", "free_name", "stored"]
 
-BROADCAST_ROWS = 1_000_000
-"""Rows up to which a table of a few numbers a row is sent to every executor."""
-
-
-def attachable(table: DataFrame, size: Column | None = None) -> DataFrame:
-    """A stored narrow table, marked for broadcast if it has few rows, or few
-    elements where a row's ``size`` varies; a larger one is left to a shuffle join."""
-    if size is None:
-        few = table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    else:
-        few = (table.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_ROWS
-    return F.broadcast(table) if few else table
-
 
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, made longer until no column of ``df`` has it."""
