@@ -3,7 +3,11 @@ and windows partitioned by slice."""
 
 from __future__ import annotations
 
+from gridform.operators.kickoff_form import form_known_at_kickoff
+from gridform.operators.versions import current_versions, stat_lines
 from gridform.plans import features, leaderboard
+from gridform.plans.curation import checked_lines
+from gridform.sources.tables import read_archive, read_feed, read_schedule
 
 
 def plan_text(df) -> str:
@@ -47,3 +51,29 @@ def test_one_projected_slice_reads_only_its_season(spark, sf001):
     lines = StatData(spark, sf001).season_lines("ppr", 1000001, 2025)
     pushed = [line for line in plan_text(lines).splitlines() if line.startswith("PushedFilters")]
     assert len(pushed) == 2 and all("EqualTo(league_id,1000001)" in p and "EqualTo(season,2025)" in p for p in pushed)
+
+
+def steps(df) -> list[str]:
+    """The operators of the physical plan, outermost first."""
+    tree = plan_text(df).split("\n\n")[0]
+    return [line.strip(" :+-*").split(" (")[0].removeprefix("(1) ") for line in tree.splitlines()]
+
+
+def test_stat_lines_are_shuffled_once(spark, sf0001):
+    feed, archive = read_feed(spark, sf0001), read_archive(spark, sf0001)
+    for lines in (current_versions(feed), stat_lines(feed, archive)):
+        plan = steps(lines)
+        assert plan.count("Exchange") == 1
+        # Nothing sorts or groups an input partition before the shuffle.
+        assert not [step for step in plan[plan.index("Exchange"):] if "Sort" in step or "Aggregate" in step]
+
+
+def test_validation_leaves_whole_rows_in_place(spark, sf0001):
+    checked = checked_lines(read_schedule(spark, sf0001).select("game_id"), read_feed(spark, sf0001))
+    assert "Exchange" not in steps(checked)
+
+
+def test_form_at_kickoff_sorts_no_pairs_of_games(spark, sf0001):
+    plan = steps(form_known_at_kickoff(read_feed(spark, sf0001), read_schedule(spark, sf0001)))
+    join = next(i for i, step in enumerate(plan) if "Join" in step)
+    assert not [step for step in plan[:join] if "Sort" in step or "Aggregate" in step or "Window" in step]
