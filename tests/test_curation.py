@@ -9,6 +9,7 @@ from fixtures import DAY, T0, feed_row
 from frames import assert_same_rows
 from pyspark.sql import functions as F
 
+from gridform.operators import versions
 from gridform.operators.versions import corrections_log, current_versions, stat_lines
 from gridform.plans.curation import (
     merge_batches,
@@ -47,6 +48,16 @@ def test_current_versions_and_corrections(feed):
     assert (log["b"].ppr_before, log["b"].delta) == (None, None)
 
 
+@pytest.mark.parametrize("reduce", [
+    lambda feed: stat_lines(feed, feed.limit(0).selectExpr("'archive' AS source", "recent_team AS team", "*"))])
+def test_a_task_gets_no_more_lines_when_the_feed_grows(spark, monkeypatch, reduce):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 50)
+    # Made-up lines of as many players.
+    feed = feed_frame(spark, [feed_row(f"p{i}", 1, T0, 1.0) for i in range(1000)]).checkpoint()
+    shares = [r["count"] for r in reduce(feed).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 1000 and max(shares) < 100
+
+
 @pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 0], [1, 0, 2, 1, 0]])
 def test_merge_is_order_free_and_idempotent(spark, feed, order):
     parts = [feed.where("player_id = 'a'"), feed.where("player_id = 'b'"), feed.where("player_id = 'c'")]
