@@ -49,7 +49,7 @@ def test_current_versions_and_corrections(feed):
 
 
 @pytest.mark.parametrize("reduce", [
-    lambda feed: stat_lines(feed, feed.limit(0).selectExpr("'archive' AS source", "recent_team AS team", "*"))])
+    current_versions, lambda feed: stat_lines(feed, feed.limit(0).selectExpr("'archive' AS source", "recent_team AS team", "*"))])
 def test_a_task_gets_no_more_lines_when_the_feed_grows(spark, monkeypatch, reduce):
     monkeypatch.setattr(versions, "ROWS_PER_TASK", 50)
     # Made-up lines of as many players.
