@@ -14,7 +14,7 @@ from gridform.operators.filters import slice_lines
 from gridform.operators.versions import current_versions
 from gridform.session import scratch_path
 from gridform.sources.schema import FEED_COLUMNS
-from gridform.streaming.feed import FEED_SCHEMA, FeedCuration, read_feed_stream
+from gridform.streaming.feed import FEED_SCHEMA, STATE_STORE, FeedCuration, read_feed_stream
 from gridform.streaming.jobs import as_stat_lines
 
 
@@ -79,6 +79,18 @@ def test_a_batch_replayed_after_a_stop_before_the_views(spark, monkeypatch):
     assert allowed == {"WR": 10.0, "TE": 5.0}
 
 
+def test_state_lies_on_disk_and_the_session_keeps_its_settings(spark):
+    landing = scratch_path(spark, "landing").replace("file:", "")
+    root = scratch_path(spark, "stream").replace("file:", "")
+    write_batch(spark, landing, "f1", [feed_row("a", 1, T0, 10.0)])
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    run(spark, landing, root)
+    assert {name: spark.conf.get(name, None) for name in STATE_STORE} == before
+    # RocksDB commits a partition's state as an archive, the store in memory as a delta file.
+    state = {os.path.splitext(name)[1] for name in os.listdir(f"{root}/_checkpoint/state/0/0")}
+    assert ".zip" in state and ".delta" not in state
+
+
 def test_a_feed_without_rows_gives_an_empty_table(spark):
     curation = FeedCuration(spark, scratch_path(spark, "lines"), scratch_path(spark, "checkpoint"))
     assert curation.lines().columns == [*FEED_COLUMNS, "versions"] and curation.lines().count() == 0
