@@ -54,6 +54,16 @@ def test_pooled_forecast_scores_the_latest_season_only(lines):
     assert forecast.pooled_season_forecast(training.where("season = 2025"), SMALL).count() == 0
 
 
+def test_pooled_forests_grow_on_all_cores(lines, monkeypatch):
+    training = datasets.training_set(lines.where("position = 'TE' AND season >= 2024")).coalesce(1).checkpoint()
+    learner, given = forecast.RandomForestRegressor, []
+    fit = learner.fit
+    monkeypatch.setattr(learner, "fit", lambda self, rows: given.append(rows) or fit(self, rows))
+    forecast.pooled_season_forecast(training, SMALL)
+    assert [rows.count() for rows in given] == [training.where("season = 2024").count()]
+    assert given[0].rdd.getNumPartitions() == lines.sparkSession.sparkContext.defaultParallelism
+
+
 def test_rest_of_season_scores_every_remaining_game_with_kept_models(spark, sf001, lines, tmp_path):
     season = lines.where("season = 2025 AND position IN ('TE', 'WR')").checkpoint()
     remaining = forecast.remaining_games(season, StatData(spark, sf001).schedule()).checkpoint()
